@@ -7,7 +7,15 @@ control-character lines and lines with text after the object are not.
 Spark's JSON reader stops after the first value, so text after ``}`` would go unnoticed. Each
 line is therefore parsed wrapped in ``[`` ... ``]``: the result must be an array of exactly one
 non-null object, and the line must end with ``}``. One parse per line yields both the verdict and
-every field, as text; the typing rules below then cast the text.
+every field as text; the typing rules below then cast the text:
+
+- text: the value as text (numbers as written), NULL when the key is missing or null;
+- int: a number or numeric text truncated toward zero; 0 when missing or null; NULL when not
+  numeric or outside int range;
+- dec1: rounded half-up to one decimal; NULL when not numeric;
+- money: decimal(18,4); timestamps: ``yyyy-MM-dd HH:mm:ss`` read as UTC.
+
+The rules are written as SQL text so that a whole log's projection is one ``selectExpr``.
 """
 
 from __future__ import annotations
@@ -16,56 +24,79 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Numbers are cast through a wide decimal so that "7.9" and 7.9 truncate to 7 and "1e3" reads.
-_WIDE_DECIMAL = "decimal(38,18)"
-_TIME_PATTERN = "yyyy-MM-dd HH:mm:ssX"
+WIDE_DECIMAL = "decimal(38,18)"
+TIME_PATTERN = "yyyy-MM-dd HH:mm:ssX"
+OBJECT_END = r"\\}\\s*$"
 
 
-def object_schema(keys: Iterable[str]) -> T.ArrayType:
-    """Array-of-one-object schema with every key read as text."""
-    fields = [T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)]
-    if not fields:
-        fields = [T.StructField("_", T.StringType())]
-    return T.ArrayType(T.StructType(fields))
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def parse_object(line: Column, keys: Iterable[str]) -> Column:
-    """Parse ``line`` as ``[line]``; see :func:`is_object` and :func:`field`."""
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), object_schema(keys))
+def object_ddl(keys: Iterable[str]) -> str:
+    """``array<struct<...>>`` with every key read as text."""
+    names = list(dict.fromkeys(keys)) or ["_"]
+    return "array<struct<" + ",".join(f"{quote(k)}:string" for k in names) + ">>"
 
 
-def is_object(parsed: Column, line: Column) -> Column:
-    """True exactly when the line is one complete JSON object (never NULL)."""
-    ok = (F.size(parsed) == 1) & F.get(parsed, 0).isNotNull() & F.regexp_like(line, F.lit(r"\}\s*$"))
-    return F.coalesce(ok, F.lit(False))
+def parse_sql(line: str, keys: Iterable[str]) -> str:
+    return f"from_json(concat('[', {line}, ']'), '{object_ddl(keys)}')"
+
+
+def is_object_sql(parsed: str, line: str) -> str:
+    return (
+        f"coalesce(size({parsed}) = 1 AND get({parsed}, 0) IS NOT NULL "
+        f"AND regexp_like({line}, '{OBJECT_END}'), false)"
+    )
+
+
+def int_sql(text: str, missing_zero: bool = True) -> str:
+    value = f"try_cast(try_cast({text} AS {WIDE_DECIMAL}) AS int)"
+    return f"CASE WHEN {text} IS NULL THEN {'0' if missing_zero else 'CAST(NULL AS int)'} ELSE {value} END"
+
+
+def dec1_sql(text: str, missing_zero: bool = False) -> str:
+    value = f"try_cast(try_cast({text} AS {WIDE_DECIMAL}) AS decimal(10,1))"
+    return f"coalesce({value}, CAST(0 AS decimal(10,1)))" if missing_zero else value
 
 
-def field(parsed: Column, *keys: str) -> Column:
-    """Text of the first key that is present and not null; numbers come as written."""
-    values = [F.get(parsed, 0).getField(k) for k in keys]
-    return values[0] if len(values) == 1 else F.coalesce(*values)
+def money_sql(text: str) -> str:
+    return f"try_cast(try_cast({text} AS {WIDE_DECIMAL}) AS decimal(18,4))"
+
+
+def timestamp_sql(text: str) -> str:
+    return f"try_to_timestamp(concat({text}, 'Z'), '{TIME_PATTERN}')"
+
+
+def first_sql(keys: Iterable[str]) -> str:
+    cols = [quote(k) for k in keys]
+    return cols[0] if len(cols) == 1 else f"coalesce({', '.join(cols)})"
+
+
+# Column forms of the same rules, for use inside DataFrame code.
+
+def is_json_object(line: Column) -> Column:
+    """True exactly when ``line`` is one complete JSON object (never NULL)."""
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), object_ddl([]))
+    ok = (F.size(parsed) == 1) & F.get(parsed, 0).isNotNull() & F.regexp_like(line, F.lit(r"\}\s*$"))
+    return F.coalesce(ok, F.lit(False))
 
 
 def as_int(text: Column, missing_zero: bool = True) -> Column:
-    """Int rule: a number or numeric text truncated toward zero; NULL when not numeric or out of
-    int range; a missing or null key gives 0 (or NULL with ``missing_zero=False``)."""
-    value = text.try_cast(_WIDE_DECIMAL).try_cast("int")
+    value = text.try_cast(WIDE_DECIMAL).try_cast("int")
     return F.when(text.isNull(), F.lit(0 if missing_zero else None).cast("int")).otherwise(value)
 
 
 def as_dec1(text: Column, missing_zero: bool = False) -> Column:
-    """dec1 rule: rounded half-up to one decimal as decimal(10,1); NULL when not numeric."""
-    value = text.try_cast(_WIDE_DECIMAL).try_cast("decimal(10,1)")
+    value = text.try_cast(WIDE_DECIMAL).try_cast("decimal(10,1)")
     return F.coalesce(value, F.lit(0).cast("decimal(10,1)")) if missing_zero else value
 
 
 def as_money(text: Column) -> Column:
-    """Amount as decimal(18,4); NULL when missing or not numeric."""
-    return text.try_cast(_WIDE_DECIMAL).try_cast("decimal(18,4)")
+    return text.try_cast(WIDE_DECIMAL).try_cast("decimal(18,4)")
 
 
 def as_timestamp(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` read as UTC whatever the session time zone; NULL if unparseable."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(_TIME_PATTERN))
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(TIME_PATTERN))

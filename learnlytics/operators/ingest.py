@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.functions import json_rules as J
-from learnlytics.functions.masking import mask_name, mask_password, mask_phone
+from learnlytics.functions.masking import PASSWORD_MASK
 from learnlytics.sources.logs import LogSpec
 
 # Registration channel codes of the member log: code text to channel name.
@@ -19,63 +19,70 @@ REG_SOURCE_NAMES = {"1": "PC", "2": "Mobile", "3": "App", "4": "WeChat"}
 REG_SOURCE_OTHER = "other"
 
 
+def reg_source_sql(code: str) -> str:
+    cases = " ".join(f"WHEN {code} = '{k}' THEN '{v}'" for k, v in REG_SOURCE_NAMES.items())
+    return f"CASE {cases} ELSE '{REG_SOURCE_OTHER}' END"
+
+
 def decode_reg_source(code: Column) -> Column:
-    expr = F.when(F.lit(False), F.lit(None))
-    for value, name in REG_SOURCE_NAMES.items():
+    """Registration channel name of a ``regsource`` code; anything unknown is ``other``."""
+    expr = F.when(code == F.lit("1"), F.lit(REG_SOURCE_NAMES["1"]))
+    for value, name in list(REG_SOURCE_NAMES.items())[1:]:
         expr = expr.when(code == value, F.lit(name))
     return expr.otherwise(F.lit(REG_SOURCE_OTHER))
 
 
-def _typed(parsed: Column, col_kind: str, keys: tuple[str, ...]) -> Column:
-    text = J.field(parsed, *keys)
-    if col_kind == "text":
-        return text
-    if col_kind == "int":
-        return J.as_int(text)
-    if col_kind == "int_null":
-        return J.as_int(text, missing_zero=False)
-    if col_kind == "dec1":
-        return J.as_dec1(text)
-    if col_kind == "dec1_zero":
-        return J.as_dec1(text, missing_zero=True)
-    if col_kind == "money":
-        return J.as_money(text)
-    if col_kind == "ts":
-        return J.as_timestamp(text)
-    raise ValueError(f"unknown column kind {col_kind!r}")
+_KIND_SQL = {
+    "text": lambda t: t,
+    "int": J.int_sql,
+    "int_null": lambda t: J.int_sql(t, missing_zero=False),
+    "dec1": J.dec1_sql,
+    "dec1_zero": lambda t: J.dec1_sql(t, missing_zero=True),
+    "money": J.money_sql,
+    "ts": J.timestamp_sql,
+}
+
+# Columns computed from other fields, or masked, instead of read as they are.
+_DERIVED_SQL = {
+    ("clean_registration", "regsourcename"): reg_source_sql("`regsource`"),
+    ("clean_member", "fullname"): "CASE WHEN length(`fullname`) > 0 THEN concat(substring(`fullname`, 1, 1), 'xx') END",
+    ("clean_member", "password"): f"'{PASSWORD_MASK}'",
+    ("clean_member", "phone"): (
+        "CASE WHEN length(`phone`) >= 11 THEN concat(substring(`phone`, 1, 3), '*****', substring(`phone`, 8, 4)) END"
+    ),
+}
 
 
 def parse_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
-    """Add ``_obj`` (the parsed line) and ``_valid`` to ``lines``."""
-    parsed = J.parse_object(F.col("line"), spec.json_keys)
-    return lines.withColumn("_obj", parsed).withColumn("_valid", J.is_object(F.col("_obj"), F.col("line")))
+    """The JSON keys of ``spec`` as text columns, one row per valid line.
+
+    The parse is a projection under a generator (``inline``): Catalyst cannot push later filters
+    (day, join keys) beneath a generator, so each line is parsed exactly once instead of once per
+    predicate that mentions a field.
+    """
+    return lines.selectExpr("line", f"{J.parse_sql('line', spec.json_keys)} AS _obj").selectExpr(
+        f"inline(CASE WHEN {J.is_object_sql('_obj', 'line')} THEN _obj END)"
+    )
+
+
+def clean_sql(spec: LogSpec) -> list[str]:
+    """The typed projection of ``spec`` over its parsed text columns, as SQL expressions."""
+    out = []
+    for c in spec.columns:
+        expr = _DERIVED_SQL.get((spec.key, c.name)) or _KIND_SQL[c.kind](J.first_sql(c.json_keys))
+        out.append(f"{expr} AS {J.quote(c.name)}")
+    return out
 
 
 def clean(lines: DataFrame, spec: LogSpec) -> DataFrame:
     """Typed detail rows of one log: one row per valid line, repeated lines kept."""
-    df = parse_lines(lines.select("line"), spec).where(F.col("_valid"))
-    obj = F.col("_obj")
-    cols = []
-    for c in spec.columns:
-        if spec.key == "clean_registration" and c.name == "regsourcename":
-            value = decode_reg_source(J.field(obj, "regsource"))
-        elif spec.key == "clean_member" and c.name == "fullname":
-            value = mask_name(J.field(obj, "fullname"))
-        elif spec.key == "clean_member" and c.name == "password":
-            value = mask_password()
-        elif spec.key == "clean_member" and c.name == "phone":
-            value = mask_phone(J.field(obj, "phone"))
-        else:
-            value = _typed(obj, c.kind, c.json_keys)
-        cols.append(value.alias(c.name))
-    return df.select(*cols)
+    return parse_lines(lines.select("line"), spec).selectExpr(*clean_sql(spec))
 
 
 def scan_lines(lines: DataFrame, source: Column | str) -> DataFrame:
     """``source, line, valid`` for every input row, repeats kept; ``valid`` never NULL."""
     src = F.lit(source) if isinstance(source, str) else source
-    parsed = J.parse_object(F.col("line"), [])
-    return lines.select(src.alias("source"), F.col("line"), J.is_object(parsed, F.col("line")).alias("valid"))
+    return lines.select(src.alias("source"), F.col("line"), J.is_json_object(F.col("line")).alias("valid"))
 
 
 def reject_counts(scanned: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.operators.ingest import clean
-from learnlytics.sources.logs import SPECS, raw_lines
+from learnlytics.sources.logs import SPECS, raw_lines, read_raw
 
 
 def cleaned(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
@@ -15,6 +15,32 @@ def cleaned(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
     return clean(raw_lines(spark, source_dir, spec), spec)
 
 
+class Sources:
+    """The raw tables of one source folder, each read once, and their cleansed logs on demand."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark, self.source_dir = spark, source_dir
+        self._raw: dict[str, DataFrame] = {}
+        self._clean: dict[str, DataFrame] = {}
+
+    def raw(self, table: str) -> DataFrame:
+        if table not in self._raw:
+            self._raw[table] = read_raw(self.spark, self.source_dir, table)
+        return self._raw[table]
+
+    def lines(self, key: str) -> DataFrame:
+        spec = SPECS[key]
+        df = self.raw(spec.source)
+        if spec.log is not None:
+            df = df.where(F.col("log") == F.lit(spec.log))
+        return df.select("line")
+
+    def clean(self, key: str) -> DataFrame:
+        if key not in self._clean:
+            self._clean[key] = clean(self.lines(key), SPECS[key])
+        return self._clean[key]
+
+
 def latest_day(df: DataFrame) -> str:
     """The latest ``yyyyMMdd`` day present in ``df.dt`` (one aggregate row reaches the driver)."""
     row = df.where(F.regexp_like(F.col("dt"), F.lit(r"^[0-9]{8}$"))).agg(F.max("dt")).first()

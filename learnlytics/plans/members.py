@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import members as M
-from learnlytics.plans.common import cleaned, latest_day
+from learnlytics.plans.common import Sources, cleaned, latest_day
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    src = Sources(spark, source_dir)
     keys = ["clean_member", "clean_registration", "clean_ad", "clean_website", "clean_member_payment", "clean_vip_level"]
-    return {k: cleaned(spark, source_dir, k) for k in keys}
+    return {k: src.clean(k) for k in keys}
 
 
 def profile_of(inputs: dict[str, DataFrame], day: str | None) -> DataFrame:

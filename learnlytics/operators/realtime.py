@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from learnlytics.functions import json_rules as J
 from learnlytics.functions.ipv4 import ipv4_to_long
 from learnlytics.functions.numbers import percent_text
+from learnlytics.functions.sizing import bounded
 
 REGISTER_TOPIC = "register_topic"
 ANSWER_TOPIC = "qz_log"
@@ -230,7 +231,15 @@ def range_blocks(ranges: DataFrame) -> DataFrame:
     )
 
 
-def ip_province_join(events: DataFrame, ranges: DataFrame, broadcast_ranges: bool = True) -> DataFrame:
+RANGE_BROADCAST_MAX_ROWS = 5_000_000
+
+
+def ranges_broadcastable(ranges: DataFrame, max_rows: int = RANGE_BROADCAST_MAX_ROWS) -> bool:
+    """Whether the /16 block table of ``ranges`` is small enough to send to every task."""
+    return bounded(range_blocks(ranges), max_rows)
+
+
+def ip_province_join(events: DataFrame, ranges: DataFrame, broadcast_ranges: bool = False) -> DataFrame:
     """Each event with the province of the range holding its IPv4 address, else ``unknown``.
 
     An equi-join on the /16 block followed by the exact ``between`` test replaces a nested-loop

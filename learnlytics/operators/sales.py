@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlytics.functions.sizing import bounded
+
 DETAIL_COLUMNS = [
     "courseid", "coursename", "status", "pointlistid", "majorid", "chapterid", "chaptername", "edusubjectid",
     "edusubjectname", "teacherid", "teachername", "coursemanager", "money", "orderid", "cart_discount",
@@ -87,11 +89,6 @@ def sales_detail_salted(courses: DataFrame, carts: DataFrame, pays: DataFrame, d
     )
 
 
-def bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def sales_detail_broadcast(courses: DataFrame, carts: DataFrame, pays: DataFrame, day: str | None,
                            max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast strategy; falls back to the salted plan when the catalogue exceeds ``max_rows``."""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators.ingest import clean
 from learnlytics.sources.logs import SPECS, raw_lines, read_raw
+from learnlytics.sources.tables import read_table
+from pyspark.sql.types import StructType
 
 
 def cleaned(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
@@ -55,3 +57,22 @@ def days_up_to(df: DataFrame, day: str | None = None) -> list[str]:
     if day is not None:
         days = days.where(F.col("dt") <= F.lit(day))
     return sorted(r[0] for r in days.collect())
+
+
+class Warehouse:
+    """Detail tables written by the daily loads, read back with their declared schemas.
+
+    Offers the same ``clean(key)`` as :class:`Sources`, so summaries and reports run unchanged
+    over raw logs or over the warehouse; reading the warehouse prunes partitions by day.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, "StructType"]):
+        self.spark, self.root, self.schemas = spark, root.rstrip("/"), schemas
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def clean(self, key: str) -> DataFrame:
+        spec = SPECS[key]
+        schema = self.schemas[key]
+        return read_table(self.spark, self.path(spec.table), schema).select(*schema.fieldNames())

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import members as M
-from learnlytics.plans.common import Sources, cleaned, latest_day
+from learnlytics.plans.common import Sources, cleaned, days_up_to, latest_day
+from learnlytics.session import fresh_dir
+from learnlytics.streaming.sinks import VersionedTable
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -84,3 +86,19 @@ def member_payment_history(spark: SparkSession, source_dir: str, day: str | None
     """The type-2 payment history rebuilt from every payment day up to ``day`` (default: all)."""
     pay = cleaned(spark, source_dir, "clean_member_payment")
     return M.payment_history(pay, cleaned(spark, source_dir, "clean_vip_level"), day)
+
+
+HISTORY_SCHEMA = "uid int, paymoney decimal(18,4), vip_level string, start_time string, end_time string, dn string"
+
+
+def member_history_daily_merge(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the payment history day by day from empty, merging each payment day into the last
+    version (never rebuilding); each step is written as a new version before the next reads it."""
+    src = Sources(spark, source_dir)
+    pays, vips = src.clean("clean_member_payment"), src.clean("clean_vip_level")
+    table = VersionedTable(spark, f"{warehouse or fresh_dir(spark, 'warehouse')}/dws_member_zipper",
+                           ["uid", "dn", "start_time"])
+    for day in days_up_to(pays):
+        base = table.read(before=int(day)) or spark.createDataFrame([], HISTORY_SCHEMA)
+        table.replace(M.merge_day(base, M.member_daily_payment(pays, vips, day), day), int(day))
+    return table.read() or spark.createDataFrame([], HISTORY_SCHEMA)

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.operators import realtime as R
-from learnlytics.operators.sales import bounded
 from learnlytics.session import fresh_dir
 from learnlytics.sources.topics import topic_records
 from learnlytics.streaming.sinks import VersionedTable
 
-RANGE_BROADCAST_MAX_ROWS = 5_000_000
 
 
 def _ranges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,9 +71,9 @@ def page_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.page_conversion(page_view_totals(spark, source_dir))
 
 
-def locate(events: DataFrame, ranges: DataFrame, max_rows: int = RANGE_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Range join with the block table broadcast only when its row count is within ``max_rows``."""
-    return R.ip_province_join(events, ranges, broadcast_ranges=bounded(R.range_blocks(ranges), max_rows))
+def locate(events: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Range join, broadcasting the block table only when its size is within bounds."""
+    return R.ip_province_join(events, ranges, broadcast_ranges=R.ranges_broadcastable(ranges))
 
 
 def ip_province_join(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,6 +73,7 @@ def start_page_metrics(records: DataFrame, ranges: DataFrame, serving_root: str,
     provinces = VersionedTable(spark, f"{serving_root}/tmp_city_num_detail", ["province"])
     top = VersionedTable(spark, f"{serving_root}/top_city_num", ["province"])
     events = R.page_events(records)
+    broadcast_ranges = R.ranges_broadcastable(ranges)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -82,7 +83,7 @@ def start_page_metrics(records: DataFrame, ranges: DataFrame, serving_root: str,
             merged = new_pages if stored is None else R.merge_page_state(stored, new_pages)
             page_state.replace(merged, batch_id)
             jump_rate.replace(R.page_conversion(R.from_page_state(page_state.read())), batch_id)
-            new_prov = R.province_totals(R.ip_province_join(batch, ranges))
+            new_prov = R.province_totals(R.ip_province_join(batch, ranges, broadcast_ranges))
             stored_prov = provinces.read(before=batch_id)
             totals = new_prov if stored_prov is None else R.merge_running_totals(stored_prov, new_prov)
             provinces.replace(totals, batch_id)

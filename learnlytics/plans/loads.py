@@ -114,18 +114,18 @@ def _history_day(day: str) -> int:
 def update_history(spark: SparkSession, inputs, warehouse: str, day: str) -> DataFrame:
     """Replace the payment history with a new version that includes ``day``.
 
-    When the stored history is that of the previous calendar day (or of ``day`` itself, a
-    rerun), only ``day``'s payments are merged into it; otherwise it is rebuilt from all days.
+    Versions are kept per day. When the previous calendar day's version exists, only ``day``'s
+    payments are merged into it; otherwise the history is rebuilt from every payment up to
+    ``day``. A version is never derived from itself, so rerunning a day gives the same table.
     """
     from datetime import date, timedelta
 
     table = VersionedTable(spark, f"{warehouse}/{HISTORY_TABLE}", ["uid", "dn", "start_time"])
     pays, vips = inputs.clean("clean_member_payment"), inputs.clean("clean_vip_level")
     target = _history_day(day)
-    stored_versions = [v for v in table.versions() if v <= target]
     previous = int((date(int(day[:4]), int(day[4:6]), int(day[6:8])) - timedelta(days=1)).strftime("%Y%m%d"))
-    if stored_versions and stored_versions[-1] in (previous, target):
-        base = spark.read.parquet(table.path(stored_versions[-1]))
+    if previous in table.versions():
+        base = spark.read.parquet(table.path(previous))
         history = M.merge_day(base, M.member_daily_payment(pays, vips, day), day)
     else:
         history = M.payment_history(pays, vips, day)

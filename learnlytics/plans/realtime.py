@@ -185,3 +185,127 @@ def snapshot_sink(spark: SparkSession, source_dir: str, serving_root: str | None
         totals.replace(new if stored is None else R.merge_running_totals(stored, new), version)
         top.replace(R.top_provinces(totals.read()), version)
     return top.read()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement restates a query over the raw tables, registered as views under their names.
+
+_TAB = "chr(9)"
+
+REGISTRATION_TOTALS_SQL = f"""
+WITH f AS (
+  SELECT string_split(regexp_replace(value, '\\t+$', ''), {_TAB}) AS p
+  FROM topic_records WHERE topic = 'register_topic'
+)
+SELECT CASE p[2] WHEN '1' THEN 'PC' WHEN '2' THEN 'APP' ELSE 'Other' END AS platform, count(*) AS num
+FROM f WHERE len(p) = 3 GROUP BY 1
+"""
+
+ANSWER_EVENTS_SQL = f"""
+WITH f AS (
+  SELECT "partition", "offset", string_split(regexp_replace(value, '\\t+$', ''), {_TAB}) AS p
+  FROM topic_records WHERE topic = 'qz_log'
+), t AS (
+  SELECT "partition", "offset",
+    CASE WHEN regexp_full_match(p[1], '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(p[1]) AS INTEGER) END AS userid,
+    CASE WHEN regexp_full_match(p[2], '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(p[2]) AS INTEGER) END AS courseid,
+    CASE WHEN regexp_full_match(p[3], '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(p[3]) AS INTEGER) END AS pointid,
+    CASE WHEN regexp_full_match(p[4], '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(p[4]) AS INTEGER) END AS questionid,
+    p[5] AS istrue, p[6] AS createtime
+  FROM f WHERE len(p) = 6
+)
+SELECT * FROM t
+WHERE userid IS NOT NULL AND courseid IS NOT NULL AND pointid IS NOT NULL AND questionid IS NOT NULL
+"""
+
+POINT_MASTERY_SQL = f"""
+WITH e AS ({ANSWER_EVENTS_SQL})
+SELECT userid, courseid, pointid, count(*) AS qz_sum, CAST(count(DISTINCT questionid) AS INTEGER) AS qz_count,
+  count(*) FILTER (WHERE istrue = '1') AS qz_istrue,
+  (count(*) FILTER (WHERE istrue = '1'))::DOUBLE / count(*) AS correct_rate,
+  count(DISTINCT questionid)::DOUBLE / 30 * ((count(*) FILTER (WHERE istrue = '1'))::DOUBLE / count(*)) AS mastery_rate,
+  min(createtime) AS createtime, max(createtime) AS updatetime
+FROM e GROUP BY userid, courseid, pointid
+"""
+
+POINT_QUESTION_HISTORY_SQL = f"""
+WITH e AS ({ANSWER_EVENTS_SQL})
+SELECT userid, courseid, pointid,
+  array_to_string(list_sort(list_distinct(list(questionid))), ',') AS questionids,
+  min(createtime) AS createtime, max(createtime) AS updatetime
+FROM e GROUP BY userid, courseid, pointid
+"""
+
+PAGE_EVENTS_SQL = """
+WITH v AS (
+  SELECT "partition", "offset", CASE WHEN json_valid(value) THEN value ELSE replace(value, '''', '"') END AS j
+  FROM topic_records WHERE topic = 'page_topic'
+), o AS (
+  SELECT "partition", "offset", j FROM v
+  WHERE json_valid(j) AND json_type(j) = 'OBJECT' AND regexp_matches(j, '\\}\\s*$')
+), t AS (
+  SELECT "partition", "offset",
+    coalesce(json_extract_string(j, '$.uid'), '') AS uid,
+    coalesce(json_extract_string(j, '$.app_id'), '') AS app_id,
+    coalesce(json_extract_string(j, '$.device_id'), '') AS device_id,
+    coalesce(json_extract_string(j, '$.ip'), '') AS ip,
+    json_extract_string(j, '$.last_page_id') AS l, json_extract_string(j, '$.page_id') AS c,
+    json_extract_string(j, '$.next_page_id') AS n
+  FROM o
+)
+SELECT "partition", "offset", uid, app_id, device_id, ip,
+  TRY_CAST(trim(l) AS INTEGER) AS last_page_id, TRY_CAST(trim(c) AS INTEGER) AS page_id,
+  TRY_CAST(trim(n) AS INTEGER) AS next_page_id
+FROM t
+WHERE regexp_full_match(l, '\\s*[+-]?[0-9]+\\s*') AND regexp_full_match(c, '\\s*[+-]?[0-9]+\\s*')
+  AND regexp_full_match(n, '\\s*[+-]?[0-9]+\\s*')
+  AND TRY_CAST(trim(l) AS INTEGER) IS NOT NULL AND TRY_CAST(trim(c) AS INTEGER) IS NOT NULL
+  AND TRY_CAST(trim(n) AS INTEGER) IS NOT NULL
+"""
+
+PAGE_PATH_COUNTS_SQL = f"""
+WITH e AS ({PAGE_EVENTS_SQL})
+SELECT last_page_id, page_id, next_page_id, count(*) AS num FROM e GROUP BY 1, 2, 3
+"""
+
+PAGE_VIEW_TOTALS_SQL = f"""
+WITH e AS ({PAGE_EVENTS_SQL}), r AS (
+  SELECT page_id, last_page_id, next_page_id,
+    row_number() OVER (PARTITION BY page_id ORDER BY last_page_id, next_page_id) AS rn,
+    count(*) OVER (PARTITION BY page_id) AS num
+  FROM e
+)
+SELECT page_id, last_page_id, next_page_id, num FROM r WHERE rn = 1
+"""
+
+PAGE_CONVERSION_SQL = f"""
+WITH t AS ({PAGE_VIEW_TOTALS_SQL}),
+v AS (SELECT coalesce(sum(num) FILTER (WHERE page_id = 1), 0) AS v1,
+             coalesce(sum(num) FILTER (WHERE page_id = 2), 0) AS v2 FROM t)
+SELECT page_id, last_page_id, next_page_id, num,
+  CASE WHEN page_id = 1 THEN '100%'
+       WHEN page_id = 2 THEN CASE WHEN v1 = 0 THEN '0%' ELSE format('{{:,}}', CAST(round_even(num::DOUBLE / v1 * 100, 0) AS BIGINT)) || '%' END
+       WHEN page_id = 3 THEN CASE WHEN v2 = 0 THEN '0%' ELSE format('{{:,}}', CAST(round_even(num::DOUBLE / v2 * 100, 0) AS BIGINT)) || '%' END
+  END AS jump_rate
+FROM t, v
+"""
+
+_LOCATED_SQL = f"""
+WITH e AS ({PAGE_EVENTS_SQL}), n AS (
+  SELECT *, CASE WHEN regexp_full_match(ip, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}')
+                  AND list_bool_and(list_transform(string_split(ip, '.'), lambda x: CAST(x AS INTEGER) <= 255))
+             THEN list_reduce(list_transform(string_split(ip, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b)
+        END AS ipn
+  FROM e
+)
+SELECT n.*, coalesce(r.province, 'unknown') AS province
+FROM n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_start AND r.ip_end
+"""
+
+PROVINCE_TOTALS_SQL = f"""
+WITH l AS ({_LOCATED_SQL}) SELECT province, count(*) AS num FROM l GROUP BY province
+"""
+
+TOP_PROVINCES_SQL = f"""
+WITH t AS ({PROVINCE_TOTALS_SQL}) SELECT province, num FROM t ORDER BY num DESC, province LIMIT 3
+"""

@@ -26,8 +26,18 @@ class Sources:
         self._clean: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
+        """A raw table, spread over the session's task slots when the scan gives fewer splits.
+
+        Parsing is the costly step of every job; a log stored as one large row group would
+        otherwise be parsed by a single task. Large inputs split into many files or row groups
+        already and are read as they are.
+        """
         if table not in self._raw:
-            self._raw[table] = read_raw(self.spark, self.source_dir, table)
+            df = read_raw(self.spark, self.source_dir, table)
+            slots = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < slots:
+                df = df.repartition(slots)
+            self._raw[table] = df
         return self._raw[table]
 
     def lines(self, key: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.operators import ingest as I
+from learnlytics.plans import reference_sql as _sql
 from learnlytics.plans.common import Sources
-from learnlytics.sources.logs import RAW_LOG_TABLES, SHARED_LOG_TABLES
+from learnlytics.sources.logs import RAW_LOG_TABLES, SHARED_LOG_TABLES, SPECS
 
 
 def json_log_scan(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = RAW_LOG_TABLES) -> DataFrame:
@@ -67,3 +68,26 @@ clean_answer = _clean("clean_answer")
 clean_sale_course = _clean("clean_sale_course")
 clean_course_payment = _clean("clean_course_payment")
 clean_cart = _clean("clean_cart")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_SOURCES = " UNION ALL ".join(
+    f"SELECT {'log' if t in SHARED_LOG_TABLES else repr(t)} AS source, line FROM {t}" for t in RAW_LOG_TABLES
+)
+JSON_LOG_SCAN_SQL = f"""
+WITH s AS ({_SOURCES}),
+v AS (SELECT source, line, CASE WHEN json_valid(line) THEN line ELSE replace(line, '''', '"') END AS j FROM s)
+SELECT source, line,
+  CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' AND regexp_matches(line, '{_sql.OBJECT_END}') ELSE false END AS valid
+FROM v
+"""
+
+LOG_REJECT_COUNTS_SQL = f"""
+WITH v AS ({JSON_LOG_SCAN_SQL})
+SELECT source, count(*) AS lines_read, count(*) FILTER (WHERE valid) AS lines_valid,
+  count(*) FILTER (WHERE NOT valid) AS lines_rejected, count(*) - count(DISTINCT line) AS repeated_lines
+FROM v GROUP BY source
+"""
+
+CLEAN_LOG_SQL = {key: _sql.cleaned(key) for key in SPECS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import members as M
+from learnlytics.plans import reference_sql as _sql
 from learnlytics.plans.common import Sources, cleaned, days_up_to, latest_day
 from learnlytics.session import fresh_dir
 from learnlytics.streaming.sinks import VersionedTable
@@ -102,3 +103,105 @@ def member_history_daily_merge(spark: SparkSession, source_dir: str, warehouse:
         base = table.read(before=int(day)) or spark.createDataFrame([], HISTORY_SCHEMA)
         table.replace(M.merge_day(base, M.member_daily_payment(pays, vips, day), day), int(day))
     return table.read() or spark.createDataFrame([], HISTORY_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _profile_sql(all_days: bool) -> str:
+    member_cols = _sql.columns("clean_member")
+    reg_cols = _sql.columns("clean_registration")
+    member_keys = ["uid", "dn", "dt"] if all_days else ["uid", "dn"]
+    day_filter = "" if all_days else f"WHERE dt = {_sql.LATEST_DAY}"
+    return f"""
+WITH m AS ({_sql.cleaned("clean_member")}),
+r AS ({_sql.cleaned("clean_registration")}),
+a AS ({_sql.cleaned("clean_ad")}),
+w AS ({_sql.cleaned("clean_website")}),
+p AS ({_sql.cleaned("clean_member_payment")}),
+v AS ({_sql.cleaned("clean_vip_level")}),
+md AS (SELECT * FROM m {day_filter}),
+m1 AS ({_sql.first_row_per_key("md", member_keys, member_cols)}),
+r1 AS ({_sql.first_row_per_key("r", ["uid", "dn"], reg_cols)}),
+a1 AS ({_sql.first_row_per_key("a", ["adid", "dn"], _sql.columns("clean_ad"))}),
+w1 AS ({_sql.first_row_per_key("w", ["siteid", "dn"], _sql.columns("clean_website"))}),
+v1 AS ({_sql.first_row_per_key("v", ["vip_id", "dn"], _sql.columns("clean_vip_level"))}),
+ps AS (SELECT uid, dn, TRY_CAST(sum(TRY_CAST(paymoney AS DECIMAL(18,4))) AS DECIMAL(18,4)) AS paymoney FROM p GROUP BY uid, dn),
+pv AS (
+  SELECT pp.uid, pp.dn, max(v1.vip_level) AS vip_level, min(v1.start_time) AS vip_start_time,
+    max(v1.end_time) AS vip_end_time, max(v1.last_modify_time) AS vip_last_modify_time,
+    max(v1.next_level) AS vip_next_level, min(v1.vip_id) AS vip_id,
+    arg_min(v1.max_free, v1.vip_id) AS vip_max_free, arg_min(v1.min_free, v1.vip_id) AS vip_min_free,
+    arg_min(v1.operator, v1.vip_id) AS vip_operator
+  FROM (SELECT DISTINCT uid, dn, vip_id FROM p) pp JOIN v1 ON pp.vip_id = v1.vip_id AND pp.dn = v1.dn
+  GROUP BY pp.uid, pp.dn
+)
+SELECT m1.uid, m1.ad_id, m1.fullname, m1.iconurl, m1.lastlogin, m1.mailaddr, m1.memberlevel, m1.password,
+  ps.paymoney, m1.phone, m1.qq, m1.register, m1.regupdatetime, m1.unitname, m1.userip, m1.zipcode,
+  r1.appkey, r1.appregurl, r1.bdp_uuid, r1.createtime AS reg_createtime, r1.domain, r1.isranreg, r1.regsource,
+  r1.regsourcename, a1.adname, w1.siteid, w1.sitename, w1.siteurl, w1."delete" AS site_delete,
+  w1.createtime AS site_createtime, w1.creator AS site_creator, pv.vip_id, pv.vip_level, pv.vip_start_time,
+  pv.vip_end_time, pv.vip_last_modify_time, pv.vip_max_free, pv.vip_min_free, pv.vip_next_level, pv.vip_operator,
+  m1.dt, m1.dn
+FROM m1
+LEFT JOIN r1 ON m1.uid = r1.uid AND m1.dn = r1.dn
+LEFT JOIN a1 ON m1.ad_id = a1.adid AND m1.dn = a1.dn
+LEFT JOIN w1 ON r1.websiteid = w1.siteid AND m1.dn = w1.dn
+LEFT JOIN ps ON m1.uid = ps.uid AND m1.dn = ps.dn
+LEFT JOIN pv ON m1.uid = pv.uid AND m1.dn = pv.dn
+"""
+
+
+MEMBER_PROFILE_SQL = _profile_sql(False)
+
+
+def _count_sql(dimension: str, all_days: bool = False) -> str:
+    return f"""WITH pr AS ({_profile_sql(all_days)})
+SELECT {dimension}, count(*) AS num, dt, dn FROM pr GROUP BY {dimension}, dt, dn"""
+
+
+MEMBERS_BY_REG_URL_SQL = _count_sql("appregurl")
+MEMBERS_BY_SITE_SQL = _count_sql("sitename")
+MEMBERS_BY_REG_SOURCE_SQL = _count_sql("regsourcename")
+MEMBERS_BY_AD_SQL = _count_sql("adname")
+MEMBERS_BY_LEVEL_SQL = _count_sql("memberlevel")
+MEMBERS_BY_VIP_LEVEL_SQL = _count_sql("vip_level")
+MEMBER_REPORT_BACKFILL_SQL = _count_sql("regsourcename", all_days=True)
+
+TOP_PAYING_MEMBERS_SQL = f"""
+WITH pr AS ({MEMBER_PROFILE_SQL}), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dt, dn, memberlevel ORDER BY paymoney DESC NULLS LAST, uid ASC NULLS FIRST)
+    AS rownum FROM pr)
+SELECT uid, memberlevel, register, appregurl, regsourcename, adname, sitename, vip_level, paymoney,
+  CAST(rownum AS INTEGER) AS rownum, dt, dn
+FROM ranked WHERE rownum <= 3
+"""
+
+_DAILY_SQL = f"""
+p AS ({_sql.cleaned("clean_member_payment")}),
+v AS ({_sql.cleaned("clean_vip_level")}),
+lv AS (SELECT vip_id, dn, max(vip_level) AS vip_level FROM v GROUP BY vip_id, dn),
+daily AS (
+  SELECT p.uid, p.dn, p.dt, TRY_CAST(sum(TRY_CAST(p.paymoney AS DECIMAL(18,4))) AS DECIMAL(18,4)) AS paymoney,
+    max(lv.vip_level) AS vip_level
+  FROM p JOIN lv ON p.vip_id = lv.vip_id AND p.dn = lv.dn
+  WHERE regexp_full_match(p.dt, '[0-9]{{8}}')
+  GROUP BY p.uid, p.dn, p.dt
+)"""
+
+MEMBER_DAILY_PAYMENT_SQL = f"""
+WITH {_DAILY_SQL}
+SELECT uid, paymoney, vip_level, strftime(strptime(dt, '%Y%m%d'), '%Y-%m-%d') AS start_time, '9999-12-31' AS end_time, dn
+FROM daily WHERE dt = (SELECT max(dt) FROM p WHERE regexp_full_match(dt, '[0-9]{{8}}'))
+"""
+
+MEMBER_PAYMENT_HISTORY_SQL = f"""
+WITH {_DAILY_SQL}
+SELECT uid,
+  TRY_CAST(sum(paymoney) OVER (PARTITION BY uid, dn ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    AS DECIMAL(18,4)) AS paymoney,
+  vip_level, strftime(strptime(dt, '%Y%m%d'), '%Y-%m-%d') AS start_time,
+  coalesce(strftime(strptime(lead(dt) OVER (PARTITION BY uid, dn ORDER BY dt), '%Y%m%d'), '%Y-%m-%d'), '9999-12-31')
+    AS end_time,
+  dn
+FROM daily
+"""

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from learnlytics.operators import members as M
 from learnlytics.operators import quizzes as Q
 from learnlytics.operators import sales as S
+from learnlytics.plans import members as _members
+from learnlytics.plans import quizzes as _quizzes
+from learnlytics.plans import reference_sql as _sql
+from learnlytics.plans import sales as _sales
 from learnlytics.plans.common import Sources, Warehouse, latest_day
 from learnlytics.plans.quizzes import QuizInputs
 from learnlytics.session import fresh_dir, use_co_partitioned_bucket_joins
@@ -337,3 +341,79 @@ def partition_append(spark: SparkSession, source_dir: str, day: str | None = Non
     day = day or latest_day(answers)
     append_partitions(answers.where(F.col("dt") == F.lit(day)), path, max_files=max_files)
     return read_table(spark, path, answers.schema).select(*answers.columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+
+def _detail_counts_sql(keys: tuple[str, ...]) -> str:
+    parts = []
+    for key in keys:
+        spec = SPECS[key]
+        dt = "dt" if "dt" in spec.partitions else "CAST(NULL AS VARCHAR)"
+        parts.append(f"SELECT '{spec.table}' AS table_name, {dt} AS dt, dn, count(*) AS num_rows "
+                     f"FROM ({_sql.cleaned(key)}) GROUP BY ALL")
+    return "\nUNION ALL\n".join(parts)
+
+
+MEMBER_DETAIL_LOAD_SQL = _detail_counts_sql(MEMBER_LOGS)
+QUIZ_DETAIL_LOAD_SQL = _detail_counts_sql(QUIZ_LOGS)
+SALES_DETAIL_LOAD_SQL = _detail_counts_sql(SALES_LOGS)
+
+
+def _per_dn(table: str, sql: str) -> str:
+    return f"SELECT '{table}' AS table_name, dn, count(*) AS num_rows FROM ({sql}) GROUP BY dn"
+
+
+MEMBER_SUMMARY_LOAD_SQL = "\nUNION ALL\n".join([
+    _per_dn(MEMBER_TABLE, _members.MEMBER_PROFILE_SQL),
+    _per_dn(HISTORY_TABLE, _members.MEMBER_PAYMENT_HISTORY_SQL),
+])
+QUIZ_SUMMARY_LOAD_SQL = "\nUNION ALL\n".join([
+    _per_dn(QUIZ_SUMMARY_TABLES["chapter"], _quizzes.DIM_CHAPTER_SQL),
+    _per_dn(QUIZ_SUMMARY_TABLES["course"], _quizzes.DIM_COURSE_SQL),
+    _per_dn(QUIZ_SUMMARY_TABLES["major"], _quizzes.DIM_MAJOR_SQL),
+    _per_dn(QUIZ_SUMMARY_TABLES["paper"], _quizzes.DIM_PAPER_SQL),
+    _per_dn(QUIZ_SUMMARY_TABLES["question"], _quizzes.DIM_QUESTION_SQL),
+    _per_dn(QUIZ_SUMMARY_TABLES["answer_detail"], f"{_quizzes._DAY} SELECT * FROM detail"),
+])
+SALES_SUMMARY_LOAD_SQL = _per_dn(SALES_SUMMARY_TABLE, _sales.SALES_DETAIL_SQL)
+MEMBER_REPORT_LOAD_SQL = "\nUNION ALL\n".join([
+    _per_dn(MEMBER_REPORT_TABLES["members_by_reg_url"], _members.MEMBERS_BY_REG_URL_SQL),
+    _per_dn(MEMBER_REPORT_TABLES["members_by_site"], _members.MEMBERS_BY_SITE_SQL),
+    _per_dn(MEMBER_REPORT_TABLES["members_by_reg_source"], _members.MEMBERS_BY_REG_SOURCE_SQL),
+    _per_dn(MEMBER_REPORT_TABLES["members_by_ad"], _members.MEMBERS_BY_AD_SQL),
+    _per_dn(MEMBER_REPORT_TABLES["members_by_level"], _members.MEMBERS_BY_LEVEL_SQL),
+    _per_dn(MEMBER_REPORT_TABLES["members_by_vip_level"], _members.MEMBERS_BY_VIP_LEVEL_SQL),
+    _per_dn(MEMBER_REPORT_TABLES["top_paying_members"], _members.TOP_PAYING_MEMBERS_SQL),
+])
+QUIZ_REPORT_LOAD_SQL = "\nUNION ALL\n".join([
+    _per_dn(QUIZ_REPORT_TABLES["paper_averages"], _quizzes.PAPER_AVERAGES_SQL),
+    _per_dn(QUIZ_REPORT_TABLES["paper_score_range"], _quizzes.PAPER_SCORE_RANGE_SQL),
+    _per_dn(QUIZ_REPORT_TABLES["paper_score_segments"], _quizzes.PAPER_SCORE_SEGMENTS_SQL),
+    _per_dn(QUIZ_REPORT_TABLES["paper_pass_rate"], _quizzes.PAPER_PASS_RATE_SQL),
+    _per_dn(QUIZ_REPORT_TABLES["question_error_rate"], _quizzes.QUESTION_ERROR_RATE_SQL),
+    # the load ranks every day held by the written answer detail, which a fresh run fills with day D only
+    _per_dn(QUIZ_REPORT_TABLES["paper_top_scorers"], _quizzes._scorers_sql(_quizzes._DAY, "DESC NULLS LAST")),
+    _per_dn(QUIZ_REPORT_TABLES["paper_bottom_scorers"], _quizzes.PAPER_BOTTOM_SCORERS_SQL),
+])
+DAILY_WAREHOUSE_RUN_SQL = f"""
+SELECT table_name, dn, sum(num_rows) AS num_rows FROM (
+  SELECT table_name, dn, num_rows FROM ({MEMBER_DETAIL_LOAD_SQL})
+  UNION ALL SELECT table_name, dn, num_rows FROM ({QUIZ_DETAIL_LOAD_SQL})
+  UNION ALL SELECT table_name, dn, num_rows FROM ({SALES_DETAIL_LOAD_SQL})
+  UNION ALL {MEMBER_SUMMARY_LOAD_SQL}
+  UNION ALL {QUIZ_SUMMARY_LOAD_SQL}
+  UNION ALL {SALES_SUMMARY_LOAD_SQL}
+  UNION ALL {MEMBER_REPORT_LOAD_SQL}
+  UNION ALL {QUIZ_REPORT_LOAD_SQL}
+) GROUP BY table_name, dn"""
+
+_ANSWERS = _sql.cleaned("clean_answer")
+_LAST_ANSWER_DAY = f"(SELECT max(dt) FROM ({_ANSWERS}) WHERE regexp_full_match(dt, '[0-9]{{8}}'))"
+DAY_PARTITION_READ_SQL = f"""
+SELECT userid, paperviewid, questionid, score, question_answer, dt, dn FROM ({_ANSWERS}) WHERE dt = {_LAST_ANSWER_DAY}"""
+PARTITION_OVERWRITE_RERUN_SQL = f"SELECT * FROM ({_ANSWERS})"
+PARTITION_APPEND_SQL = f"""
+SELECT * FROM ({_ANSWERS}) UNION ALL SELECT * FROM ({_ANSWERS}) WHERE dt = {_LAST_ANSWER_DAY}"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import quizzes as Q
+from learnlytics.plans import reference_sql as _sql
 from learnlytics.plans.common import Sources, latest_day
 
 
@@ -122,3 +123,134 @@ def quiz_report_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pass-rate report of every day of the history, computed in one pass."""
     q = QuizInputs(spark, source_dir)
     return Q.paper_pass_rate(q.answer_detail(None))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _quiz_ctes(all_days: bool) -> str:
+    logs = {
+        "ch": "clean_chapter", "cl": "clean_chapter_list", "po": "clean_point", "pq": "clean_point_question",
+        "sc": "clean_site_course", "co": "clean_course", "cs": "clean_course_subject", "qw": "clean_quiz_website",
+        "mj": "clean_major", "bu": "clean_business", "pv": "clean_paper_view", "cp": "clean_center_paper",
+        "pa": "clean_paper", "ce": "clean_center", "qu": "clean_question", "qt": "clean_question_type",
+        "an": "clean_answer",
+    }
+    day = "" if all_days else (
+        " WHERE dt = (SELECT max(dt) FROM (" + _sql.cleaned("clean_answer") + ") WHERE regexp_full_match(dt, '[0-9]{8}'))"
+    )
+    ctes = [f"{alias} AS (SELECT * FROM ({_sql.cleaned(key)}){day})" for alias, key in logs.items()]
+    ctes += [
+        """dim_chapter AS (
+  SELECT ch.chapterid, ch.chapterlistid, ch.chaptername, ch.sequence, ch.showstatus, ch.status,
+    ch.creator AS chapter_creator, ch.createtime AS chapter_createtime, ch.courseid AS chapter_courseid, ch.chapternum,
+    cl.chapterallnum, ch.outchapterid, cl.chapterlistname, po.pointid, pq.questionid, pq.questype, po.pointname,
+    po.pointyear, po.chapter, po.excisenum, po.pointlistid, po.pointdescribe, po.pointlevel, po.typelist,
+    po.score AS point_score, po.thought, po.remid, po.pointnamelist, po.typelistids, po.pointlist, ch.dt, ch.dn
+  FROM ch JOIN cl ON ch.chapterlistid = cl.chapterlistid AND ch.dt = cl.dt AND ch.dn = cl.dn
+  JOIN po ON ch.chapterid = po.chapterid AND ch.dt = po.dt AND ch.dn = po.dn
+  JOIN pq ON po.pointid = pq.pointid AND po.dt = pq.dt AND po.dn = pq.dn)""",
+        """dim_course AS (
+  SELECT sc.sitecourseid, sc.siteid, sc.courseid, sc.sitecoursename, sc.coursechapter, sc.sequence, sc.status,
+    sc.creator AS sitecourse_creator, sc.createtime AS sitecourse_createtime, sc.helppaperstatus, sc.servertype,
+    sc.boardid, sc.showstatus, co.majorid, co.coursename, co.isadvc, co.chapterlistid, co.pointlistid,
+    cs.courseeduid, cs.edusubjectid, sc.dt, sc.dn
+  FROM sc JOIN co ON sc.courseid = co.courseid AND sc.dt = co.dt AND sc.dn = co.dn
+  JOIN cs ON sc.courseid = cs.courseid AND sc.dt = cs.dt AND sc.dn = cs.dn)""",
+        """dim_major AS (
+  SELECT mj.majorid, mj.businessid, mj.siteid, mj.majorname, mj.shortname, mj.status, mj.sequence,
+    mj.creator AS major_creator, mj.createtime AS major_createtime, bu.businessname, qw.sitename, qw.domain,
+    qw.multicastserver, qw.templateserver, qw.multicastgateway, qw.multicastport, mj.dt, mj.dn
+  FROM mj JOIN qw ON mj.siteid = qw.siteid AND mj.dt = qw.dt AND mj.dn = qw.dn
+  JOIN bu ON mj.businessid = bu.businessid AND mj.dt = bu.dt AND mj.dn = bu.dn)""",
+        """dim_paper AS (
+  SELECT pv.paperviewid, pv.paperid, pv.paperviewname, pv.paperparam, pv.openstatus, pv.explainurl, pv.iscontest,
+    pv.contesttime, pv.conteststarttime, pv.contestendtime, pv.contesttimelimit, pv.dayiid, pv.status,
+    pv.creator AS paper_view_creator, pv.createtime AS paper_view_createtime, pv.paperviewcatid, pv.modifystatus,
+    pv.description, pv.paperuse, pv.paperdifficult, pv.testreport, pv.paperuseshow, cp.centerid, cp.sequence,
+    ce.centername, ce.centeryear, ce.centertype, ce.provideuser, ce.centerviewtype, ce.stage, pa.papercatid,
+    pa.courseid, pa.paperyear, pa.suitnum, pa.papername, pa.totalscore, pa.chapterid, pa.chapterlistid, pv.dt, pv.dn
+  FROM pv LEFT JOIN cp ON pv.paperviewid = cp.paperviewid AND pv.dt = cp.dt AND pv.dn = cp.dn
+  LEFT JOIN ce ON cp.centerid = ce.centerid AND pv.dt = ce.dt AND pv.dn = ce.dn
+  JOIN pa ON pv.paperid = pa.paperid AND pv.dt = pa.dt AND pv.dn = pa.dn)""",
+        """dim_question AS (
+  SELECT qu.*  EXCLUDE (dt, dn), qt.viewtypename, qt.description, qt.papertypename, qt.remark, qt.splitscoretype,
+    qu.dt, qu.dn
+  FROM qu JOIN qt ON qu.questypeid = qt.questypeid AND qu.dt = qt.dt AND qu.dn = qt.dn)""",
+        """detail AS (
+  SELECT an.userid, an.paperviewid, an.questionid, an.score, an.spendtime, an.question_answer AS user_question_answer,
+    c.chaptername, c.pointname, s.sitecoursename, s.coursename, m.majorname, m.shortname, p.paperviewname,
+    p.papername, an.dt, an.dn
+  FROM an JOIN dim_course s ON an.sitecourseid = s.sitecourseid AND an.dt = s.dt AND an.dn = s.dn
+  JOIN dim_chapter c ON an.chapterid = c.chapterid AND an.dt = c.dt AND an.dn = c.dn
+  JOIN dim_major m ON an.majorid = m.majorid AND an.dt = m.dt AND an.dn = m.dn
+  JOIN dim_paper p ON an.paperviewid = p.paperviewid AND an.dt = p.dt AND an.dn = p.dn
+  JOIN dim_question q ON an.questionid = q.questionid AND an.dt = q.dt AND an.dn = q.dn)""",
+    ]
+    return "WITH " + ",\n".join(ctes)
+
+
+_DAY = _quiz_ctes(False)
+_ALL = _quiz_ctes(True)
+
+DIM_CHAPTER_SQL = f"{_DAY} SELECT * FROM dim_chapter"
+DIM_COURSE_SQL = f"{_DAY} SELECT * FROM dim_course"
+DIM_MAJOR_SQL = f"{_DAY} SELECT * FROM dim_major"
+DIM_PAPER_SQL = f"{_DAY} SELECT * FROM dim_paper"
+DIM_QUESTION_SQL = f"{_DAY} SELECT * FROM dim_question"
+
+PAPER_AVERAGES_SQL = f"""{_DAY},
+agg AS (SELECT paperviewid, paperviewname, dt, dn, sum(CAST(score * 10 AS BIGINT)) AS s, count(score) AS n,
+  sum(CAST(spendtime AS BIGINT)) AS t, count(spendtime) AS m FROM detail GROUP BY paperviewid, paperviewname, dt, dn)
+SELECT paperviewid, paperviewname,
+  TRY_CAST(CASE WHEN n = 0 THEN NULL WHEN s >= 0 THEN (2 * s + n) // (2 * n) ELSE -((2 * (-s) + n) // (2 * n)) END / 10
+    AS DECIMAL(4,1)) AS score,
+  TRY_CAST(CASE WHEN m = 0 THEN NULL WHEN t >= 0 THEN (200 * t + m) // (2 * m) ELSE -((200 * (-t) + m) // (2 * m)) END / 100
+    AS DECIMAL(10,2)) AS spendtime,
+  dt, dn
+FROM agg"""
+
+PAPER_SCORE_RANGE_SQL = f"""{_DAY}
+SELECT paperviewid, paperviewname, TRY_CAST(max(score) AS DECIMAL(4,1)) AS maxscore,
+  TRY_CAST(min(score) AS DECIMAL(4,1)) AS minscore, dt, dn
+FROM detail GROUP BY paperviewid, paperviewname, dt, dn"""
+
+PAPER_SCORE_SEGMENTS_SQL = f"""{_DAY},
+b AS (SELECT *, CASE WHEN score >= 0 AND score <= 20 THEN '0-20' WHEN score > 20 AND score <= 40 THEN '20-40'
+  WHEN score > 40 AND score <= 60 THEN '40-60' WHEN score > 60 AND score <= 80 THEN '60-80'
+  WHEN score > 80 AND score <= 100 THEN '80-100' END AS score_segment FROM detail)
+SELECT paperviewid, paperviewname, score_segment,
+  array_to_string(list_sort(coalesce(list(userid) FILTER (WHERE userid IS NOT NULL), [])), ',') AS userids, dt, dn
+FROM b GROUP BY paperviewid, paperviewname, score_segment, dt, dn"""
+
+
+def _pass_rate_sql(ctes: str) -> str:
+    return f"""{ctes},
+c AS (SELECT paperviewid, paperviewname, dt, dn, count(*) FILTER (WHERE score >= 0 AND score <= 60) AS countdetail,
+  count(*) FILTER (WHERE score > 60) AS passcount FROM detail GROUP BY paperviewid, paperviewname, dt, dn)
+SELECT paperviewid, paperviewname, countdetail, passcount,
+  CAST(((200 * passcount + (passcount + countdetail)) // (2 * (passcount + countdetail))) / 100 AS DECIMAL(4,2)) AS rate,
+  dt, dn
+FROM c WHERE countdetail > 0 AND passcount > 0"""
+
+
+PAPER_PASS_RATE_SQL = _pass_rate_sql(_DAY)
+QUIZ_REPORT_BACKFILL_SQL = _pass_rate_sql(_ALL)
+
+QUESTION_ERROR_RATE_SQL = f"""{_DAY},
+c AS (SELECT questionid, dt, dn, count(*) FILTER (WHERE user_question_answer = 0) AS errcount,
+  count(*) FILTER (WHERE user_question_answer = 1) AS rightcount FROM detail GROUP BY questionid, dt, dn)
+SELECT questionid, errcount, rightcount,
+  CAST(((200 * errcount + (errcount + rightcount)) // (2 * (errcount + rightcount))) / 100 AS DECIMAL(4,2)) AS rate, dt, dn
+FROM c WHERE errcount > 0 AND rightcount > 0"""
+
+
+def _scorers_sql(ctes: str, order: str) -> str:
+    return f"""{ctes},
+r AS (SELECT *, dense_rank() OVER (PARTITION BY paperviewid ORDER BY score {order}) AS rk FROM detail)
+SELECT userid, paperviewid, paperviewname, chaptername, pointname, sitecoursename, coursename, majorname, shortname,
+  papername, score, CAST(rk AS INTEGER) AS rk, dt, dn
+FROM r WHERE rk <= 3"""
+
+
+PAPER_TOP_SCORERS_SQL = _scorers_sql(_ALL, "DESC NULLS LAST")
+PAPER_BOTTOM_SCORERS_SQL = _scorers_sql(_DAY, "ASC NULLS FIRST")

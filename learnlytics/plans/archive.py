@@ -50,3 +50,8 @@ def topic_publish(spark: SparkSession, source_dir: str, topic: str = "page_topic
         return spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option(
             "subscribe", new_topic).load().selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
     return spark.read.parquet(f"{root}/{new_topic}").select("key", "value")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+TOPIC_PUBLISH_SQL = "SELECT CAST(NULL AS VARCHAR) AS key, value FROM topic_records WHERE topic = 'page_topic'"

@@ -309,3 +309,36 @@ WITH l AS ({_LOCATED_SQL}) SELECT province, count(*) AS num FROM l GROUP BY prov
 TOP_PROVINCES_SQL = f"""
 WITH t AS ({PROVINCE_TOTALS_SQL}) SELECT province, num FROM t ORDER BY num DESC, province LIMIT 3
 """
+
+REGISTRATION_EVENTS_SQL = f"""
+WITH f AS (
+  SELECT "partition", "offset", string_split(regexp_replace(value, '\\t+$', ''), {_TAB}) AS p
+  FROM topic_records WHERE topic = 'register_topic'
+)
+SELECT "partition", "offset", p[1] AS uid,
+  CASE p[2] WHEN '1' THEN 'PC' WHEN '2' THEN 'APP' ELSE 'Other' END AS platform,
+  TRY_STRPTIME(p[3], '%Y-%m-%d %H:%M:%S') AS event_time
+FROM f WHERE len(p) = 3
+"""
+
+REGISTRATION_WINDOW_SQL = f"""
+WITH e AS ({REGISTRATION_EVENTS_SQL}), s AS (
+  SELECT platform, (epoch_ms(event_time) // 6000) * 6000 - k * 6000 AS start_ms
+  FROM e, range(10) AS r(k) WHERE event_time IS NOT NULL
+)
+SELECT make_timestamp(start_ms * 1000) AS window_start, make_timestamp((start_ms + 60000) * 1000) AS window_end,
+  platform, count(*) AS num
+FROM s GROUP BY start_ms, platform
+"""
+
+IP_PROVINCE_JOIN_SQL = f"""
+WITH l AS ({_LOCATED_SQL})
+SELECT uid, app_id, device_id, ip, last_page_id, page_id, next_page_id, province FROM l
+"""
+
+# Batch and replayed forms that end equal to the whole-history results above.
+MERGE_RUNNING_TOTALS_SQL = PROVINCE_TOTALS_SQL
+POINT_MASTERY_BACKFILL_SQL = POINT_MASTERY_SQL
+PAGE_METRICS_BACKFILL_SQL = PAGE_CONVERSION_SQL
+UPSERT_SINK_SQL = POINT_MASTERY_SQL
+SNAPSHOT_SINK_SQL = TOP_PROVINCES_SQL

@@ -88,11 +88,12 @@ def scan_lines(lines: DataFrame, source: Column | str) -> DataFrame:
 def reject_counts(scanned: DataFrame) -> DataFrame:
     """Per source: lines read, valid, rejected, and lines repeating an earlier identical line.
 
-    Repeats are counted as (rows - distinct lines) per source. Lines are grouped by their SHA-256
-    digest rather than their text, which keeps the shuffle small, and the aggregation is partial
-    (map-side), so a hot line never gathers in one task as raw rows.
+    Repeats are counted as (rows - distinct lines) per source. Lines are grouped by a 16-byte
+    digest plus their length rather than by their text, which keeps the shuffle to about 24 bytes
+    per distinct line, and the aggregation is partial (map-side), so a hot line never gathers in
+    one task as raw rows.
     """
-    digest = F.unhex(F.sha2(F.col("line"), 256))
+    digest = F.concat(F.unhex(F.md5(F.col("line"))), F.length("line").cast("string").cast("binary"))
     per_line = scanned.groupBy(F.col("source"), digest.alias("digest")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("valid").cast("long")).alias("n_valid")
     )

@@ -152,12 +152,15 @@ ANSWER_DETAIL_COLUMNS = (
 
 
 def answer_detail(answers: DataFrame, chapters: DataFrame, courses: DataFrame, majors: DataFrame,
-                  papers: DataFrame, questions: DataFrame, day: str | None) -> DataFrame:
+                  papers: DataFrame, questions: DataFrame, day: str | None,
+                  broadcast_dims: bool = False) -> DataFrame:
     """Each answer of the day joined (inner) to the five dimension wide tables of its day and site.
 
-    The answers are the only large input; the dimension tables are fixed-size snapshots, which
-    Spark broadcasts, so the answers are joined where they are read. The chapter join matches
-    the chapter only, so an answer repeats once per point-question pair of its chapter.
+    The answers are the only large input; the dimension tables are fixed-size snapshots. With
+    ``broadcast_dims`` (set by callers after checking the dimensions' row counts) every join is
+    a broadcast hash join, so the answers are joined where they are read and never shuffled.
+    The chapter join matches the chapter only, so an answer repeats once per point-question pair
+    of its chapter.
     """
     a = _pick(_day(answers, day),
               "userid paperviewid chapterid sitecourseid questionid majorid useranswer istrue lasttime opertype "
@@ -187,6 +190,8 @@ def answer_detail(answers: DataFrame, chapters: DataFrame, courses: DataFrame, m
                "attanswer>question_attanswer questag>question_questag vanalysisaddr>question_vanalysisaddr "
                "difficulty>question_difficulty quesskill vdeoaddr description>question_description "
                "splitscoretype>question_splitscoretype dt dn")
+    if broadcast_dims:
+        ch, co, mj, pv, qs = (F.broadcast(d) for d in (ch, co, mj, pv, qs))
     return (
         a.join(co, ["sitecourseid", "dt", "dn"])
         .join(ch, ["chapterid", "dt", "dn"])
@@ -288,12 +293,13 @@ SCORER_COLUMNS = [
 ]
 
 
-def _scorers(detail: DataFrame, descending: bool, top: int) -> DataFrame:
+def _scorers(detail: DataFrame, descending: bool, top: int, broadcast_ranked: bool = False) -> DataFrame:
     """Rows holding one of the ``top`` best (or worst) distinct scores of each paper view.
 
     Distinct (paper, score) pairs are ranked first: a paper has few distinct scores however
-    many answers it has, so the ranking never gathers a hot paper's rows in one task. The few
-    ranked pairs are then joined back to the rows (AQE broadcasts them).
+    many answers it has, so the ranking never gathers a hot paper's rows in one task. The ranked
+    pairs, at most ``top`` per paper view, are joined back to the rows; callers that know the
+    number of paper views is bounded pass ``broadcast_ranked`` so the rows are not shuffled.
     """
     order = F.col("score").desc_nulls_last() if descending else F.col("score").asc_nulls_first()
     pairs = detail.select("paperviewid", "score").distinct()
@@ -303,14 +309,16 @@ def _scorers(detail: DataFrame, descending: bool, top: int) -> DataFrame:
         .select(F.col("paperviewid").alias("_pv"), F.col("score").alias("_score"), "rk")
     )
     cond = F.col("paperviewid").eqNullSafe(F.col("_pv")) & F.col("score").eqNullSafe(F.col("_score"))
+    if broadcast_ranked:
+        ranked = F.broadcast(ranked)
     return detail.join(ranked, cond).select(*SCORER_COLUMNS)
 
 
-def paper_top_scorers(detail: DataFrame, top: int = 3) -> DataFrame:
+def paper_top_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool = False) -> DataFrame:
     """Rows with one of the ``top`` highest distinct scores per paper view (NULL lowest)."""
-    return _scorers(detail, True, top)
+    return _scorers(detail, True, top, broadcast_ranked)
 
 
-def paper_bottom_scorers(detail: DataFrame, top: int = 3) -> DataFrame:
+def paper_bottom_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool = False) -> DataFrame:
     """Rows with one of the ``top`` lowest distinct scores per paper view (NULL lowest)."""
-    return _scorers(detail, False, top)
+    return _scorers(detail, False, top, broadcast_ranked)

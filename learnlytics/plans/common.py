@@ -86,3 +86,19 @@ class Warehouse:
         spec = SPECS[key]
         schema = self.schemas[key]
         return read_table(self.spark, self.path(spec.table), schema).select(*schema.fieldNames())
+
+
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent Spark actions from parallel threads and return their results in order.
+
+    Small writes leave most task slots idle; submitting them together lets the scheduler fill
+    the cluster. The first failure is raised once every task has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

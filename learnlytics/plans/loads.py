@@ -20,7 +20,7 @@ from learnlytics.plans import members as _members
 from learnlytics.plans import quizzes as _quizzes
 from learnlytics.plans import reference_sql as _sql
 from learnlytics.plans import sales as _sales
-from learnlytics.plans.common import Sources, Warehouse, latest_day
+from learnlytics.plans.common import Sources, Warehouse, latest_day, run_concurrently
 from learnlytics.plans.quizzes import QuizInputs
 from learnlytics.session import fresh_dir, use_co_partitioned_bucket_joins
 from learnlytics.sources.logs import MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS, SPECS
@@ -79,13 +79,17 @@ def _only(counts: DataFrame, day: str) -> DataFrame:
 # ------------------------------------------------------------------ detail loads
 
 def load_details(spark: SparkSession, source_dir: str, warehouse: str, keys: tuple[str, ...]) -> DataFrame:
-    """Cleanse each listed log over the whole input and overwrite its detail table's partitions."""
+    """Cleanse each listed log over the whole input and overwrite its detail table's partitions.
+
+    The tables are independent, so their writes are submitted together.
+    """
     src = Sources(spark, source_dir)
-    frames = []
-    for key in keys:
+
+    def task(key):
         spec = SPECS[key]
-        frames.append(_write_and_count(spark, src.clean(key), f"{warehouse}/{spec.table}", spec.table, spec.partitions))
-    return _union(frames).select(*COUNT_COLUMNS)
+        return lambda: _write_and_count(spark, src.clean(key), f"{warehouse}/{spec.table}", spec.table, spec.partitions)
+
+    return _union(run_concurrently(task(k) for k in keys)).select(*COUNT_COLUMNS)
 
 
 def warehouse_of(spark: SparkSession, source_dir: str, warehouse: str) -> Warehouse:
@@ -161,12 +165,12 @@ def member_summary_load(spark: SparkSession, source_dir: str, day: str | None =
 def quiz_summary(spark: SparkSession, inputs, warehouse: str, day: str) -> DataFrame:
     q = QuizInputs(spark, "", inputs)
     dims = q.dims(day)
-    detail = Q.answer_detail(q["answer"], dims["chapter"], dims["course"], dims["major"], dims["paper"],
-                             dims["question"], day)
-    frames = [
-        _only(_write_and_count(spark, df, f"{warehouse}/{QUIZ_SUMMARY_TABLES[name]}", QUIZ_SUMMARY_TABLES[name]), day)
-        for name, df in list(dims.items()) + [("answer_detail", detail)]
-    ]
+    detail = q.answer_detail(day)
+    def task(name, df):
+        table = QUIZ_SUMMARY_TABLES[name]
+        return lambda: _only(_write_and_count(spark, df, f"{warehouse}/{table}", table), day)
+
+    frames = run_concurrently(task(n, df) for n, df in list(dims.items()) + [("answer_detail", detail)])
     return _by_dn(_union(frames))
 
 
@@ -216,12 +220,13 @@ def sales_summary_load(spark: SparkSession, source_dir: str, day: str | None = N
 def member_reports(spark: SparkSession, warehouse: str, profile_schema, day: str) -> DataFrame:
     """The seven member reports of ``day`` from the written member wide table."""
     profile = read_table(spark, f"{warehouse}/{MEMBER_TABLE}", profile_schema).where(F.col("dt") == F.lit(day))
-    frames = []
-    for name, table in MEMBER_REPORT_TABLES.items():
+
+    def task(name, table):
         df = M.top_paying_members(profile) if name == "top_paying_members" else M.member_count(
             profile, M.COUNT_DIMENSIONS[name])
-        frames.append(_only(_write_and_count(spark, df, f"{warehouse}/{table}", table), day))
-    return _by_dn(_union(frames))
+        return lambda: _only(_write_and_count(spark, df, f"{warehouse}/{table}", table), day)
+
+    return _by_dn(_union(run_concurrently(task(n, t) for n, t in MEMBER_REPORT_TABLES.items())))
 
 
 def member_report_load(spark: SparkSession, source_dir: str, day: str | None = None,
@@ -249,17 +254,19 @@ def quiz_reports(spark: SparkSession, warehouse: str, detail_schema, day: str) -
     """
     all_days = read_table(spark, f"{warehouse}/{QUIZ_SUMMARY_TABLES['answer_detail']}", detail_schema)
     detail = all_days.where(F.col("dt") == F.lit(day))
-    frames = []
-    for name, table in QUIZ_REPORT_TABLES.items():
+
+    def task(name, table):
         path = f"{warehouse}/{table}"
         if name == "paper_top_scorers":
-            df = Q.paper_top_scorers(all_days)
-            df.write.mode("overwrite").partitionBy("dt", "dn").parquet(path)
-            frames.append(partition_counts(spark, path, df.schema, table))
-        else:
-            df = getattr(Q, name)(detail)
-            frames.append(_only(_write_and_count(spark, df, path, table), day))
-    return _by_dn(_union(frames))
+            def replace_whole():
+                df = Q.paper_top_scorers(all_days)
+                df.write.mode("overwrite").partitionBy("dt", "dn").parquet(path)
+                return partition_counts(spark, path, df.schema, table)
+            return replace_whole
+        df = getattr(Q, name)(detail)
+        return lambda: _only(_write_and_count(spark, df, path, table), day)
+
+    return _by_dn(_union(run_concurrently(task(n, t) for n, t in QUIZ_REPORT_TABLES.items())))
 
 
 def quiz_report_load(spark: SparkSession, source_dir: str, day: str | None = None,
@@ -269,8 +276,7 @@ def quiz_report_load(spark: SparkSession, source_dir: str, day: str | None = Non
     wh = warehouse or fresh_dir(spark, "warehouse")
     day = day or latest_day(src.clean("clean_answer"))
     quiz_summary(spark, src, wh, day)
-    q = QuizInputs(spark, "", src)
-    return quiz_reports(spark, wh, q.answer_detail("x").schema, day)
+    return quiz_reports(spark, wh, QuizInputs(spark, "", src).detail_schema(), day)
 
 
 # ------------------------------------------------------------------ the whole day
@@ -286,18 +292,21 @@ def daily_warehouse_run(spark: SparkSession, source_dir: str, day: str | None =
     wh = warehouse or fresh_dir(spark, "warehouse")
     src = Sources(spark, source_dir)
     day = day or latest_day(src.clean("clean_member"))
-    details = [load_details(spark, source_dir, wh, keys) for keys in (MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS)]
+    details = run_concurrently(
+        (lambda keys=keys: load_details(spark, source_dir, wh, keys)) for keys in (MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS)
+    )
     stored = warehouse_of(spark, source_dir, wh)
-    summaries = [
-        member_summary(spark, stored, wh, day),
-        quiz_summary(spark, stored, wh, day),
-        sales_summary(spark, stored, wh, day, strategy),
-    ]
-    q = QuizInputs(spark, "", stored)
-    reports = [
-        member_reports(spark, wh, _profile_schema(stored), day),
-        quiz_reports(spark, wh, q.answer_detail("x").schema, day),
-    ]
+    summaries = run_concurrently([
+        lambda: member_summary(spark, stored, wh, day),
+        lambda: quiz_summary(spark, stored, wh, day),
+        lambda: sales_summary(spark, stored, wh, day, strategy),
+    ])
+    profile_schema = _profile_schema(stored)
+    detail_schema = QuizInputs(spark, "", stored).detail_schema()
+    reports = run_concurrently([
+        lambda: member_reports(spark, wh, profile_schema, day),
+        lambda: quiz_reports(spark, wh, detail_schema, day),
+    ])
     parts = [_by_dn(d) for d in details] + summaries + reports
     return _by_dn(_union(parts))
 

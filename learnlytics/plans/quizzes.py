@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import quizzes as Q
 from learnlytics.plans import reference_sql as _sql
+from learnlytics.functions.sizing import bounded
 from learnlytics.plans.common import Sources, latest_day
 
+# Row bound under which a quiz dimension table is sent whole to every task. The dimensions are
+# snapshots of the catalogue and do not grow with answers; the check guards the assumption.
+DIM_BROADCAST_MAX_ROWS = 1_000_000
+
 
 class QuizInputs:
     """The cleansed quiz logs of a source folder, each parsed once, on first use."""
@@ -36,7 +41,21 @@ class QuizInputs:
 
     def answer_detail(self, day: str | None) -> DataFrame:
         d = self.dims(day)
-        return Q.answer_detail(self["answer"], d["chapter"], d["course"], d["major"], d["paper"], d["question"], day)
+        self.dims_bounded = all(bounded(x, DIM_BROADCAST_MAX_ROWS) for x in d.values())
+        return Q.answer_detail(self["answer"], d["chapter"], d["course"], d["major"], d["paper"], d["question"], day,
+                               broadcast_dims=self.dims_bounded)
+
+    def detail_schema(self):
+        """Schema of the answer detail (built without running anything)."""
+        d = self.dims("x")
+        return Q.answer_detail(self["answer"], d["chapter"], d["course"], d["major"], d["paper"], d["question"],
+                               "x").schema
+
+    def scorers(self, fn, day: str | None) -> DataFrame:
+        """A scorer report; the ranked pairs are broadcast when the paper dimension is bounded,
+        since there are at most three of them per paper view."""
+        detail = self.answer_detail(day)
+        return fn(detail, broadcast_ranked=self.dims_bounded)
 
     def default_day(self, day: str | None) -> str:
         return day or latest_day(self["answer"])
@@ -110,13 +129,14 @@ def question_error_rate(spark: SparkSession, source_dir: str, day: str | None =
 
 def paper_bottom_scorers(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
     """Rows with the three lowest scores of each paper view on ``day``."""
-    return _report(spark, source_dir, day, Q.paper_bottom_scorers)
+    q = QuizInputs(spark, source_dir)
+    return q.scorers(Q.paper_bottom_scorers, q.default_day(day))
 
 
 def paper_top_scorers(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
     """Rows with the three highest scores of each paper view; all days unless ``day`` is given."""
     q = QuizInputs(spark, source_dir)
-    return Q.paper_top_scorers(q.answer_detail(day))
+    return q.scorers(Q.paper_top_scorers, day)
 
 
 def quiz_report_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,3 +274,32 @@ FROM r WHERE rk <= 3"""
 
 PAPER_TOP_SCORERS_SQL = _scorers_sql(_ALL, "DESC NULLS LAST")
 PAPER_BOTTOM_SCORERS_SQL = _scorers_sql(_DAY, "ASC NULLS FIRST")
+
+ANSWER_DETAIL_SQL = f"""{_DAY}
+SELECT an.userid, s.courseid, an.questionid, an.useranswer, an.istrue, an.lasttime, an.opertype, p.paperid,
+  an.spendtime, an.chapterid, c.chaptername, c.chapternum, c.chapterallnum, c.outchapterid, c.chapterlistname,
+  c.pointid, c.questype, c.pointyear, c.chapter, c.pointname, c.excisenum, c.pointdescribe, c.pointlevel, c.typelist,
+  c.point_score, c.thought, c.remid, c.pointnamelist, c.typelistids, c.pointlist, an.sitecourseid, s.siteid,
+  s.sitecoursename, s.coursechapter, s.sequence AS course_sequence, s.status AS course_status,
+  s.sitecourse_creator AS course_creator, s.sitecourse_createtime AS course_createtime, s.servertype,
+  s.helppaperstatus, s.boardid, s.showstatus, an.majorid, s.coursename, s.isadvc, c.chapterlistid, c.pointlistid,
+  s.courseeduid, s.edusubjectid, m.businessid, m.majorname, m.shortname, m.status AS major_status,
+  m.sequence AS major_sequence, m.major_creator, m.major_createtime, m.businessname, m.sitename, m.domain,
+  m.multicastserver, m.templateserver, m.multicastgateway, m.multicastport, an.paperviewid, p.paperviewname,
+  p.paperparam, p.openstatus, p.explainurl, p.iscontest, p.contesttime, p.conteststarttime, p.contestendtime,
+  p.contesttimelimit, p.dayiid, p.status AS paper_status, p.paper_view_creator, p.paper_view_createtime,
+  p.paperviewcatid, p.modifystatus, p.description, p.paperuse, p.testreport, p.centerid,
+  p.sequence AS paper_sequence, p.centername, p.centeryear, p.centertype, p.provideuser, p.centerviewtype,
+  p.stage AS paper_stage, p.papercatid, p.paperyear, p.suitnum, p.papername, p.totalscore,
+  q.parentid AS question_parentid, q.questypeid, q.quesviewtype, q.content AS question_content,
+  q.answer AS question_answer, q.analysis AS question_analysis, q.limitminute AS question_limitminute, an.score,
+  q.splitscore, q.lecture, q.creator AS question_creator, q.createtime AS question_createtime,
+  q.modifystatus AS question_modifystatus, q.attanswer AS question_attanswer, q.questag AS question_questag,
+  q.vanalysisaddr AS question_vanalysisaddr, q.difficulty AS question_difficulty, q.quesskill, q.vdeoaddr,
+  q.description AS question_description, q.splitscoretype AS question_splitscoretype,
+  an.question_answer AS user_question_answer, an.dt, an.dn
+FROM an JOIN dim_course s ON an.sitecourseid = s.sitecourseid AND an.dt = s.dt AND an.dn = s.dn
+JOIN dim_chapter c ON an.chapterid = c.chapterid AND an.dt = c.dt AND an.dn = c.dn
+JOIN dim_major m ON an.majorid = m.majorid AND an.dt = m.dt AND an.dn = m.dn
+JOIN dim_paper p ON an.paperviewid = p.paperviewid AND an.dt = p.dt AND an.dn = p.dn
+JOIN dim_question q ON an.questionid = q.questionid AND an.dt = q.dt AND an.dn = q.dn"""

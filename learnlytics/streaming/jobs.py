@@ -15,6 +15,15 @@ from learnlytics.operators import realtime as R
 from learnlytics.streaming.sinks import VersionedTable
 
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark) -> None:
+    """Keep aggregation state in RocksDB (on local disk, off the JVM heap) unless the session
+    chose a provider. A restarted query keeps the provider recorded in its checkpoint."""
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -25,6 +34,7 @@ def start_registration_totals(records: DataFrame, serving_root: str, checkpoint:
                               trigger: dict | None = None) -> StreamingQuery:
     """Running registrations per platform, upserted into ``serving_root/registration_totals``."""
     spark = records.sparkSession
+    prefer_rocksdb_state(spark)
     table = VersionedTable(spark, f"{serving_root}/registration_totals", ["platform"])
     totals = R.registration_totals(R.registration_events(records))
 
@@ -43,6 +53,7 @@ def start_point_mastery(records: DataFrame, serving_root: str, checkpoint: str,
     values of the keys it touched, which replace the stored rows of those keys only.
     """
     spark = records.sparkSession
+    prefer_rocksdb_state(spark)
     detail = VersionedTable(spark, f"{serving_root}/qz_point_detail", R.POINT_KEYS)
     history = VersionedTable(spark, f"{serving_root}/qz_point_history", R.POINT_KEYS)
     state = R.point_state(R.answer_events(records))

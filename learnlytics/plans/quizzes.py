@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import quizzes as Q
 from learnlytics.plans import reference_sql as _sql
-from learnlytics.functions.sizing import bounded
 from learnlytics.plans.common import Sources, latest_day
 
 # Row bound under which a quiz dimension table is sent whole to every task. The dimensions are
@@ -40,8 +39,10 @@ class QuizInputs:
         return {n: self.dim(n, day) for n in ("chapter", "course", "major", "paper", "question")}
 
     def answer_detail(self, day: str | None) -> DataFrame:
-        d = self.dims(day)
-        self.dims_bounded = all(bounded(x, DIM_BROADCAST_MAX_ROWS) for x in d.values())
+        # The dimensions are small snapshots: cache them so the size check materialises what
+        # the broadcast then reuses, instead of computing each one twice.
+        d = {name: dim.persist() for name, dim in self.dims(day).items()}
+        self.dims_bounded = all(dim.count() <= DIM_BROADCAST_MAX_ROWS for dim in d.values())
         return Q.answer_detail(self["answer"], d["chapter"], d["course"], d["major"], d["paper"], d["question"], day,
                                broadcast_dims=self.dims_bounded)
 

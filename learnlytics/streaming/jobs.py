@@ -44,6 +44,24 @@ def start_registration_totals(records: DataFrame, serving_root: str, checkpoint:
     return _start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
+def start_registration_window(records: DataFrame, serving_root: str, checkpoint: str, watermark: str = "3 days",
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Registrations per platform in one-minute windows sliding every six seconds, by event time.
+
+    The watermark bounds the window state: events up to ``watermark`` late still count, and
+    windows older than that are dropped from the state (their rows stay in the serving table).
+    """
+    spark = records.sparkSession
+    prefer_rocksdb_state(spark)
+    table = VersionedTable(spark, f"{serving_root}/registration_window", ["window_start", "platform"])
+    windows = R.registration_window(R.registration_events(records), watermark=watermark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, batch_id)
+
+    return _start(windows.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+
+
 def start_point_mastery(records: DataFrame, serving_root: str, checkpoint: str,
                         questions_per_point: int = R.QUESTIONS_PER_POINT,
                         trigger: dict | None = None) -> StreamingQuery:

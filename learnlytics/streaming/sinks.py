@@ -86,5 +86,5 @@ class VersionedTable:
                 *[F.least(F.col(c), F.col(f"_old_{c}")).alias(c) if c in keep_earliest else F.col(c)
                   for c in updates.columns]
             )
-        untouched = old.join(updates.select(*self.keys), self.keys, "left_anti")
-        self._write(untouched.unionByName(updates), version)
+        untouched = old.join(updates.select(*self.keys), self.keys, "left_anti").select(*old.columns)
+        self._write(untouched.unionByName(updates).select(*old.columns), version)

@@ -73,3 +73,13 @@ def test_archive_keeps_each_message_once(spark):
     back = spark.read.schema("value string, topic string, dt string").text(root).select("topic", "dt", "value")
     expected = whole.select("topic", R.message_day(whole).alias("dt"), "value")
     assert rows(back) == rows(expected)
+
+
+def test_sliding_windows_stream_equals_batch(spark):
+    # made-up registrations, a few arriving a day late
+    values = [f"{i}\t{1 + i % 3}\t2024-07-0{1 + (i % 2)} 10:0{i % 10}:{(7 * i) % 60:02d}" for i in range(30)]
+    whole, chunks = _batches(spark, "register_topic", values, 6)
+    serving = fresh_dir(spark, "serving")
+    _run(spark, chunks, lambda s, c: jobs.start_registration_window(s, serving, c, "3 days", NOW))
+    got = VersionedTable(spark, f"{serving}/registration_window", ["window_start", "platform"]).read()
+    assert rows(got) == rows(R.registration_window(R.registration_events(whole)))

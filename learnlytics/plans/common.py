@@ -17,6 +17,10 @@ def cleaned(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
     return clean(raw_lines(spark, source_dir, spec), spec)
 
 
+# Raw tables smaller than this are parsed as they are split, however few the splits.
+SPREAD_MIN_BYTES = 1 << 20
+
+
 class Sources:
     """The raw tables of one source folder, each read once, and their cleansed logs on demand."""
 
@@ -28,18 +32,24 @@ class Sources:
     def raw(self, table: str) -> DataFrame:
         """A raw table, spread over the session's task slots when the scan gives fewer splits.
 
-        Parsing is the costly step of every job; a log stored as one large row group would
-        otherwise be parsed by a single task. Large inputs split into many files or row groups
-        already and are read as they are.
+        Parsing is the costly step of every job; a log of a few large row groups would otherwise
+        be parsed by a few tasks. Inputs that already split into enough partitions, and tables
+        too small for the spreading shuffle to pay off, are read as they are.
         """
         if table not in self._raw:
             df = read_raw(self.spark, self.source_dir, table)
             slots = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < slots:
+            if df.rdd.getNumPartitions() < slots and self._bytes(table) >= SPREAD_MIN_BYTES:
                 df = df.repartition(slots)
             self._raw[table] = df
         return self._raw[table]
 
+    def _bytes(self, table: str) -> int:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.source_dir.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getContentSummary(path).getLength()
+
     def lines(self, key: str) -> DataFrame:
         spec = SPECS[key]
         df = self.raw(spec.source)

@@ -84,19 +84,5 @@ def is_json_object(line: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def as_int(text: Column, missing_zero: bool = True) -> Column:
-    value = text.try_cast(WIDE_DECIMAL).try_cast("int")
-    return F.when(text.isNull(), F.lit(0 if missing_zero else None).cast("int")).otherwise(value)
-
-
-def as_dec1(text: Column, missing_zero: bool = False) -> Column:
-    value = text.try_cast(WIDE_DECIMAL).try_cast("decimal(10,1)")
-    return F.coalesce(value, F.lit(0).cast("decimal(10,1)")) if missing_zero else value
-
-
-def as_money(text: Column) -> Column:
-    return text.try_cast(WIDE_DECIMAL).try_cast("decimal(18,4)")
-
-
 def as_timestamp(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(TIME_PATTERN))

@@ -16,8 +16,3 @@ def smallest_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.min(F.struct(*cols)).alias("_row")).select(
         *[F.col("_row").getField(c).alias(c) for c in cols]
     )
-
-
-def day_text(dt: str) -> str:
-    """``yyyyMMdd`` to ``yyyy-MM-dd``."""
-    return f"{dt[:4]}-{dt[4:6]}-{dt[6:8]}"

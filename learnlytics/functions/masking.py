@@ -1,24 +1,18 @@
-"""Masking of personal data before it is written."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Masking of personal data before it is written, as SQL expressions over a text column."""
 
 PASSWORD_MASK = "******"
 
 
-def mask_name(name: Column) -> Column:
+def mask_name_sql(col: str) -> str:
     """First character (code point) followed by ``xx``; NULL for a missing or empty name."""
-    return F.when(F.length(name) > 0, F.concat(F.substring(name, 1, 1), F.lit("xx")))
+    return f"CASE WHEN length({col}) > 0 THEN concat(substring({col}, 1, 1), 'xx') END"
 
 
-def mask_password(_: Column | None = None) -> Column:
+def mask_password_sql(_: str = "") -> str:
     """Passwords are never kept: always six asterisks."""
-    return F.lit(PASSWORD_MASK)
+    return f"'{PASSWORD_MASK}'"
 
 
-def mask_phone(phone: Column) -> Column:
+def mask_phone_sql(col: str) -> str:
     """Characters 1-3, five asterisks, characters 8-11; NULL when shorter than 11 characters."""
-    return F.when(
-        F.length(phone) >= 11,
-        F.concat(F.substring(phone, 1, 3), F.lit("*****"), F.substring(phone, 8, 4)),
-    )
+    return f"CASE WHEN length({col}) >= 11 THEN concat(substring({col}, 1, 3), '*****', substring({col}, 8, 4)) END"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.functions import json_rules as J
-from learnlytics.functions.masking import PASSWORD_MASK
+from learnlytics.functions.masking import mask_name_sql, mask_password_sql, mask_phone_sql
 from learnlytics.sources.logs import LogSpec
 
 # Registration channel codes of the member log: code text to channel name.
@@ -45,11 +45,9 @@ _KIND_SQL = {
 # Columns computed from other fields, or masked, instead of read as they are.
 _DERIVED_SQL = {
     ("clean_registration", "regsourcename"): reg_source_sql("`regsource`"),
-    ("clean_member", "fullname"): "CASE WHEN length(`fullname`) > 0 THEN concat(substring(`fullname`, 1, 1), 'xx') END",
-    ("clean_member", "password"): f"'{PASSWORD_MASK}'",
-    ("clean_member", "phone"): (
-        "CASE WHEN length(`phone`) >= 11 THEN concat(substring(`phone`, 1, 3), '*****', substring(`phone`, 8, 4)) END"
-    ),
+    ("clean_member", "fullname"): mask_name_sql("`fullname`"),
+    ("clean_member", "password"): mask_password_sql(),
+    ("clean_member", "phone"): mask_phone_sql("`phone`"),
 }
 
 

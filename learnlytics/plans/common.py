@@ -4,17 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from learnlytics.operators.ingest import clean
-from learnlytics.sources.logs import SPECS, raw_lines, read_raw
+from learnlytics.sources.logs import SPECS, read_raw, read_raw_text
 from learnlytics.sources.tables import read_table
-from pyspark.sql.types import StructType
-
-
-def cleaned(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
-    """Detail rows of one raw log, parsed straight from its lines."""
-    spec = SPECS[key]
-    return clean(raw_lines(spark, source_dir, spec), spec)
 
 
 # Raw tables smaller than this are parsed as they are split, however few the splits.
@@ -22,10 +16,15 @@ SPREAD_MIN_BYTES = 1 << 20
 
 
 class Sources:
-    """The raw tables of one source folder, each read once, and their cleansed logs on demand."""
+    """The raw tables of one source folder, each read once, and their cleansed logs on demand.
+
+    Raw tables are ``<source_dir>/<table>.parquet`` by default; with ``fmt="text"`` the JSON-line
+    logs are plain text files under ``<source_dir>/<table>/`` (shared dimension logs then live in
+    one folder per log, ``<source_dir>/<table>/<log>/``).
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark, self.source_dir = spark, source_dir
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+        self.spark, self.source_dir, self.fmt = spark, source_dir, fmt
         self._raw: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
 
@@ -37,6 +36,9 @@ class Sources:
         too small for the spreading shuffle to pay off, are read as they are.
         """
         if table not in self._raw:
+            if self.fmt == "text":
+                self._raw[table] = read_raw_text(self.spark, f"{self.source_dir.rstrip('/')}/{table}")
+                return self._raw[table]
             df = read_raw(self.spark, self.source_dir, table)
             slots = self.spark.sparkContext.defaultParallelism
             if df.rdd.getNumPartitions() < slots and self._bytes(table) >= SPREAD_MIN_BYTES:
@@ -52,6 +54,8 @@ class Sources:
 
     def lines(self, key: str) -> DataFrame:
         spec = SPECS[key]
+        if self.fmt == "text" and spec.log is not None:
+            return read_raw_text(self.spark, f"{self.source_dir.rstrip('/')}/{spec.source}/{spec.log}")
         df = self.raw(spec.source)
         if spec.log is not None:
             df = df.where(F.col("log") == F.lit(spec.log))
@@ -86,7 +90,7 @@ class Warehouse:
     over raw logs or over the warehouse; reading the warehouse prunes partitions by day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, "StructType"]):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType]):
         self.spark, self.root, self.schemas = spark, root.rstrip("/"), schemas
 
     def path(self, table: str) -> str:

@@ -24,7 +24,7 @@ from learnlytics.plans.common import Sources, Warehouse, latest_day, run_concurr
 from learnlytics.plans.quizzes import QuizInputs
 from learnlytics.session import fresh_dir, use_co_partitioned_bucket_joins
 from learnlytics.sources.logs import MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS, SPECS
-from learnlytics.sources.tables import overwrite_partitions, partition_counts, read_table, write_bucketed
+from learnlytics.sources.tables import overwrite_partitions, partition_counts, read_day, read_table, write_bucketed
 from learnlytics.streaming.sinks import VersionedTable
 
 COUNT_COLUMNS = ["table_name", "dt", "dn", "num_rows"]
@@ -329,7 +329,7 @@ def day_partition_read(spark: SparkSession, source_dir: str, day: str | None = N
     answers, path = _answers_table(spark, source_dir, warehouse or fresh_dir(spark, "warehouse"))
     day = day or latest_day(answers)
     cols = ["userid", "paperviewid", "questionid", "score", "question_answer", "dt", "dn"]
-    return read_table(spark, path, answers.schema).where(F.col("dt") == F.lit(str(day))).select(*cols)
+    return read_day(spark, path, answers.schema, day, cols)
 
 
 def partition_overwrite_rerun(spark: SparkSession, source_dir: str, day: str | None = None,

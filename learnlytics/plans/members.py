@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import members as M
 from learnlytics.plans import reference_sql as _sql
-from learnlytics.plans.common import Sources, cleaned, days_up_to, latest_day
+from learnlytics.plans.common import Sources, days_up_to, latest_day
 from learnlytics.session import fresh_dir
 from learnlytics.streaming.sinks import VersionedTable
 
@@ -78,15 +78,16 @@ def member_report_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def member_daily_payment(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
     """Each member's payment total and greatest VIP level of ``day``, as an open history row."""
-    pay = cleaned(spark, source_dir, "clean_member_payment")
+    src = Sources(spark, source_dir)
+    pay = src.clean("clean_member_payment")
     day = day or latest_day(pay)
-    return M.member_daily_payment(pay, cleaned(spark, source_dir, "clean_vip_level"), day)
+    return M.member_daily_payment(pay, src.clean("clean_vip_level"), day)
 
 
 def member_payment_history(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
     """The type-2 payment history rebuilt from every payment day up to ``day`` (default: all)."""
-    pay = cleaned(spark, source_dir, "clean_member_payment")
-    return M.payment_history(pay, cleaned(spark, source_dir, "clean_vip_level"), day)
+    src = Sources(spark, source_dir)
+    return M.payment_history(src.clean("clean_member_payment"), src.clean("clean_vip_level"), day)
 
 
 HISTORY_SCHEMA = "uid int, paymoney decimal(18,4), vip_level string, start_time string, end_time string, dn string"

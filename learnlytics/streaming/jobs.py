@@ -44,7 +44,7 @@ def start_registration_totals(records: DataFrame, serving_root: str, checkpoint:
     return _start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
-def start_registration_window(records: DataFrame, serving_root: str, checkpoint: str, watermark: str = "3 days",
+def start_registration_window(records: DataFrame, serving_root: str, checkpoint: str, watermark: str = "7 days",
                               trigger: dict | None = None) -> StreamingQuery:
     """Registrations per platform in one-minute windows sliding every six seconds, by event time.
 

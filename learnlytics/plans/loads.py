@@ -92,10 +92,9 @@ def load_details(spark: SparkSession, source_dir: str, warehouse: str, keys: tup
     return _union(run_concurrently(task(k) for k in keys)).select(*COUNT_COLUMNS)
 
 
-def warehouse_of(spark: SparkSession, source_dir: str, warehouse: str) -> Warehouse:
+def warehouse_of(spark: SparkSession, warehouse: str) -> Warehouse:
     """The detail tables under ``warehouse``, typed like the cleansing output."""
-    src = Sources(spark, source_dir)
-    return Warehouse(spark, warehouse, {k: src.clean(k).schema for k in SPECS})
+    return Warehouse(spark, warehouse, {k: spec.schema for k, spec in SPECS.items()})
 
 
 def member_detail_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -295,7 +294,7 @@ def daily_warehouse_run(spark: SparkSession, source_dir: str, day: str | None =
     details = run_concurrently(
         (lambda keys=keys: load_details(spark, source_dir, wh, keys)) for keys in (MEMBER_LOGS, QUIZ_LOGS, SALES_LOGS)
     )
-    stored = warehouse_of(spark, source_dir, wh)
+    stored = warehouse_of(spark, wh)
     summaries = run_concurrently([
         lambda: member_summary(spark, stored, wh, day),
         lambda: quiz_summary(spark, stored, wh, day),

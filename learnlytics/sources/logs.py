@@ -13,6 +13,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# Spark type of each column kind.
+KIND_TYPES = {
+    "text": T.StringType(), "int": T.IntegerType(), "int_null": T.IntegerType(),
+    "dec1": T.DecimalType(10, 1), "dec1_zero": T.DecimalType(10, 1), "money": T.DecimalType(18, 4),
+    "ts": T.TimestampType(),
+}
 
 
 @dataclass(frozen=True)
@@ -39,6 +47,11 @@ class LogSpec:
     def json_keys(self) -> list[str]:
         return [k for c in self.columns for k in c.json_keys]
 
+    @property
+    def schema(self) -> T.StructType:
+        """Schema of the detail table."""
+        return T.StructType([T.StructField(c.name, KIND_TYPES[c.kind]) for c in self.columns])
+
 
 def _cols(spec: str) -> tuple[Col, ...]:
     """Parse ``"a:int b c:dec1 d<-x|y"``: name, optional kind, optional key spellings."""

@@ -71,3 +71,9 @@ def test_reject_counts(spark):
     scanned = scan_lines(_lines(spark, ['{"a":1}', '{"a":1}', '{"a":1}', "bad", "bad", "{}"]), "t")
     r = reject_counts(scanned).first()
     assert (r.lines_read, r.lines_valid, r.lines_rejected, r.repeated_lines) == (6, 4, 2, 3)
+
+
+def test_declared_schemas_match_the_cleansing_output(spark):
+    empty = spark.createDataFrame([], "line string")
+    for key, spec in SPECS.items():
+        assert clean(empty, spec).schema.simpleString() == spec.schema.simpleString(), key

@@ -115,3 +115,23 @@ def sales_detail_bucketed(courses: DataFrame, bucketed_carts: DataFrame, buckete
     cat = _catalogue(_day(courses, day))
     cat = F.broadcast(cat) if bounded(cat, max_rows) else cat
     return joined.join(cat, _course_match(), "left").select(*DETAIL_COLUMNS)
+
+
+def course_sales_report(detail: DataFrame) -> DataFrame:
+    """Per day, site and course of the sales wide table: cart lines, distinct orders, orders with
+    a payment, and the amount sold (sum of ``sellmoney``).
+
+    The distinct counts aggregate by order first, so the hot course is spread over its orders
+    rather than gathered in one task.
+    """
+    paid = F.col("pay_createtime").isNotNull() | F.col("paymoney").isNotNull() | F.col("pay_discount").isNotNull()
+    return (
+        detail.groupBy("dt", "dn", "courseid", "coursename")
+        .agg(
+            F.count(F.lit(1)).alias("cart_lines"),
+            F.countDistinct("orderid").alias("orders"),
+            F.countDistinct(F.when(paid, F.col("orderid"))).alias("paid_orders"),
+            F.sum("sellmoney").cast("decimal(38,4)").alias("sold"),
+        )
+        .select("courseid", "coursename", "cart_lines", "orders", "paid_orders", "sold", "dt", "dn")
+    )

@@ -6,7 +6,7 @@ control-character lines and lines with text after the object are not.
 
 Spark's JSON reader stops after the first value, so text after ``}`` would go unnoticed. Each
 line is therefore parsed wrapped in ``[`` ... ``]``: the result must be an array of exactly one
-non-null object, and the line must end with ``}``. One parse per line yields both the verdict and
+non-null object, and the line must end with ``}``. One parse per line yields both the validity and
 every field as text; the typing rules below then cast the text:
 
 - text: the value as text (numbers as written), NULL when the key is missing or null;

@@ -68,7 +68,7 @@ class Sources:
 
 
 def latest_day(df: DataFrame) -> str:
-    """The latest ``yyyyMMdd`` day present in ``df.dt`` (one aggregate row reaches the driver)."""
+    """The latest ``yyyyMMdd`` day present in ``df.dt`` (one aggregate row reaches Spark's driver)."""
     row = df.where(F.regexp_like(F.col("dt"), F.lit(r"^[0-9]{8}$"))).agg(F.max("dt")).first()
     if row is None or row[0] is None:
         raise ValueError("input holds no dated rows")

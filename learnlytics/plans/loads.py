@@ -114,30 +114,66 @@ def sales_detail_load(spark: SparkSession, source_dir: str, warehouse: str | Non
 
 # ------------------------------------------------------------------ summaries
 
-def _history_day(day: str) -> int:
-    return int(day)
+class PaymentHistoryTable:
+    """The payment history as stored: closed rows, partitioned by the day they were closed and
+    never rewritten afterwards, plus the open rows, one version per day.
+
+    Advancing a day reads only the previous day's open rows and writes only that day's closures
+    and the new open rows, so the daily cost follows the open rows and the day's payments, not
+    the length of the history. The history as of a day is its closed rows up to that day plus
+    that day's open rows.
+    """
 
+    KEYS = ["uid", "dn", "start_time"]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.open = VersionedTable(spark, f"{self.root}/open", self.KEYS)
+        self.closed_path = f"{self.root}/closed"
+
+    def advance(self, pays: DataFrame, vips: DataFrame, day: str) -> None:
+        """Make the history as of ``day`` (merge into the previous day's open rows, or rebuild)."""
+        from datetime import date, timedelta
+
+        previous = int((date(int(day[:4]), int(day[4:6]), int(day[6:8])) - timedelta(days=1)).strftime("%Y%m%d"))
+        if previous in self.open.versions():
+            base = self.spark.read.parquet(self.open.path(previous))
+            history = M.merge_day(base, M.member_daily_payment(pays, vips, day), day)
+        else:
+            history = M.payment_history(pays, vips, day)
+        history = history.select(*M.HISTORY_COLUMNS).persist()
+        try:
+            closed = history.where(F.col("end_time") != F.lit(M.OPEN_END)).withColumn(
+                "closed_day", F.regexp_replace("end_time", "-", ""))
+            overwrite_partitions(closed, self.closed_path, ("closed_day",))
+            self.open.replace(history.where(F.col("end_time") == F.lit(M.OPEN_END)), int(day))
+        finally:
+            history.unpersist()
+
+    def read(self, day: str) -> DataFrame:
+        """The history as of ``day``."""
+        schema = HISTORY_SCHEMA + ", closed_day string"
+        opened = self.spark.read.parquet(self.open.path(int(day))).select(*M.HISTORY_COLUMNS)
+        if not self._exists(self.closed_path):
+            return opened
+        closed = self.spark.read.schema(schema).parquet(self.closed_path)
+        return closed.where(F.col("closed_day") <= F.lit(day)).select(*M.HISTORY_COLUMNS).unionByName(opened)
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+HISTORY_SCHEMA = "uid int, paymoney decimal(18,4), vip_level string, start_time string, end_time string, dn string"
 
-def update_history(spark: SparkSession, inputs, warehouse: str, day: str) -> DataFrame:
-    """Replace the payment history with a new version that includes ``day``.
 
-    Versions are kept per day. When the previous calendar day's version exists, only ``day``'s
-    payments are merged into it; otherwise the history is rebuilt from every payment up to
-    ``day``. A version is never derived from itself, so rerunning a day gives the same table.
-    """
-    from datetime import date, timedelta
-
-    table = VersionedTable(spark, f"{warehouse}/{HISTORY_TABLE}", ["uid", "dn", "start_time"])
-    pays, vips = inputs.clean("clean_member_payment"), inputs.clean("clean_vip_level")
-    target = _history_day(day)
-    previous = int((date(int(day[:4]), int(day[4:6]), int(day[6:8])) - timedelta(days=1)).strftime("%Y%m%d"))
-    if previous in table.versions():
-        base = spark.read.parquet(table.path(previous))
-        history = M.merge_day(base, M.member_daily_payment(pays, vips, day), day)
-    else:
-        history = M.payment_history(pays, vips, day)
-    table.replace(history.select(*M.HISTORY_COLUMNS), target)
-    return spark.read.parquet(table.path(target))
+def update_history(spark: SparkSession, inputs, warehouse: str, day: str) -> DataFrame:
+    """Advance the payment history to ``day`` and return it as of ``day``; rerunning a day gives
+    the same table, since a day is always derived from the previous day or rebuilt."""
+    table = PaymentHistoryTable(spark, f"{warehouse}/{HISTORY_TABLE}")
+    table.advance(inputs.clean("clean_member_payment"), inputs.clean("clean_vip_level"), day)
+    return table.read(day)
 
 
 def member_summary(spark: SparkSession, inputs, warehouse: str, day: str) -> DataFrame:

@@ -65,3 +65,15 @@ def test_json_log_scan_keeps_every_line(spark):
         spark.read.parquet(f"{data_dir()}/member_dim_lines.parquet").count()
     assert scanned.count() == raw
     assert scanned.where(F.col("valid").isNull()).count() == 0
+
+
+def test_history_advanced_day_by_day_equals_a_rebuild(spark):
+    pays = Sources(spark, data_dir()).clean("clean_member_payment")
+    days = sorted(r[0] for r in pays.select("dt").distinct().collect() if r[0] and r[0].isdigit())
+    wh = fresh_dir(spark, "wh")
+    src = Sources(spark, data_dir())
+    for day in days[-3:]:  # the first of these is rebuilt, the next two are merged
+        got = loads.update_history(spark, src, wh, day)
+        assert rows(got) == rows(members.member_payment_history(spark, data_dir(), day))
+    again = loads.update_history(spark, src, wh, days[-1])  # rerun of the latest day
+    assert rows(again) == rows(members.member_payment_history(spark, data_dir(), days[-1]))

@@ -77,3 +77,25 @@ def test_declared_schemas_match_the_cleansing_output(spark):
     empty = spark.createDataFrame([], "line string")
     for key, spec in SPECS.items():
         assert clean(empty, spec).schema.simpleString() == spec.schema.simpleString(), key
+
+
+def test_alternative_key_spellings(spark):
+    def one(key, line):
+        return clean(_lines(spark, [line]), SPECS[key]).first()
+
+    assert one("clean_course", '{"courseid":1,"sequnece":"s1","sequence":"s2"}').sequence == "s1"
+    assert one("clean_course", '{"courseid":1,"sequnece":null,"sequence":"s2"}').sequence == "s2"
+    assert one("clean_point", '{"pointid":1,"sequece":"7"}').sequence == "7"
+    assert one("clean_point", '{"pointid":1}').typelistids is None
+    assert one("clean_point_question", '{"pointid":1,"questionid":2,"questtype":"3"}').questype == 3
+    assert one("clean_point_question", '{"pointid":1,"questionid":2,"questype":4}').questype == 4
+    assert one("clean_chapter", '{"chapterid":1,"status":"live","showstatus":"shown"}').status == "live"
+    assert one("clean_question_type", '{"questypeid":1,"description":"single"}').description == "single"
+    assert one("clean_answer", '{"userid":"12","score":"-","question_answer":1}').score is None
+    assert one("clean_answer", '{"userid":"12","score":NaN}').userid == 12
+    assert one("clean_paper", '{"paperid":1,"totalscore":102.647}').totalscore == Decimal("102.6")
+
+
+def test_single_quoted_object_is_read(spark):
+    row = clean(_lines(spark, ["{'dn':'webA'}"]), SPECS["clean_answer"]).first()
+    assert (row.userid, row.score, row.dn, row.dt) == (0, None, "webA", None)

@@ -72,6 +72,18 @@ def clean_sql(spec: LogSpec) -> list[str]:
     return out
 
 
+def clean_statement(spec: LogSpec, source: str, where: str = "") -> str:
+    """The cleansing of ``spec`` as one SQL statement over the table or view ``source``.
+
+    Braces of the statement are doubled, so ``source`` may be a ``{placeholder}`` for
+    ``spark.sql(statement, placeholder=df)``; the plan equals that of :func:`clean`.
+    """
+    parsed = f"SELECT line, {J.parse_sql('line', spec.json_keys)} AS _obj FROM __SOURCE__ {where}"
+    rows = f"SELECT inline(CASE WHEN {J.is_object_sql('_obj', 'line')} THEN _obj END) FROM ({parsed})"
+    text = f"SELECT {', '.join(clean_sql(spec))} FROM ({rows})"
+    return text.replace("{", "{{").replace("}", "}}").replace("__SOURCE__", source)
+
+
 def clean(lines: DataFrame, spec: LogSpec) -> DataFrame:
     """Typed detail rows of one log: one row per valid line, repeated lines kept."""
     return parse_lines(lines.select("line"), spec).selectExpr(*clean_sql(spec))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from learnlytics.operators.ingest import clean
+from learnlytics.operators.ingest import clean_statement
 from learnlytics.sources.logs import SPECS, read_raw, read_raw_text
 from learnlytics.sources.tables import read_table
 
@@ -62,8 +62,13 @@ class Sources:
         return df.select("line")
 
     def clean(self, key: str) -> DataFrame:
+        """Detail rows of log ``key``, built as one SQL statement over its raw table."""
         if key not in self._clean:
-            self._clean[key] = clean(self.lines(key), SPECS[key])
+            spec = SPECS[key]
+            shared = spec.log is not None and not (self.fmt == "text")
+            raw = self.raw(spec.source) if shared else self.lines(key)
+            where = f"WHERE log = '{spec.log}'" if shared else ""
+            self._clean[key] = self.spark.sql(clean_statement(spec, "{raw}", where), raw=raw)
         return self._clean[key]
 
 

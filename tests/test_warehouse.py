@@ -77,3 +77,15 @@ def test_history_advanced_day_by_day_equals_a_rebuild(spark):
         assert rows(got) == rows(members.member_payment_history(spark, data_dir(), day))
     again = loads.update_history(spark, src, wh, days[-1])  # rerun of the latest day
     assert rows(again) == rows(members.member_payment_history(spark, data_dir(), days[-1]))
+
+
+def test_text_logs_read_like_parquet_logs(spark):
+    root = fresh_dir(spark, "text-logs")
+    parquet = Sources(spark, data_dir())
+    parquet.raw("cart_lines").select("line").write.text(f"{root}/cart_lines")
+    dims = parquet.raw("member_dim_lines")
+    for log in ("baseadlog", "pcenterMemViplevel"):
+        dims.where(F.col("log") == log).select("line").write.text(f"{root}/member_dim_lines/{log}")
+    text = Sources(spark, root, fmt="text")
+    for key in ("clean_cart", "clean_ad", "clean_vip_level"):
+        assert rows(text.clean(key)) == rows(parquet.clean(key))

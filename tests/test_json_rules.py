@@ -11,6 +11,7 @@ def _lines(spark, values):
 
 
 def test_only_complete_objects_are_valid(spark):
+    # deliberately malformed lines, made up for the test
     cases = {
         '{"a":1}': True, "{}": True, '[{"a":1}]': False, "null": False, "5": False, '{"a":1': False, "": False,
         "   ": False, '{"a":1} xyz': False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False,
@@ -41,6 +42,7 @@ def test_dec1_rounds_half_up_and_question_scores_default_to_zero(spark):
 
 
 def test_member_masking(spark):
+    # made-up members, names, passwords and phone numbers for the test
     lines = ['{"uid":1,"fullname":"Robin","password":"secret","phone":"13800001234"}',
              '{"uid":2,"fullname":"","phone":"123"}', '{"uid":3,"fullname":"王小明","phone":"138000012345"}']
     got = {r.uid: (r.fullname, r.password, r.phone) for r in clean(_lines(spark, lines), SPECS["clean_member"]).collect()}
@@ -68,6 +70,7 @@ def test_sales_ids_stay_null_and_times_parse_as_utc(spark, ):
 
 
 def test_reject_counts(spark):
+    # made-up valid, repeated and broken lines
     scanned = scan_lines(_lines(spark, ['{"a":1}', '{"a":1}', '{"a":1}', "bad", "bad", "{}"]), "t")
     r = reject_counts(scanned).first()
     assert (r.lines_read, r.lines_valid, r.lines_rejected, r.repeated_lines) == (6, 4, 2, 3)

@@ -9,6 +9,7 @@ DAY = "20190722"
 
 
 def _inputs(spark, members, pays, vips):
+    # made-up members, registrations and payments for the tests
     return dict(
         members=logs(spark, "clean_member", members),
         registrations=logs(spark, "clean_registration", [{"uid": 1, "regsource": "1", "websiteid": 0, "dn": "webA"}]),

@@ -13,6 +13,7 @@ def _records(spark, topic, values):
 
 
 def test_registration_parsing(spark):
+    # made-up registration messages, some deliberately malformed
     recs = _records(spark, "register_topic", ["7\t1\t", "8\t1\t2024-07-01 10:00:00", "9\t2\t2024-07-01 10:00:01\t",
                                               "10\t3\tbad time", "11\t1\t2\t3"])
     got = [(r.uid, r.platform, r.event_time is not None) for r in R.registration_events(recs).orderBy("offset").collect()]
@@ -55,6 +56,7 @@ def test_page_conversion_examples(spark):
 
 
 def test_page_events_need_integer_page_ids(spark):
+    # made-up page messages, some deliberately malformed
     values = ['{"last_page_id":"1","page_id":"2","next_page_id":"3"}', '{"page_id":"2","next_page_id":"3"}',
               '{"last_page_id":"x","page_id":"2","next_page_id":"3"}', "not json", '{"last_page_id":1,"page_id":2,"next_page_id":3,"ip":null}']
     got = R.page_events(_records(spark, "page_topic", values)).collect()

@@ -6,3 +6,14 @@ from pyspark.sql import DataFrame
 def bounded(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Used for lookups on low-cardinality keys (a few VIP levels, ads, sites): shuffling the large
+    side on such keys would put all of its rows for one key into one task.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if bounded(df, max_rows) else df

@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.keys import smallest_row_per_key
+from learnlytics.functions.sizing import broadcast_if_bounded
 
 OPEN_END = "9999-12-31"
 MONEY = "decimal(18,4)"
+# Row bound under which a member dimension (ads, sites, VIP levels) is sent to every task.
+DIM_BROADCAST_MAX_ROWS = 1_000_000
 
 PROFILE_COLUMNS = [
     "uid", "ad_id", "fullname", "iconurl", "lastlogin", "mailaddr", "memberlevel", "password", "paymoney",
@@ -71,13 +74,15 @@ def member_profile(members: DataFrame, registrations: DataFrame, ads: DataFrame,
         "isranreg", "regsource", "regsourcename", F.col("websiteid").alias("_websiteid"),
     )
     ad = smallest_row_per_key(ads, ["adid", "dn"]).select(F.col("adid").alias("_adid"), "adname", F.col("dn").alias("_ad_dn"))
+    ad = broadcast_if_bounded(ad, DIM_BROADCAST_MAX_ROWS)
     site = smallest_row_per_key(websites, ["siteid", "dn"]).select(
         "siteid", "sitename", "siteurl", F.col("delete").alias("site_delete"),
         F.col("createtime").alias("site_createtime"), F.col("creator").alias("site_creator"),
         F.col("dn").alias("_site_dn"),
     )
+    site = broadcast_if_bounded(site, DIM_BROADCAST_MAX_ROWS)
     pay_sum = payments.groupBy("uid", "dn").agg(_money_sum(F.col("paymoney")).alias("paymoney"))
-    vip = smallest_row_per_key(vips, ["vip_id", "dn"])
+    vip = broadcast_if_bounded(smallest_row_per_key(vips, ["vip_id", "dn"]), DIM_BROADCAST_MAX_ROWS)
     pay_vip = (
         payments.select("uid", "dn", "vip_id").distinct()
         .join(vip, ["vip_id", "dn"])
@@ -129,8 +134,13 @@ def top_paying_members(profile: DataFrame, top: int = 3) -> DataFrame:
 
 
 def _vip_levels(vips: DataFrame) -> DataFrame:
-    """Greatest level per VIP id and site, so a repeated VIP row never repeats a payment."""
-    return vips.groupBy("vip_id", "dn").agg(F.max("vip_level").alias("vip_level"))
+    """Greatest level per VIP id and site, so a repeated VIP row never repeats a payment.
+
+    The few VIP ids are joined by broadcast: a shuffle on them would gather every payment of a
+    level into one task.
+    """
+    levels = vips.groupBy("vip_id", "dn").agg(F.max("vip_level").alias("vip_level"))
+    return broadcast_if_bounded(levels, DIM_BROADCAST_MAX_ROWS)
 
 
 def daily_payments(payments: DataFrame, vips: DataFrame, day: str | None = None) -> DataFrame:

@@ -229,7 +229,7 @@ def sales_detail_by(strategy: str, courses: DataFrame, carts: DataFrame, pays: D
     raise ValueError(f"unknown strategy {strategy!r}; choose one of {STRATEGIES}")
 
 
-def sales_summary(spark: SparkSession, inputs, warehouse: str, day: str, strategy: str = "plain") -> DataFrame:
+def sales_summary(spark: SparkSession, inputs, warehouse: str, day: str, strategy: str = "broadcast") -> DataFrame:
     courses = inputs.clean("clean_sale_course")
     carts, pays = inputs.clean("clean_cart"), inputs.clean("clean_course_payment")
     if strategy == "bucketed":
@@ -242,9 +242,10 @@ def sales_summary(spark: SparkSession, inputs, warehouse: str, day: str, strateg
     return _by_dn(_only(_write_and_count(spark, detail, path, SALES_SUMMARY_TABLE), day))
 
 
-def sales_summary_load(spark: SparkSession, source_dir: str, day: str | None = None, strategy: str = "plain",
+def sales_summary_load(spark: SparkSession, source_dir: str, day: str | None = None, strategy: str = "broadcast",
                        warehouse: str | None = None) -> DataFrame:
-    """The sales wide table of ``day``, built with the chosen join strategy."""
+    """The sales wide table of ``day``, built with the chosen join strategy (default: the
+    catalogue broadcast after a size check, salted when it is too large)."""
     src = Sources(spark, source_dir)
     return sales_summary(spark, src, warehouse or fresh_dir(spark, "warehouse"),
                          day or latest_day(src.clean("clean_cart")), strategy)
@@ -317,7 +318,7 @@ def quiz_report_load(spark: SparkSession, source_dir: str, day: str | None = Non
 # ------------------------------------------------------------------ the whole day
 
 def daily_warehouse_run(spark: SparkSession, source_dir: str, day: str | None = None,
-                        warehouse: str | None = None, strategy: str = "plain") -> DataFrame:
+                        warehouse: str | None = None, strategy: str = "broadcast") -> DataFrame:
     """One warehouse day end to end, in dependency order: details, summaries, reports.
 
     Summaries read the detail tables just written (partition-pruned to the day); reports read

@@ -31,3 +31,24 @@ def test_answer_detail_never_shuffles_the_answers(spark):
 def test_top_payers_limit_rows_before_the_shuffle(spark):
     plan = _plan(members.top_paying_members(spark, data_dir()))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_hot_member_payments_combine_before_the_shuffle(spark):
+    from learnlytics.operators import members as M
+
+    # made-up payments: one member holds a third of all rows
+    pays = spark.createDataFrame(
+        [(0 if i % 3 == 0 else i, f"{i}.5", 1, "20240701", "webA") for i in range(300)],
+        "uid int, paymoney string, vip_id int, dt string, dn string",
+    )
+    vips = spark.createDataFrame([(1, "gold", "webA")], "vip_id int, vip_level string, dn string")
+    plan = _plan(M.daily_payments(pays, vips))
+    exchange = plan.index("Exchange hashpartitioning(uid")
+    assert "partial_sum" in plan[exchange:]  # combined map-side, below the shuffle
+    assert "BroadcastHashJoin [vip_id" in plan and "SortMergeJoin" not in plan
+
+
+def test_member_lookups_on_few_keys_are_broadcast(spark):
+    plan = _plan(members.member_profile(spark, data_dir()))
+    for key in ("SortMergeJoin [vip_id", "SortMergeJoin [ad_id", "SortMergeJoin [_websiteid"):
+        assert key not in plan

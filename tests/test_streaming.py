@@ -83,3 +83,14 @@ def test_sliding_windows_stream_equals_batch(spark):
     _run(spark, chunks, lambda s, c: jobs.start_registration_window(s, serving, c, "3 days", NOW))
     got = VersionedTable(spark, f"{serving}/registration_window", ["window_start", "platform"]).read()
     assert rows(got) == rows(R.registration_window(R.registration_events(whole)))
+
+
+def test_replaying_a_batch_rewrites_the_same_version(spark):
+    table = VersionedTable(spark, fresh_dir(spark, "serving") + "/t", ["k"])
+    first = spark.createDataFrame([("a", 1, "t1"), ("b", 2, "t1")], "k string, num long, createtime string")
+    second = spark.createDataFrame([("b", 5, "t0"), ("c", 1, "t2")], "k string, num long, createtime string")
+    table.upsert(first, 0, ("createtime",))
+    table.upsert(second, 1, ("createtime",))
+    once = rows(table.read())
+    table.upsert(second, 1, ("createtime",))  # the batch is delivered again after a failure
+    assert rows(table.read()) == once == [("a", 1, "t1"), ("b", 5, "t0"), ("c", 1, "t2")]

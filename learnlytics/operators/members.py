@@ -147,13 +147,16 @@ def daily_payments(payments: DataFrame, vips: DataFrame, day: str | None = None)
     """Per member, site and payment day: the day's total and greatest VIP level.
 
     Only payments whose VIP id exists for the site count. ``day`` limits the output to one day;
-    otherwise every valid ``yyyyMMdd`` day is kept.
+    otherwise every valid ``yyyyMMdd`` day is kept. Raw payments are first summed per VIP id
+    with a hash aggregation (numeric buffers), so only a few rows per member and day reach the
+    text maximum of the level.
     """
     p = payments.where(F.col("dt") == F.lit(day)) if day is not None else payments.where(is_day(F.col("dt")))
+    per_vip = p.groupBy("uid", "dn", "dt", "vip_id").agg(F.sum(F.col("paymoney").try_cast(MONEY)).alias("_pay"))
     return (
-        p.join(_vip_levels(vips), ["vip_id", "dn"])
+        per_vip.join(_vip_levels(vips), ["vip_id", "dn"])
         .groupBy("uid", "dn", "dt")
-        .agg(_money_sum(F.col("paymoney")).alias("paymoney"), F.max("vip_level").alias("vip_level"))
+        .agg(F.sum("_pay").try_cast(MONEY).alias("paymoney"), F.max("vip_level").alias("vip_level"))
     )
 
 

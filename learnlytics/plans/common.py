@@ -29,11 +29,12 @@ class Sources:
         self._clean: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
-        """A raw table, spread over the session's task slots when the scan gives fewer splits.
+        """A raw table, spread over the session's task slots when it is too small to be split
+        into that many scan partitions.
 
-        Parsing is the costly step of every job; a log of a few large row groups would otherwise
-        be parsed by a few tasks. Inputs that already split into enough partitions, and tables
-        too small for the spreading shuffle to pay off, are read as they are.
+        Parsing is the costly step of every job; a log of a few megabytes in one row group would
+        otherwise be parsed by one task. Inputs large enough to split into a partition per slot,
+        and tables too small for the spreading shuffle to pay off, are read as they are.
         """
         if table not in self._raw:
             if self.fmt == "text":
@@ -41,7 +42,9 @@ class Sources:
                 return self._raw[table]
             df = read_raw(self.spark, self.source_dir, table)
             slots = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < slots and self._bytes(table) >= SPREAD_MIN_BYTES:
+            size = self._bytes(table)
+            split = _byte_size(self.spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+            if SPREAD_MIN_BYTES <= size < slots * split:
                 df = df.repartition(slots)
             self._raw[table] = df
         return self._raw[table]
@@ -72,6 +75,15 @@ class Sources:
         return self._clean[key]
 
 
+def _byte_size(text: str) -> int:
+    """``134217728``, ``128m`` or ``128MB`` to bytes."""
+    t = text.strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
+
+
 def latest_day(df: DataFrame) -> str:
     """The latest ``yyyyMMdd`` day present in ``df.dt`` (one aggregate row reaches Spark's driver)."""
     row = df.where(F.regexp_like(F.col("dt"), F.lit(r"^[0-9]{8}$"))).agg(F.max("dt")).first()

@@ -181,8 +181,10 @@ def member_summary(spark: SparkSession, inputs, warehouse: str, day: str) -> Dat
         inputs.clean("clean_member"), inputs.clean("clean_registration"), inputs.clean("clean_ad"),
         inputs.clean("clean_website"), inputs.clean("clean_member_payment"), inputs.clean("clean_vip_level"), day,
     )
-    member_counts = _only(_write_and_count(spark, profile, f"{warehouse}/{MEMBER_TABLE}", MEMBER_TABLE), day)
-    history = update_history(spark, inputs, warehouse, day)
+    member_counts, history = run_concurrently([
+        lambda: _only(_write_and_count(spark, profile, f"{warehouse}/{MEMBER_TABLE}", MEMBER_TABLE), day),
+        lambda: update_history(spark, inputs, warehouse, day),
+    ])
     history_counts = history.groupBy("dn").agg(F.count(F.lit(1)).alias("num_rows")).select(
         F.lit(HISTORY_TABLE).alias("table_name"), F.lit(None).cast("string").alias("dt"), "dn", "num_rows"
     )
@@ -199,8 +201,8 @@ def member_summary_load(spark: SparkSession, source_dir: str, day: str | None =
 
 def quiz_summary(spark: SparkSession, inputs, warehouse: str, day: str) -> DataFrame:
     q = QuizInputs(spark, "", inputs)
-    dims = q.dims(day)
     detail = q.answer_detail(day)
+    dims = q.checked_dims
     def task(name, df):
         table = QUIZ_SUMMARY_TABLES[name]
         return lambda: _only(_write_and_count(spark, df, f"{warehouse}/{table}", table), day)

@@ -42,6 +42,7 @@ class QuizInputs:
         # The dimensions are small snapshots: cache them so the size check materialises what
         # the broadcast then reuses, instead of computing each one twice.
         d = {name: dim.persist() for name, dim in self.dims(day).items()}
+        self.checked_dims = d
         self.dims_bounded = all(dim.count() <= DIM_BROADCAST_MAX_ROWS for dim in d.values())
         return Q.answer_detail(self["answer"], d["chapter"], d["course"], d["major"], d["paper"], d["question"], day,
                                broadcast_dims=self.dims_bounded)

@@ -94,3 +94,22 @@ def test_replaying_a_batch_rewrites_the_same_version(spark):
     once = rows(table.read())
     table.upsert(second, 1, ("createtime",))  # the batch is delivered again after a failure
     assert rows(table.read()) == once == [("a", 1, "t1"), ("b", 5, "t0"), ("c", 1, "t2")]
+
+
+def test_compaction_writes_at_most_n_files_per_topic(spark):
+    import glob
+    import os
+
+    from learnlytics.plans.archive import compact_archive
+
+    values = [f"v{i}" for i in range(40)]
+    whole, chunks = _batches(spark, "qz_log", values, 10)
+    root = fresh_dir(spark, "archive")
+    _run(spark, chunks, lambda s, c: jobs.start_raw_archive(s, root, c, NOW))
+    day = "20240701"
+    out = fresh_dir(spark, "compacted")
+    back = compact_archive(spark, root, day, out, files_per_topic=2)
+    expected = whole.select("topic", R.message_day(whole).alias("dt"), "value").where(f"dt = '{day}'")
+    assert rows(back) == rows(expected)
+    files = [f for f in glob.glob(os.path.join(out, "topic=qz_log", f"dt={day}", "part-*"))]
+    assert 1 <= len(files) <= 2

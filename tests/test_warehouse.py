@@ -89,3 +89,15 @@ def test_text_logs_read_like_parquet_logs(spark):
     text = Sources(spark, root, fmt="text")
     for key in ("clean_cart", "clean_ad", "clean_vip_level"):
         assert rows(text.clean(key)) == rows(parquet.clean(key))
+
+
+def test_bucketed_tables_put_equal_orders_in_equal_buckets(spark):
+    wh = fresh_dir(spark, "wh")
+    sales.sales_bucketed_load(spark, data_dir(), wh)
+    bucket = F.regexp_extract(F.input_file_name(), r"_(\d{5})\.c000", 1).cast("int")
+    carts = spark.read.parquet(f"{wh}/dwd_course_shopping_cart_cluster").select("orderid", bucket.alias("b"))
+    pays = spark.read.parquet(f"{wh}/dwd_course_pay_cluster").select("orderid", bucket.alias("b2"))
+    assert carts.where(F.col("b").isNull()).count() == 0
+    assert carts.select("b").distinct().count() <= 10
+    joined = carts.join(pays, "orderid").where(F.col("b") != F.col("b2"))
+    assert joined.count() == 0

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.numbers import half_up_ratio, tenths
+from learnlytics.functions.sizing import bounded
 
 
 def _day(df: DataFrame, day: str | None) -> DataFrame:
@@ -293,13 +294,17 @@ SCORER_COLUMNS = [
 ]
 
 
-def _scorers(detail: DataFrame, descending: bool, top: int, broadcast_ranked: bool = False) -> DataFrame:
+RANKED_BROADCAST_MAX_ROWS = 3_000_000
+
+
+def _scorers(detail: DataFrame, descending: bool, top: int, broadcast_ranked: bool | None = None) -> DataFrame:
     """Rows holding one of the ``top`` best (or worst) distinct scores of each paper view.
 
     Distinct (paper, score) pairs are ranked first: a paper has few distinct scores however
     many answers it has, so the ranking never gathers a hot paper's rows in one task. The ranked
-    pairs, at most ``top`` per paper view, are joined back to the rows; callers that know the
-    number of paper views is bounded pass ``broadcast_ranked`` so the rows are not shuffled.
+    pairs, at most ``top`` per paper view, are joined back to the rows by broadcast, so the rows
+    are never shuffled onto a hot (paper, score) key. Callers that know the number of paper views
+    is bounded pass ``broadcast_ranked``; otherwise the ranked pairs are counted first.
     """
     order = F.col("score").desc_nulls_last() if descending else F.col("score").asc_nulls_first()
     pairs = detail.select("paperviewid", "score").distinct()
@@ -309,16 +314,18 @@ def _scorers(detail: DataFrame, descending: bool, top: int, broadcast_ranked: bo
         .select(F.col("paperviewid").alias("_pv"), F.col("score").alias("_score"), "rk")
     )
     cond = F.col("paperviewid").eqNullSafe(F.col("_pv")) & F.col("score").eqNullSafe(F.col("_score"))
+    if broadcast_ranked is None:
+        broadcast_ranked = bounded(ranked, RANKED_BROADCAST_MAX_ROWS)
     if broadcast_ranked:
         ranked = F.broadcast(ranked)
     return detail.join(ranked, cond).select(*SCORER_COLUMNS)
 
 
-def paper_top_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool = False) -> DataFrame:
+def paper_top_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool | None = None) -> DataFrame:
     """Rows with one of the ``top`` highest distinct scores per paper view (NULL lowest)."""
     return _scorers(detail, True, top, broadcast_ranked)
 
 
-def paper_bottom_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool = False) -> DataFrame:
+def paper_bottom_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool | None = None) -> DataFrame:
     """Rows with one of the ``top`` lowest distinct scores per paper view (NULL lowest)."""
     return _scorers(detail, False, top, broadcast_ranked)

@@ -57,7 +57,7 @@ class QuizInputs:
         """A scorer report; the ranked pairs are broadcast when the paper dimension is bounded,
         since there are at most three of them per paper view."""
         detail = self.answer_detail(day)
-        return fn(detail, broadcast_ranked=self.dims_bounded)
+        return fn(detail, broadcast_ranked=True if self.dims_bounded else None)
 
     def default_day(self, day: str | None) -> str:
         return day or latest_day(self["answer"])

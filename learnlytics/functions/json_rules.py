@@ -5,9 +5,10 @@ quoted, single-quoted strings allowed, ``{}`` valid; blank, truncated, array, sc
 control-character lines and lines with text after the object are not.
 
 Spark's JSON reader stops after the first value, so text after ``}`` would go unnoticed. Each
-line is therefore parsed wrapped in ``[`` ... ``]``: the result must be an array of exactly one
-non-null object, and the line must end with ``}``. One parse per line yields both the validity and
-every field as text; the typing rules below then cast the text:
+line is therefore parsed as the first element of an array whose second element is an end mark: the
+result must be exactly these two, so a ``]`` or a second object inside the line cannot end the array
+early. One parse per line yields both the validity and every field as text; the typing rules below
+then cast the text:
 
 - text: the value as text (numbers as written), NULL when the key is missing or null;
 - int: a number or numeric text truncated toward zero; 0 when missing or null; NULL when not
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 WIDE_DECIMAL = "decimal(38,18)"
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ssX"
 OBJECT_END = r"\\}\\s*$"
+# Key of the end mark; its value is the length of the line.
+END_MARK = "__end"
 
 
 def quote(name: str) -> str:
@@ -37,21 +40,26 @@ def quote(name: str) -> str:
 
 def object_ddl(keys: Iterable[str]) -> str:
     """``array<struct<...>>`` with every key read as text."""
-    names = list(dict.fromkeys(keys)) or ["_"]
+    names = list(dict.fromkeys([*keys, END_MARK]))
     return "array<struct<" + ",".join(f"{quote(k)}:string" for k in names) + ">>"
 
 
 def parse_sql(line: str, keys: Iterable[str]) -> str:
-    return f"from_json(concat('[', {line}, ']'), '{object_ddl(keys)}')"
+    return f"""from_json(concat('[', {line}, ',{{"{END_MARK}":"', length({line}), '"}}]'), '{object_ddl(keys)}')"""
 
 
 def is_object_sql(parsed: str, line: str) -> str:
     return (
-        f"coalesce(size({parsed}) = 1 AND get({parsed}, 0) IS NOT NULL "
-        f"AND regexp_like({line}, '{OBJECT_END}'), false)"
+        f"coalesce(size({parsed}) = 2 AND get({parsed}, 0) IS NOT NULL "
+        f"AND get({parsed}, 1).{END_MARK} = length({line}) AND regexp_like({line}, '{OBJECT_END}'), false)"
     )
 
 
+def rows_sql(parsed: str, line: str) -> str:
+    """The object of a valid line as a row; no row for any other line."""
+    return f"inline(CASE WHEN {is_object_sql(parsed, line)} THEN slice({parsed}, 1, 1) END)"
+
+
 def int_sql(text: str, missing_zero: bool = True) -> str:
     value = f"try_cast(try_cast({text} AS {WIDE_DECIMAL}) AS int)"
     return f"CASE WHEN {text} IS NULL THEN {'0' if missing_zero else 'CAST(NULL AS int)'} ELSE {value} END"
@@ -79,8 +87,10 @@ def first_sql(keys: Iterable[str]) -> str:
 
 def is_json_object(line: Column) -> Column:
     """True exactly when ``line`` is one complete JSON object (never NULL)."""
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), object_ddl([]))
-    ok = (F.size(parsed) == 1) & F.get(parsed, 0).isNotNull() & F.regexp_like(line, F.lit(r"\}\s*$"))
+    end = F.concat(F.lit(f',{{"{END_MARK}":"'), F.length(line).cast("string"), F.lit('"}]'))
+    parsed = F.from_json(F.concat(F.lit("["), line, end), object_ddl([]))
+    ended = F.get(parsed, 1)[END_MARK] == F.length(line).cast("string")
+    ok = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & ended & F.regexp_like(line, F.lit(r"\}\s*$"))
     return F.coalesce(ok, F.lit(False))
 
 

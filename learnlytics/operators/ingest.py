@@ -52,7 +52,7 @@ def parse_lines(lines: DataFrame, spec: LogSpec) -> DataFrame:
     predicate that mentions a field.
     """
     return lines.selectExpr("line", f"{J.parse_sql('line', spec.json_keys)} AS _obj").selectExpr(
-        f"inline(CASE WHEN {J.is_object_sql('_obj', 'line')} THEN _obj END)"
+        J.rows_sql("_obj", "line")
     )
 
 
@@ -72,7 +72,7 @@ def clean_statement(spec: LogSpec, source: str, where: str = "") -> str:
     ``spark.sql(statement, placeholder=df)``; the plan equals that of :func:`clean`.
     """
     parsed = f"SELECT line, {J.parse_sql('line', spec.json_keys)} AS _obj FROM __SOURCE__ {where}"
-    rows = f"SELECT inline(CASE WHEN {J.is_object_sql('_obj', 'line')} THEN _obj END) FROM ({parsed})"
+    rows = f"SELECT {J.rows_sql('_obj', 'line')} FROM ({parsed})"
     text = f"SELECT {', '.join(clean_sql(spec))} FROM ({rows})"
     return text.replace("{", "{{").replace("}", "}}").replace("__SOURCE__", source)
 

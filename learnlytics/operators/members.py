@@ -19,8 +19,6 @@ from learnlytics.functions.sizing import broadcast_if_bounded
 
 OPEN_END = "9999-12-31"
 MONEY = "decimal(18,4)"
-# Row bound under which a member dimension (ads, sites, VIP levels) is sent to every task.
-DIM_BROADCAST_MAX_ROWS = 1_000_000
 
 PROFILE_COLUMNS = [
     "uid", "ad_id", "fullname", "iconurl", "lastlogin", "mailaddr", "memberlevel", "password", "paymoney",
@@ -74,15 +72,15 @@ def member_profile(members: DataFrame, registrations: DataFrame, ads: DataFrame,
         "isranreg", "regsource", "regsourcename", F.col("websiteid").alias("_websiteid"),
     )
     ad = smallest_row_per_key(ads, ["adid", "dn"]).select(F.col("adid").alias("_adid"), "adname", F.col("dn").alias("_ad_dn"))
-    ad = broadcast_if_bounded(ad, DIM_BROADCAST_MAX_ROWS)
+    ad = broadcast_if_bounded(ad)
     site = smallest_row_per_key(websites, ["siteid", "dn"]).select(
         "siteid", "sitename", "siteurl", F.col("delete").alias("site_delete"),
         F.col("createtime").alias("site_createtime"), F.col("creator").alias("site_creator"),
         F.col("dn").alias("_site_dn"),
     )
-    site = broadcast_if_bounded(site, DIM_BROADCAST_MAX_ROWS)
+    site = broadcast_if_bounded(site)
     pay_sum = payments.groupBy("uid", "dn").agg(_money_sum(F.col("paymoney")).alias("paymoney"))
-    vip = broadcast_if_bounded(smallest_row_per_key(vips, ["vip_id", "dn"]), DIM_BROADCAST_MAX_ROWS)
+    vip = broadcast_if_bounded(smallest_row_per_key(vips, ["vip_id", "dn"]))
     pay_vip = (
         payments.select("uid", "dn", "vip_id").distinct()
         .join(vip, ["vip_id", "dn"])
@@ -140,7 +138,7 @@ def _vip_levels(vips: DataFrame) -> DataFrame:
     level into one task.
     """
     levels = vips.groupBy("vip_id", "dn").agg(F.max("vip_level").alias("vip_level"))
-    return broadcast_if_bounded(levels, DIM_BROADCAST_MAX_ROWS)
+    return broadcast_if_bounded(levels)
 
 
 def daily_payments(payments: DataFrame, vips: DataFrame, day: str | None = None) -> DataFrame:

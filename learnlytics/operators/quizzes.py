@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.numbers import half_up_ratio, tenths
-from learnlytics.functions.sizing import bounded
+from learnlytics.functions.sizing import bounded, broadcast_if_bounded
 
 
 def _day(df: DataFrame, day: str | None) -> DataFrame:
@@ -154,12 +154,12 @@ ANSWER_DETAIL_COLUMNS = (
 
 def answer_detail(answers: DataFrame, chapters: DataFrame, courses: DataFrame, majors: DataFrame,
                   papers: DataFrame, questions: DataFrame, day: str | None,
-                  broadcast_dims: bool = False) -> DataFrame:
+                  max_dim_bytes: int | None = None) -> DataFrame:
     """Each answer of the day joined (inner) to the five dimension wide tables of its day and site.
 
     The answers are the only large input; the dimension tables are fixed-size snapshots. With
-    ``broadcast_dims`` (set by callers after checking the dimensions' row counts) every join is
-    a broadcast hash join, so the answers are joined where they are read and never shuffled.
+    ``max_dim_bytes`` each dimension whose needed columns take no more is broadcast, so the answers
+    are joined where they are read; one that is too large is joined by a shuffle, the others stay.
     The chapter join matches the chapter only, so an answer repeats once per point-question pair
     of its chapter.
     """
@@ -191,8 +191,8 @@ def answer_detail(answers: DataFrame, chapters: DataFrame, courses: DataFrame, m
                "attanswer>question_attanswer questag>question_questag vanalysisaddr>question_vanalysisaddr "
                "difficulty>question_difficulty quesskill vdeoaddr description>question_description "
                "splitscoretype>question_splitscoretype dt dn")
-    if broadcast_dims:
-        ch, co, mj, pv, qs = (F.broadcast(d) for d in (ch, co, mj, pv, qs))
+    if max_dim_bytes is not None:
+        ch, co, mj, pv, qs = (broadcast_if_bounded(d, max_dim_bytes) for d in (ch, co, mj, pv, qs))
     return (
         a.join(co, ["sitecourseid", "dt", "dn"])
         .join(ch, ["chapterid", "dt", "dn"])
@@ -294,9 +294,6 @@ SCORER_COLUMNS = [
 ]
 
 
-RANKED_BROADCAST_MAX_ROWS = 3_000_000
-
-
 def _scorers(detail: DataFrame, descending: bool, top: int, broadcast_ranked: bool | None = None) -> DataFrame:
     """Rows holding one of the ``top`` best (or worst) distinct scores of each paper view.
 
@@ -315,7 +312,7 @@ def _scorers(detail: DataFrame, descending: bool, top: int, broadcast_ranked: bo
     )
     cond = F.col("paperviewid").eqNullSafe(F.col("_pv")) & F.col("score").eqNullSafe(F.col("_score"))
     if broadcast_ranked is None:
-        broadcast_ranked = bounded(ranked, RANKED_BROADCAST_MAX_ROWS)
+        broadcast_ranked = bounded(ranked)
     if broadcast_ranked:
         ranked = F.broadcast(ranked)
     return detail.join(ranked, cond).select(*SCORER_COLUMNS)

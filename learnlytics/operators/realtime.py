@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from learnlytics.functions import json_rules as J
 from learnlytics.functions.ipv4 import ipv4_to_long
 from learnlytics.functions.numbers import percent_text
-from learnlytics.functions.sizing import bounded
+from learnlytics.functions.sizing import BROADCAST_MAX_BYTES, bounded
 
 REGISTER_TOPIC = "register_topic"
 ANSWER_TOPIC = "qz_log"
@@ -154,7 +154,7 @@ def page_events(records: DataFrame) -> DataFrame:
     parsed = (
         records.where(F.col("topic") == F.lit(PAGE_TOPIC))
         .selectExpr("partition", "offset", "value", f"{J.parse_sql('value', keys)} AS _obj")
-        .selectExpr("partition", "offset", f"inline(CASE WHEN {J.is_object_sql('_obj', 'value')} THEN _obj END)")
+        .selectExpr("partition", "offset", J.rows_sql("_obj", "value"))
     )
     return parsed.select(
         "partition", "offset",
@@ -168,9 +168,9 @@ def page_path_counts(events: DataFrame) -> DataFrame:
     return events.groupBy(*PAGE_ID_FIELDS).agg(F.count(F.lit(1)).alias("num"))
 
 
-def page_view_state(events: DataFrame) -> DataFrame:
-    """Per page: views and the smallest (previous, next) pair; both merge associatively."""
-    return events.groupBy("page_id").agg(
+def page_view_state(events: DataFrame, *keys: str) -> DataFrame:
+    """Per page (or per ``keys``): views and the smallest (previous, next) pair; both merge associatively."""
+    return events.groupBy(*(keys or ["page_id"])).agg(
         F.count(F.lit(1)).alias("num"), F.min(F.struct("last_page_id", "next_page_id")).alias("pair")
     )
 
@@ -185,10 +185,9 @@ def from_page_state(state: DataFrame) -> DataFrame:
                         F.col("pair.next_page_id").alias("next_page_id"), "num")
 
 
-def merge_page_state(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add new page views to stored ones; keep the smaller representative pair."""
-    both = stored.unionByName(new)
-    return both.groupBy("page_id").agg(F.sum("num").cast("long").alias("num"), F.min("pair").alias("pair"))
+def sum_page_state(state: DataFrame, key: str) -> DataFrame:
+    """A finer page state added up per ``key``; the smallest representative pair stays."""
+    return state.groupBy(key).agg(F.sum("num").cast("long").alias("num"), F.min("pair").alias("pair"))
 
 
 def page_conversion(totals: DataFrame) -> DataFrame:
@@ -231,12 +230,9 @@ def range_blocks(ranges: DataFrame) -> DataFrame:
     )
 
 
-RANGE_BROADCAST_MAX_ROWS = 5_000_000
-
-
-def ranges_broadcastable(ranges: DataFrame, max_rows: int = RANGE_BROADCAST_MAX_ROWS) -> bool:
+def ranges_broadcastable(ranges: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """Whether the /16 block table of ``ranges`` is small enough to send to every task."""
-    return bounded(range_blocks(ranges), max_rows)
+    return bounded(range_blocks(ranges), max_bytes)
 
 
 def ip_province_join(events: DataFrame, ranges: DataFrame, broadcast_ranges: bool = False) -> DataFrame:

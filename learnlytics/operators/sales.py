@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlytics.functions.sizing import bounded
+from learnlytics.functions.sizing import BROADCAST_MAX_BYTES, bounded
 
 DETAIL_COLUMNS = [
     "courseid", "coursename", "status", "pointlistid", "majorid", "chapterid", "chaptername", "edusubjectid",
@@ -29,7 +29,6 @@ DETAIL_COLUMNS = [
 ]
 CATALOGUE_COLUMNS = DETAIL_COLUMNS[1:13]
 DEFAULT_SALTS = 100
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def _day(df: DataFrame, day: str | None) -> DataFrame:
@@ -90,10 +89,10 @@ def sales_detail_salted(courses: DataFrame, carts: DataFrame, pays: DataFrame, d
 
 
 def sales_detail_broadcast(courses: DataFrame, carts: DataFrame, pays: DataFrame, day: str | None,
-                           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast strategy; falls back to the salted plan when the catalogue exceeds ``max_rows``."""
+                           max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast strategy; falls back to the salted plan when the catalogue exceeds ``max_bytes``."""
     cat = _catalogue(_day(courses, day))
-    if not bounded(cat, max_rows):
+    if not bounded(cat, max_bytes):
         return sales_detail_salted(courses, carts, pays, day)
     c = _carts(_day(carts, day))
     return (
@@ -104,7 +103,7 @@ def sales_detail_broadcast(courses: DataFrame, carts: DataFrame, pays: DataFrame
 
 
 def sales_detail_bucketed(courses: DataFrame, bucketed_carts: DataFrame, bucketed_pays: DataFrame, day: str | None,
-                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                          max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Bucketed strategy over tables bucketed by ``orderid`` (same bucket count in both).
 
     The session must allow co-partitioned joins on a subset of the join keys
@@ -113,7 +112,7 @@ def sales_detail_bucketed(courses: DataFrame, bucketed_carts: DataFrame, buckete
     c = _carts(_day(bucketed_carts, day)).hint("merge")
     joined = c.join(_payments(_day(bucketed_pays, day)), _pay_match(), "left")
     cat = _catalogue(_day(courses, day))
-    cat = F.broadcast(cat) if bounded(cat, max_rows) else cat
+    cat = F.broadcast(cat) if bounded(cat, max_bytes) else cat
     return joined.join(cat, _course_match(), "left").select(*DETAIL_COLUMNS)
 
 

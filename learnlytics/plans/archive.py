@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.session import fresh_dir
-from learnlytics.sources.topics import publish, topic_records
+from learnlytics.sources.topics import as_line, from_line, publish, topic_records
 
 ARCHIVE_SCHEMA = "value string, topic string, dt string"
 
 
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """The archive as ``topic, dt, value`` rows (only files committed by the archiving stream)."""
-    return spark.read.schema(ARCHIVE_SCHEMA).text(archive_root).select("topic", "dt", "value")
+    return spark.read.schema(ARCHIVE_SCHEMA).text(archive_root).select("topic", "dt", from_line("value").alias("value"))
 
 
 def compact_archive(spark: SparkSession, archive_root: str, day: str, out_root: str,
                     files_per_topic: int = 1) -> DataFrame:
     """Rewrite day ``day`` of the archive under ``out_root`` in at most ``files_per_topic`` files
-    per topic; the original archive is only read. Returns the compacted copy read back.
+    per topic; the original archive is only read, and other days under ``out_root`` stay as they
+    are. Returns the day's compacted copy read back.
 
     Rows are spread over ``files_per_topic`` groups per topic by a hash of the value, and each
     group is written by one task, so no topic gets more files than asked for.
@@ -28,13 +29,14 @@ def compact_archive(spark: SparkSession, archive_root: str, day: str, out_root:
     spread = F.pmod(F.xxhash64("value"), F.lit(files_per_topic))
     (
         arc.repartition(F.col("topic"), spread)
-        .select("value", "topic", "dt")
+        .select(as_line("value").alias("value"), "topic", "dt")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "dt")
         .option("compression", "snappy")
         .text(out_root)
     )
-    return read_archive(spark, out_root)
+    return read_archive(spark, out_root).where(F.col("dt") == F.lit(day))
 
 
 def topic_publish(spark: SparkSession, source_dir: str, topic: str = "page_topic",

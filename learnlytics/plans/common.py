@@ -11,10 +11,6 @@ from learnlytics.sources.logs import SPECS, read_raw, read_raw_text
 from learnlytics.sources.tables import read_table
 
 
-# Raw tables smaller than this are parsed as they are split, however few the splits.
-SPREAD_MIN_BYTES = 1 << 20
-
-
 class Sources:
     """The raw tables of one source folder, each read once, and their cleansed logs on demand.
 
@@ -29,32 +25,14 @@ class Sources:
         self._clean: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
-        """A raw table, spread over the session's task slots when it is too small to be split
-        into that many scan partitions.
-
-        Parsing is the costly step of every job; a log of a few megabytes in one row group would
-        otherwise be parsed by one task. Inputs large enough to split into a partition per slot,
-        and tables too small for the spreading shuffle to pay off, are read as they are.
-        """
+        """A raw table, read as its files are split."""
         if table not in self._raw:
             if self.fmt == "text":
                 self._raw[table] = read_raw_text(self.spark, f"{self.source_dir.rstrip('/')}/{table}")
-                return self._raw[table]
-            df = read_raw(self.spark, self.source_dir, table)
-            slots = self.spark.sparkContext.defaultParallelism
-            size = self._bytes(table)
-            split = _byte_size(self.spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-            if SPREAD_MIN_BYTES <= size < slots * split:
-                df = df.repartition(slots)
-            self._raw[table] = df
+            else:
+                self._raw[table] = read_raw(self.spark, self.source_dir, table)
         return self._raw[table]
 
-    def _bytes(self, table: str) -> int:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.source_dir.rstrip('/')}/{table}.parquet")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.getContentSummary(path).getLength()
-
     def lines(self, key: str) -> DataFrame:
         spec = SPECS[key]
         if self.fmt == "text" and spec.log is not None:
@@ -75,18 +53,14 @@ class Sources:
         return self._clean[key]
 
 
-def _byte_size(text: str) -> int:
-    """``134217728``, ``128m`` or ``128MB`` to bytes."""
-    t = text.strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
+def dated(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` that belong to a day; lines without one belong to no daily table."""
+    return df.where(F.regexp_like(F.col("dt"), F.lit(r"^[0-9]{8}$")))
 
 
 def latest_day(df: DataFrame) -> str:
     """The latest ``yyyyMMdd`` day present in ``df.dt`` (one aggregate row reaches Spark's driver)."""
-    row = df.where(F.regexp_like(F.col("dt"), F.lit(r"^[0-9]{8}$"))).agg(F.max("dt")).first()
+    row = dated(df).agg(F.max("dt")).first()
     if row is None or row[0] is None:
         raise ValueError("input holds no dated rows")
     return row[0]
@@ -94,7 +68,7 @@ def latest_day(df: DataFrame) -> str:
 
 def days_up_to(df: DataFrame, day: str | None = None) -> list[str]:
     """Distinct valid days of ``df.dt`` up to ``day``, ascending (one small row per day)."""
-    days = df.where(F.regexp_like(F.col("dt"), F.lit(r"^[0-9]{8}$"))).select("dt").distinct()
+    days = dated(df).select("dt").distinct()
     if day is not None:
         days = days.where(F.col("dt") <= F.lit(day))
     return sorted(r[0] for r in days.collect())

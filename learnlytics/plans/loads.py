@@ -202,7 +202,7 @@ def member_summary_load(spark: SparkSession, source_dir: str, day: str | None =
 def quiz_summary(spark: SparkSession, inputs, warehouse: str, day: str) -> DataFrame:
     q = QuizInputs(spark, "", inputs)
     detail = q.answer_detail(day)
-    dims = q.checked_dims
+    dims = q.dims(day)
     def task(name, df):
         table = QUIZ_SUMMARY_TABLES[name]
         return lambda: _only(_write_and_count(spark, df, f"{warehouse}/{table}", table), day)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import members as M
 from learnlytics.plans import reference_sql as _sql
-from learnlytics.plans.common import Sources, days_up_to, latest_day
+from learnlytics.plans.common import Sources, dated, days_up_to, latest_day
 from learnlytics.session import fresh_dir
 from learnlytics.streaming.sinks import VersionedTable
 
@@ -73,7 +73,7 @@ def top_paying_members(spark: SparkSession, source_dir: str, day: str | None = N
 def member_report_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members per registration channel for every day of the history, in one pass."""
     inputs = _inputs(spark, source_dir)
-    return M.member_count(profile_of(inputs, None), "regsourcename")
+    return M.member_count(dated(profile_of(inputs, None)), "regsourcename")
 
 
 def member_daily_payment(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
@@ -156,8 +156,9 @@ MEMBER_PROFILE_SQL = _profile_sql(False)
 
 
 def _count_sql(dimension: str, all_days: bool = False) -> str:
+    days = "WHERE regexp_full_match(dt, '[0-9]{8}')" if all_days else ""
     return f"""WITH pr AS ({_profile_sql(all_days)})
-SELECT {dimension}, count(*) AS num, dt, dn FROM pr GROUP BY {dimension}, dt, dn"""
+SELECT {dimension}, count(*) AS num, dt, dn FROM pr {days} GROUP BY {dimension}, dt, dn"""
 
 
 MEMBERS_BY_REG_URL_SQL = _count_sql("appregurl")

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from learnlytics.functions.sizing import BROADCAST_MAX_BYTES, bounded
 from learnlytics.operators import quizzes as Q
 from learnlytics.plans import reference_sql as _sql
 from learnlytics.plans.common import Sources, latest_day
 
-# Row bound under which a quiz dimension table is sent whole to every task. The dimensions are
-# snapshots of the catalogue and do not grow with answers; the check guards the assumption.
-DIM_BROADCAST_MAX_ROWS = 1_000_000
-
-
 class QuizInputs:
     """The cleansed quiz logs of a source folder, each parsed once, on first use."""
 
@@ -39,13 +35,9 @@ class QuizInputs:
         return {n: self.dim(n, day) for n in ("chapter", "course", "major", "paper", "question")}
 
     def answer_detail(self, day: str | None) -> DataFrame:
-        # The dimensions are small snapshots: cache them so the size check materialises what
-        # the broadcast then reuses, instead of computing each one twice.
-        d = {name: dim.persist() for name, dim in self.dims(day).items()}
-        self.checked_dims = d
-        self.dims_bounded = all(dim.count() <= DIM_BROADCAST_MAX_ROWS for dim in d.values())
+        d = self.dims(day)
         return Q.answer_detail(self["answer"], d["chapter"], d["course"], d["major"], d["paper"], d["question"], day,
-                               broadcast_dims=self.dims_bounded)
+                               max_dim_bytes=BROADCAST_MAX_BYTES)
 
     def detail_schema(self):
         """Schema of the answer detail (built without running anything)."""
@@ -54,10 +46,10 @@ class QuizInputs:
                                "x").schema
 
     def scorers(self, fn, day: str | None) -> DataFrame:
-        """A scorer report; the ranked pairs are broadcast when the paper dimension is bounded,
-        since there are at most three of them per paper view."""
-        detail = self.answer_detail(day)
-        return fn(detail, broadcast_ranked=True if self.dims_bounded else None)
+        """A scorer report. At most three ranked pairs exist per paper view, so they may be broadcast
+        when the paper views may."""
+        papers = self.dim("paper", day).select("paperviewid")
+        return fn(self.answer_detail(day), broadcast_ranked=bounded(papers, BROADCAST_MAX_BYTES // 8))
 
     def default_day(self, day: str | None) -> str:
         return day or latest_day(self["answer"])

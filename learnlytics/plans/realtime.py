@@ -101,11 +101,6 @@ def merge_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.merge_running_totals(stored, new)
 
 
-def _next_version(table: VersionedTable) -> int:
-    vs = table.versions()
-    return (vs[-1] + 1) if vs else 0
-
-
 def point_mastery_backfill(spark: SparkSession, source_dir: str, serving_root: str | None = None,
                            questions_per_point: int = R.QUESTIONS_PER_POINT) -> DataFrame:
     """Rebuild ``qz_point_detail`` and ``qz_point_history`` whole from every stored message."""
@@ -113,8 +108,8 @@ def point_mastery_backfill(spark: SparkSession, source_dir: str, serving_root: s
     state = R.point_state(answer_events(spark, source_dir))
     detail = VersionedTable(spark, f"{root}/qz_point_detail", R.POINT_KEYS)
     history = VersionedTable(spark, f"{root}/qz_point_history", R.POINT_KEYS)
-    detail.replace(R.point_mastery_from_state(state, questions_per_point), _next_version(detail))
-    history.replace(R.point_history_from_state(state), _next_version(history))
+    detail.replace(R.point_mastery_from_state(state, questions_per_point))
+    history.replace(R.point_history_from_state(state))
     return detail.read()
 
 
@@ -125,9 +120,9 @@ def page_metrics_backfill(spark: SparkSession, source_dir: str, serving_root: st
     jump = VersionedTable(spark, f"{root}/page_jump_rate", ["page_id"])
     prov = VersionedTable(spark, f"{root}/tmp_city_num_detail", ["province"])
     top = VersionedTable(spark, f"{root}/top_city_num", ["province"])
-    jump.replace(R.page_conversion(R.page_view_totals(events)), _next_version(jump))
-    prov.replace(R.province_totals(locate(events, _ranges(spark, source_dir))), _next_version(prov))
-    top.replace(R.top_provinces(prov.read()), _next_version(top))
+    jump.replace(R.page_conversion(R.page_view_totals(events)))
+    prov.replace(R.province_totals(locate(events, _ranges(spark, source_dir))))
+    top.replace(R.top_provinces(prov.read()))
     return jump.read()
 
 
@@ -160,13 +155,13 @@ def upsert_sink(spark: SparkSession, source_dir: str, serving_root: str | None =
     records, days = _message_days(topic_records(spark, source_dir, [R.ANSWER_TOPIC]))
     state_table = VersionedTable(spark, f"{root}/qz_point_state", R.POINT_KEYS)
     detail = VersionedTable(spark, f"{root}/qz_point_detail", R.POINT_KEYS)
-    for version, day in enumerate(days):
+    for day in days:
         todays = R.point_state(R.answer_events(records.where(F.col("_day") == F.lit(day)).drop("_day")))
-        stored = state_table.read(before=version)
+        stored = state_table.read()
         state = todays if stored is None else _merge_point_state(stored, todays)
-        state_table.replace(state, version)
+        state_table.replace(state)
         touched = state_table.read().join(todays.select(*R.POINT_KEYS), R.POINT_KEYS, "left_semi")
-        detail.upsert(R.point_mastery_from_state(touched, questions_per_point), version, ("createtime",))
+        detail.upsert(R.point_mastery_from_state(touched, questions_per_point), ("createtime",))
     return detail.read()
 
 
@@ -178,12 +173,12 @@ def snapshot_sink(spark: SparkSession, source_dir: str, serving_root: str | None
     records, days = _message_days(topic_records(spark, source_dir, [R.PAGE_TOPIC]))
     totals = VersionedTable(spark, f"{root}/tmp_city_num_detail", ["province"])
     top = VersionedTable(spark, f"{root}/top_city_num", ["province"])
-    for version, day in enumerate(days):
+    for day in days:
         events = R.page_events(records.where(F.col("_day") == F.lit(day)).drop("_day"))
         new = R.province_totals(locate(events, ranges))
-        stored = totals.read(before=version)
-        totals.replace(new if stored is None else R.merge_running_totals(stored, new), version)
-        top.replace(R.top_provinces(totals.read()), version)
+        stored = totals.read()
+        totals.replace(new if stored is None else R.merge_running_totals(stored, new))
+        top.replace(R.top_provinces(totals.read()))
     return top.read()
 
 

@@ -7,7 +7,7 @@ where no broker is reachable, the same schema is read from Parquet folders, batc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +27,25 @@ def topic_records(spark: SparkSession, source_dir: str, topics: list[str] | None
     return df.where(F.col("topic").isin(topics)) if topics else df
 
 
-def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_per_trigger: int | None = None,
+def as_line(value: str) -> Column:
+    """A message value as one line of text: backslash, line feed and carriage return are written
+    as ``\\b``, ``\\n`` and ``\\r``. :func:`from_line` restores the value."""
+    text = F.replace(F.col(value), F.lit("\\"), F.lit("\\b"))
+    return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def from_line(line: str) -> Column:
+    text = F.replace(F.replace(F.col(line), F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.replace(text, F.lit("\\b"), F.lit("\\"))
+
+
+def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_per_trigger: int | None = 3000,
                  starting: str = "earliest") -> DataFrame:
-    """A Kafka stream with string key and value, from ``starting`` offsets, capped per trigger."""
+    """A Kafka stream with string key and value, from ``starting`` offsets.
+
+    A trigger takes at most ``max_per_trigger`` records: by default 1,000 per second of the jobs'
+    three-second trigger, so that a backlog arrives in even batches. None lifts the cap.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)

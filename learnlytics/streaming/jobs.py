@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from learnlytics.operators import realtime as R
+from learnlytics.sources.topics import as_line
 from learnlytics.streaming.sinks import VersionedTable
 
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
@@ -39,7 +40,7 @@ def start_registration_totals(records: DataFrame, serving_root: str, checkpoint:
     totals = R.registration_totals(R.registration_events(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(batch)
 
     return _start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
@@ -57,7 +58,7 @@ def start_registration_window(records: DataFrame, serving_root: str, checkpoint:
     windows = R.registration_window(R.registration_events(records), watermark=watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(batch)
 
     return _start(windows.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
@@ -79,8 +80,8 @@ def start_point_mastery(records: DataFrame, serving_root: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            detail.upsert(R.point_mastery_from_state(batch, questions_per_point), batch_id, ("createtime",))
-            history.upsert(R.point_history_from_state(batch), batch_id, ("createtime",))
+            detail.upsert(R.point_mastery_from_state(batch, questions_per_point), ("createtime",))
+            history.upsert(R.point_history_from_state(batch), ("createtime",))
         finally:
             batch.unpersist()
 
@@ -91,46 +92,39 @@ def start_page_metrics(records: DataFrame, ranges: DataFrame, serving_root: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Page funnel and geography.
 
-    Each batch's page views and province clicks are merged into the stored running totals
-    (``merge_running_totals``), version ``k`` from version ``k-1``; from them ``page_jump_rate``
-    and the top three provinces (``top_city_num``) are rewritten. Province totals are upserted
-    by province in ``tmp_city_num_detail``.
+    The state store counts views per page and province. Each batch upserts the absolute counts it
+    changed into ``page_province_views``, a table of pages x provinces rows, from which the page
+    funnel (``page_jump_rate``), clicks per province (``tmp_city_num_detail``) and the top three
+    provinces (``top_city_num``) are rewritten.
     """
     spark = records.sparkSession
-    page_state = VersionedTable(spark, f"{serving_root}/page_view_state", ["page_id"])
+    prefer_rocksdb_state(spark)
+    views = VersionedTable(spark, f"{serving_root}/page_province_views", ["page_id", "province"])
     jump_rate = VersionedTable(spark, f"{serving_root}/page_jump_rate", ["page_id"])
     provinces = VersionedTable(spark, f"{serving_root}/tmp_city_num_detail", ["province"])
     top = VersionedTable(spark, f"{serving_root}/top_city_num", ["province"])
-    events = R.page_events(records)
-    broadcast_ranges = R.ranges_broadcastable(ranges)
+    located = R.ip_province_join(R.page_events(records), ranges, R.ranges_broadcastable(ranges))
+    state = R.page_view_state(located, "page_id", "province")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            new_pages = R.page_view_state(batch)
-            stored = page_state.read(before=batch_id)
-            merged = new_pages if stored is None else R.merge_page_state(stored, new_pages)
-            page_state.replace(merged, batch_id)
-            jump_rate.replace(R.page_conversion(R.from_page_state(page_state.read())), batch_id)
-            new_prov = R.province_totals(R.ip_province_join(batch, ranges, broadcast_ranges))
-            stored_prov = provinces.read(before=batch_id)
-            totals = new_prov if stored_prov is None else R.merge_running_totals(stored_prov, new_prov)
-            provinces.replace(totals, batch_id)
-            top.replace(R.top_provinces(provinces.read()), batch_id)
-        finally:
-            batch.unpersist()
+        views.upsert(batch)
+        stored = views.read()
+        jump_rate.replace(R.page_conversion(R.from_page_state(R.sum_page_state(stored, "page_id"))))
+        provinces.replace(R.sum_page_state(stored, "province").select("province", "num"))
+        top.replace(R.top_provinces(provinces.read()))
 
-    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(state.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def start_raw_archive(records: DataFrame, archive_root: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Message values, without keys, as Snappy-compressed text under ``topic=<t>/dt=<yyyyMMdd>``.
+    """Message values, without keys, as Snappy-compressed text under ``topic=<t>/dt=<yyyyMMdd>``,
+    one line each (``sources.topics.as_line``).
 
     The file sink commits each batch's files in its metadata log, so a restart never leaves a
     message missing or doubled for readers of ``archive_root``.
     """
-    out = records.select("topic", R.message_day(records).alias("dt"), "value")
+    out = records.select("topic", R.message_day(records).alias("dt"), as_line("value").alias("value"))
     writer = (
         out.writeStream.format("text")
         .partitionBy("topic", "dt")

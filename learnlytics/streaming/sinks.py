@@ -1,11 +1,10 @@
 """Serving tables kept current by streaming micro-batches.
 
 A :class:`VersionedTable` stores each state of a table as a Parquet folder ``v=<version>``
-under its root; readers take the newest complete version (one with ``_SUCCESS``). A
-micro-batch ``k`` reads the newest version before ``k`` and writes version ``k``, so replaying a
-batch after a failure rewrites the same version from the same input: results are exact
-whatever the restarts, and readers never see a half-written table. Reading a version also cuts
-the lineage of the previous batches.
+under its root; readers take the newest complete version (one with ``_SUCCESS``). Every write
+makes the version after the newest one, whoever wrote that: a backfill between two micro-batches
+stays, and a stream with a new checkpoint goes on from what is there. Streams write absolute values,
+so a batch that is replayed after a failure changes nothing. Readers never see a half-written table.
 
 On a platform with a transactional table format or a database, the same ``upsert`` and
 ``replace`` calls map onto ``MERGE`` and overwrite; here they need only a shared file system.
@@ -13,7 +12,10 @@ On a platform with a transactional table format or a database, the same ``upsert
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PREFIX = "v="
@@ -53,7 +55,9 @@ class VersionedTable:
         vs = [v for v in self.versions() if before is None or v < before]
         return self.spark.read.parquet(self.path(vs[-1])) if vs else None
 
-    def _write(self, df: DataFrame, version: int) -> None:
+    def _write(self, df: DataFrame, version: int | None) -> None:
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
         df.write.mode("overwrite").parquet(self.path(version))
         if version not in self._written:
             self._written.append(version)
@@ -66,25 +70,31 @@ class VersionedTable:
             p, fs = _fs(self.spark, self.path(old))
             fs.delete(p, True)
 
-    def replace(self, df: DataFrame, version: int) -> None:
-        """Make ``df`` the whole table as of ``version``."""
+    def replace(self, df: DataFrame, version: int | None = None) -> None:
+        """Make ``df`` the whole table, as the next version or as of ``version`` (such as a day)."""
         self._write(df, version)
 
-    def upsert(self, updates: DataFrame, version: int, keep_earliest: tuple[str, ...] = ()) -> None:
+    def upsert(self, updates: DataFrame, keep_earliest: tuple[str, ...] = ()) -> None:
         """Insert new keys, replace rows of existing keys, leave other keys unchanged.
 
         ``updates`` holds absolute values, at most one row per key. Columns in ``keep_earliest``
-        keep the earlier of the stored and the new value (a creation time set on insert).
+        keep the earlier of the stored and the new value (a creation time set on insert). NULL is a
+        key like any other.
         """
-        old = self.read(before=version)
+        old = self.read()
         if old is None:
-            self._write(updates, version)
+            self._write(updates, None)
             return
         if keep_earliest:
-            prior = old.select(*self.keys, *[F.col(c).alias(f"_old_{c}") for c in keep_earliest])
-            updates = updates.join(prior, self.keys, "left").select(
+            prior = old.select(*[F.col(c).alias(f"_old_{c}") for c in (*self.keys, *keep_earliest)])
+            updates = updates.join(prior, self._same("_old_"), "left").select(
                 *[F.least(F.col(c), F.col(f"_old_{c}")).alias(c) if c in keep_earliest else F.col(c)
                   for c in updates.columns]
             )
-        untouched = old.join(updates.select(*self.keys), self.keys, "left_anti").select(*old.columns)
-        self._write(untouched.unionByName(updates).select(*old.columns), version)
+        touched = updates.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
+        untouched = old.join(touched, self._same("_new_"), "left_anti")
+        self._write(untouched.unionByName(updates).select(*old.columns), None)
+
+    def _same(self, prefix: str) -> Column:
+        """Whether the keys equal those with ``prefix`` before their names."""
+        return reduce(and_, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in self.keys])

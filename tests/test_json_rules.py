@@ -2,6 +2,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from learnlytics.functions import json_rules as J
 from learnlytics.operators.ingest import clean, reject_counts, scan_lines
 from learnlytics.sources.logs import SPECS
 
@@ -102,3 +103,13 @@ def test_alternative_key_spellings(spark):
 def test_single_quoted_object_is_read(spark):
     row = clean(_lines(spark, ["{'dn':'webA'}"]), SPECS["clean_answer"]).first()
     assert (row.userid, row.score, row.dn, row.dt) == (0, None, "webA", None)
+
+
+def test_text_that_closes_the_line_early_is_invalid(spark):
+    # made-up broken lines
+    lines = ['{"a":1}]}', '{"a":1}] junk }', '{"a":1}]{"b":2}', '{"a":1},{"b":2}', '{"a":1}', "{}"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    valid = [r.line for r in df.where(J.is_json_object(df.line)).collect()]
+    assert valid == ['{"a":1}', "{}"]
+    parsed = df.selectExpr("line", J.parse_sql("line", ["a"]) + " AS o").selectExpr(J.rows_sql("o", "line"))
+    assert [r.a for r in parsed.collect()] == ["1", None]

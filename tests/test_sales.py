@@ -36,7 +36,7 @@ def test_strategies_agree_and_keep_every_cart_line(spark):
     assert plain == rows(S.sales_detail_salted(courses, carts, pays, DAY, salts=7))
     assert plain == rows(S.sales_detail_salted(courses, carts, pays, DAY, salts=100))
     assert plain == rows(S.sales_detail_broadcast(courses, carts, pays, DAY))
-    assert plain == rows(S.sales_detail_broadcast(courses, carts, pays, DAY, max_rows=1))  # falls back
+    assert plain == rows(S.sales_detail_broadcast(courses, carts, pays, DAY, max_bytes=1))  # falls back
     got = {r.orderid: r for r in S.sales_detail(courses, carts, pays, DAY).collect()}
     assert got["unpaid"].paymoney is None and got["unpaid"].coursename == "cold"
     assert got["unknown-course"].courseid == 404 and got["unknown-course"].coursename is None

@@ -3,6 +3,7 @@ import datetime as dt
 from conftest import rows
 
 from learnlytics.operators import realtime as R
+from learnlytics.plans.archive import compact_archive, read_archive
 from learnlytics.session import fresh_dir
 from learnlytics.sources.topics import TOPIC_SCHEMA, file_stream
 from learnlytics.streaming import jobs
@@ -66,11 +67,11 @@ def test_page_stream_equals_batch_after_restart(spark):
 
 
 def test_archive_keeps_each_message_once(spark):
-    values = [f"v{i % 7}" for i in range(30)]
+    values = [f"v{i % 7}" for i in range(30)] + ["two\nlines\r\n", "back\\slash \\n \\b", "\\\n"]
     whole, chunks = _batches(spark, "qz_log", values, 8)
     root = fresh_dir(spark, "archive")
     _run(spark, chunks, lambda s, c: jobs.start_raw_archive(s, root, c, NOW))
-    back = spark.read.schema("value string, topic string, dt string").text(root).select("topic", "dt", "value")
+    back = read_archive(spark, root)
     expected = whole.select("topic", R.message_day(whole).alias("dt"), "value")
     assert rows(back) == rows(expected)
 
@@ -85,14 +86,14 @@ def test_sliding_windows_stream_equals_batch(spark):
     assert rows(got) == rows(R.registration_window(R.registration_events(whole)))
 
 
-def test_replaying_a_batch_rewrites_the_same_version(spark):
+def test_replaying_a_batch_changes_nothing(spark):
     table = VersionedTable(spark, fresh_dir(spark, "serving") + "/t", ["k"])
     first = spark.createDataFrame([("a", 1, "t1"), ("b", 2, "t1")], "k string, num long, createtime string")
     second = spark.createDataFrame([("b", 5, "t0"), ("c", 1, "t2")], "k string, num long, createtime string")
-    table.upsert(first, 0, ("createtime",))
-    table.upsert(second, 1, ("createtime",))
+    table.upsert(first, ("createtime",))
+    table.upsert(second, ("createtime",))
     once = rows(table.read())
-    table.upsert(second, 1, ("createtime",))  # the batch is delivered again after a failure
+    table.upsert(second, ("createtime",))  # the batch is delivered again after a failure
     assert rows(table.read()) == once == [("a", 1, "t1"), ("b", 5, "t0"), ("c", 1, "t2")]
 
 
@@ -100,8 +101,6 @@ def test_compaction_writes_at_most_n_files_per_topic(spark):
     import glob
     import os
 
-    from learnlytics.plans.archive import compact_archive
-
     values = [f"v{i}" for i in range(40)]
     whole, chunks = _batches(spark, "qz_log", values, 10)
     root = fresh_dir(spark, "archive")
@@ -113,3 +112,35 @@ def test_compaction_writes_at_most_n_files_per_topic(spark):
     assert rows(back) == rows(expected)
     files = [f for f in glob.glob(os.path.join(out, "topic=qz_log", f"dt={day}", "part-*"))]
     assert 1 <= len(files) <= 2
+
+
+def test_compacting_a_second_day_keeps_the_first(spark):
+    values = [f"v{i}\nend" for i in range(40)]  # one message an hour
+    whole, chunks = _batches(spark, "qz_log", values, 20)
+    root, out = fresh_dir(spark, "archive"), fresh_dir(spark, "compacted")
+    _run(spark, chunks, lambda s, c: jobs.start_raw_archive(s, root, c, NOW))
+    first = rows(compact_archive(spark, root, "20240701", out))
+    second = rows(compact_archive(spark, root, "20240702", out))
+    assert rows(read_archive(spark, out)) == sorted(first + second) == rows(
+        whole.select("topic", R.message_day(whole).alias("dt"), "value"))
+
+
+def test_a_backfill_between_batches_survives(spark):
+    table = VersionedTable(spark, fresh_dir(spark, "serving") + "/t", ["k"])
+    one = lambda k, n: spark.createDataFrame([(k, n)], "k string, num long")
+    table.upsert(one("a", 1))
+    VersionedTable(spark, table.root, ["k"]).replace(one("a", 5).union(one("b", 7)))
+    table.upsert(one(None, 2))
+    table.upsert(one(None, 3))
+    assert sorted(rows(table.read()), key=str) == [("a", 5), ("b", 7), (None, 3)]
+
+
+def test_a_new_checkpoint_on_existing_tables_counts_nothing_twice(spark):
+    ranges = spark.createDataFrame([(0, 16777215, "zero")], "ip_start long, ip_end long, province string")
+    values = [f'{{"last_page_id":"1","page_id":"{1 + i % 3}","next_page_id":"2","ip":"{i % 2}.0.0.1"}}' for i in range(20)]
+    whole, chunks = _batches(spark, "page_topic", values, 10)
+    serving = fresh_dir(spark, "serving")
+    for _ in range(2):
+        _run(spark, chunks, lambda s, c: jobs.start_page_metrics(s, ranges, serving, c, NOW))
+    prov = R.province_totals(R.ip_province_join(R.page_events(whole), ranges))
+    assert rows(VersionedTable(spark, f"{serving}/tmp_city_num_detail", ["province"]).read()) == rows(prov)

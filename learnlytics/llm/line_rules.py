@@ -14,6 +14,8 @@ from learnlytics.llm.common import WHITE_SPACE, WORD
 
 #: A line in more than this many distinct documents of a host is boilerplate.
 MAX_DOCUMENTS = 10
+#: Least percentage of distinct documents among those that hold a boilerplate line.
+DISTINCT = 80
 #: A document is depleted when less than this percentage of its words remains without such lines.
 MIN_REMAINING = 30
 MIN_WORDS = 10
@@ -88,20 +90,22 @@ def boilerplate_words(docs: DataFrame, host: str = "source", max_documents: int
     """`doc_id, n_boilerplate`: words in lines that more than `max_documents` documents of the host
     hold; only documents with such words are listed.
 
-    Lines are compared in lower case, with white space collapsed and digits made equal. A document
-    counts under the smallest hash among its lines, so exact copies count once and near copies,
-    which share most lines, nearly always do: a popular text is not boilerplate. A null host is a
-    host of its own.
+    Lines are compared in lower case, with white space collapsed and digits made equal. Copies of a
+    document are no sign of boilerplate: for a given line, a document counts under the smallest hash
+    among its other lines, which exact copies share and near copies mostly do. A line is common when
+    DISTINCT percent of the documents that hold it are distinct in this way. A null host is a host of
+    its own.
     """
     hashed = F.transform(
         F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)),
         lambda x: F.struct(F.xxhash64(_normalised(x)).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words")),
     )
     lines = docs.select("doc_id", F.col(host).alias("host"), hashed.alias("lines"))
-    lines = lines.select("doc_id", "host", F.array_min(F.transform("lines", lambda x: x["line"])).alias("document"), F.explode("lines").alias("x"))
-    lines = lines.select("doc_id", F.xxhash64("host", "x.line").alias("line"), "document", "x.words")
-    common = lines.groupBy("line", "document").agg(F.lit(1).alias("one")).groupBy("line").agg(F.count("*").alias("documents"))
-    common = common.where(F.col("documents") > max_documents).select("line")
+    lines = lines.select("doc_id", "host", F.slice(F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"]))), 1, 2).alias("least"), F.explode("lines").alias("x"))
+    other = F.when(F.col("x.line") == F.col("least")[0], F.get("least", F.lit(1))).otherwise(F.col("least")[0])
+    lines = lines.select("doc_id", F.xxhash64("host", "x.line").alias("line"), other.alias("document"), "x.words")
+    common = lines.groupBy("line", "document").agg(F.count("*").alias("n")).groupBy("line").agg(F.count("*").alias("documents"), F.sum("n").alias("held"))
+    common = common.where((F.col("documents") > max_documents) & (100 * F.col("documents") >= DISTINCT * F.col("held"))).select("line")
     return lines.join(common, "line").groupBy("doc_id").agg(F.sum("words").alias("n_boilerplate"))
 
 

@@ -30,7 +30,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """`source, source_size, documents, target` from `source, size`.
+    """`place, source, source_size, documents, target` from `source, size`.
 
     Sources in code-point order, null last, weigh `weights` in turn and share all words. A target
     ends at `max_copies` times the source's size; what it cannot take goes to the others by weight.
@@ -39,7 +39,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    totals = totals.withColumn("weight", F.array(*map(F.lit, weights))[place % len(weights)].cast("double"))
+    totals = totals.withColumn("place", place).withColumn("weight", F.array(*map(F.lit, weights))[place % len(weights)].cast("double"))
     order = Window.orderBy(F.col("source_size") / F.col("weight"), F.col("source").asc_nulls_last())
     most = F.col("source_size") * F.lit(float(max_copies))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
     totals = totals.withColumn("level", left / weight_left).withColumn("full", F.col("level") * F.col("weight") >= most)
     level = F.min(F.when(~F.col("full"), F.struct(most / F.col("weight"), "level"))).over(Window.partitionBy())["level"]
     target = F.when(F.col("full"), most).otherwise(level * F.col("weight"))
-    return totals.select("source", "source_size", "documents", target.alias("target"))
+    return totals.select("place", "source", "source_size", "documents", target.alias("target"))
 
 
 def tilt(size: np.ndarray, documents: np.ndarray, target: float, max_copies: int = MAX_COPIES) -> float:
@@ -81,9 +81,9 @@ def tilt(size: np.ndarray, documents: np.ndarray, target: float, max_copies: int
 def _solve(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows[rows["size"] > 0].sort_values("size")
     if rows.empty or rows["target"].iloc[0] <= 0:
-        return pd.DataFrame({"source": [], "tilt": []})
+        return pd.DataFrame({"place": [], "tilt": []})
     found = tilt(rows["size"].to_numpy(float), rows["n"].to_numpy(float), rows["target"].iloc[0])
-    return pd.DataFrame({"source": [rows["source"].iloc[0]], "tilt": [found]})
+    return pd.DataFrame({"place": [rows["place"].iloc[0]], "tilt": [found]})
 
 
 def copies(size: np.ndarray, rate: np.ndarray) -> np.ndarray:
@@ -102,30 +102,31 @@ def copies(size: np.ndarray, rate: np.ndarray) -> np.ndarray:
 
 def _round(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["size", "mark", "doc_id"], ascending=[False, True, True], kind="stable")
-    return rows.assign(copies=copies(rows["size"].to_numpy(), rows["rate"].to_numpy()))[["doc_id", "source", "size", "copies"]]
+    return rows.assign(copies=copies(rows["size"].to_numpy(), rows["rate"].to_numpy()))[["doc_id", "place", "size", "copies"]]
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """`docs` (doc_id, source, text, ...) to `doc_id, source, size, source_size, target, copies`.
 
     Size is the number of words; a document without words is taken once and adds nothing. A rerun
-    gives the same copies, as nothing is drawn at random. Null sources are one source. Rows that
+    gives the same copies, as nothing is drawn at random. Null sources are one source; a null doc_id
+    counts as -1. Rows that
     repeat a doc_id are documents of their own and may get different copies.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = stored(docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = stored(source_targets(sizes, weights), "targets")
     same = F.col("h.source").eqNullSafe(F.col("t.source"))
     by_size = sizes.groupBy("source", "size").agg(F.count("*").alias("n"))
-    by_size = by_size.alias("h").join(targets.alias("t"), same).select("h.source", "size", "n", "target")
-    tilts = by_size.groupBy("source").applyInPandas(_solve, "source string, tilt double")
-    targets = stored(targets.alias("t").join(tilts.alias("h"), same, "left").select("t.*", "tilt"), "tilts")
+    by_size = by_size.alias("h").join(targets.alias("t"), same).select("place", "size", "n", "target")
+    tilts = by_size.groupBy("place").applyInPandas(_solve, "place int, tilt double")
+    targets = stored(targets.join(tilts, "place", "left"), "tilts")
 
     rate = F.when(F.col("size") > 0, F.least(F.lit(float(MAX_COPIES)), F.exp(F.col("tilt") * F.col("size")))).otherwise(1.0)
     mark = F.xxhash64("doc_id")
     group = F.pmod(mark, F.ceil(F.col("documents") / GROUP_ROWS))
-    rated = sizes.alias("h").join(targets.alias("t"), same).select("doc_id", "h.source", "size", rate.alias("rate"), mark.alias("mark"), group.alias("part"))
-    rounded = rated.groupBy("source", "part").applyInPandas(_round, "doc_id bigint, source string, size bigint, copies bigint")
-    return rounded.alias("h").join(targets.alias("t"), same).select("doc_id", "h.source", "size", "source_size", "target", "copies")
+    rated = sizes.alias("h").join(targets.alias("t"), same).select("doc_id", "place", "size", rate.alias("rate"), mark.alias("mark"), group.alias("part"))
+    rounded = rated.groupBy("place", "part").applyInPandas(_round, "doc_id bigint, place int, size bigint, copies bigint")
+    return rounded.join(targets, "place").select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

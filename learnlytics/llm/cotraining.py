@@ -78,17 +78,18 @@ def _probability(score: np.ndarray) -> np.ndarray:
 def fit_view(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int = 200) -> View:
     """Accelerated gradient descent on the penalised log loss; both classes weigh the same."""
     mean, deviation = x.mean(0), x.std(0) + 1e-3
-    z = (x - mean) / deviation / np.sqrt(x.shape[1])
+    z = x - mean
+    z /= deviation * x.shape[1] ** 0.5
     weight = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
-    w, b = np.zeros(x.shape[1]), 0.0
+    w, b = np.zeros(x.shape[1], np.float32), 0.0  # all in single precision: no second copy of the features
     ahead, ahead_b = w, b
-    step = 4 / ((z**2).sum(1).max() + 1 + 4 * penalty)
+    step = 4 / (float(np.einsum("ij,ij->i", z, z).max()) + 1 + 4 * penalty)
     for k in range(steps):
-        wrong = weight * (_probability(z @ ahead + ahead_b) - y)
-        new, new_b = ahead - step * (z.T @ wrong + penalty / x.shape[1] * ahead), ahead_b - step * wrong.sum()
+        wrong = (weight * (_probability(z @ ahead + ahead_b) - y)).astype(np.float32)
+        new, new_b = ahead - step * (z.T @ wrong + penalty / x.shape[1] * ahead), ahead_b - step * float(wrong.sum())
         ahead, ahead_b = new + k / (k + 3) * (new - w), new_b + k / (k + 3) * (new_b - b)
         w, b = new, new_b
-    w = w / deviation / np.sqrt(x.shape[1])
+    w = (w / deviation / x.shape[1] ** 0.5).astype(float)
     return View(w, float(b - mean @ w))
 
 

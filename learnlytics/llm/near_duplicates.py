@@ -96,14 +96,16 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, words: int =
     groups = sets.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"))
     groups = stored(groups, "equal-sets")
     prefixes = stored(_shared_prefixes(sets, groups, similarity), "prefixes")
-    members = stored(_sets_of(docs, prefixes.select("doc_id").distinct(), words), "candidates")
+    wanted = stored(prefixes.select("doc_id").distinct(), "candidate-ids")
+    members = stored(_sets_of(docs, wanted, words), "candidates")
 
     lists = stored(_lists(prefixes, members), "lists")
 
     found, links = lists.select("doc_id", F.col("doc_id").alias("component")).limit(0), None
     step = "first"
     while step != "done":
-        near = stored(_verified(_promising(lists, found, similarity, step), members, similarity), "links")
+        pairs = stored(_promising(lists, found, similarity, step), "pairs")
+        near = stored(_verified(pairs, members, similarity), "links")
         if not near.isEmpty():
             links = near if links is None else links.union(near)
             found = connected_components(links).toDF("doc_id", "component")
@@ -141,14 +143,15 @@ def _shared_prefixes(sets: DataFrame, groups: DataFrame, similarity: int) -> Dat
     sizes = sets.where("n > 0").withColumn("m", F.size("counted"))
     every = sizes.select(F.explode(F.concat("counted", "others")).alias("token"))
     frequent = every.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    # `at` is the place of the shingles ordered by hash; the others get theirs from the frequencies.
-    listed = sizes.select("doc_id", "n", "m", F.posexplode(F.concat("counted", "others")).alias("at", "token"))
+    # `pos` is the place of the shingles ordered by hash; the counted get theirs from the frequencies.
+    listed = sizes.select("doc_id", "m", F.posexplode(F.concat("counted", "others")).alias("at", "token"))
+    listed = listed.select("doc_id", "token", F.when(F.col("at") >= F.col("m"), F.col("at")).alias("pos"))
     listed = listed.join(frequent, "token").join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    counted = F.col("at") < F.col("m")
-    ordered = listed.groupBy("doc_id", "n", "m").agg(
-        F.sort_array(F.collect_list(F.when(counted, F.struct("df", "token")))).alias("counted"),
-        F.collect_list(F.when(~counted, F.struct(F.col("at").alias("pos"), "token"))).alias("others"),
+    ordered = listed.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("pos").isNull(), F.struct("df", "token")))).alias("counted"),
+        F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "token"))).alias("others"),
     )
+    ordered = ordered.join(sizes.select("doc_id", "n", "m"), "doc_id")
     length = F.col("n") - F.ceil(similarity * F.col("n") / 100).cast("int") + 1
     alone = F.col("m") - F.size("counted")
     inside = F.transform("counted", lambda x, i: F.struct((i + alone).alias("pos"), x["token"].alias("token")))
@@ -192,8 +195,9 @@ def _promising(lists: DataFrame, found: DataFrame, similarity: int, step: str) -
     """Pairs (a, b) from different components of `found` that share a prefix shingle and pass the
     filters: in the steps "first" and "next" the best one for each document, else every one."""
     held = lists.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = held.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    held = held.join(mixed.where("low < high"), "token", "left_semi")
+    # A long list is dealt to many tasks: one that lies in a single component is left out before that.
+    long = held.where(F.col("df") > BLOCK).groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    held = held.join(stored(long.where("low = high").select("token"), "settled-lists"), "token", "left_anti")
     blocks = F.ceil(F.col("df") / BLOCK)
     held = held.withColumn("side", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     held = held.select("token", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "doc_id", "component", "n", "pos", "bits")
@@ -255,9 +259,10 @@ def _meet(i, j, side, doc_id, component, n, pos, bits, similarity: int, step: st
 
 
 def _verified(pairs: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    """The pairs (a, b) whose sets are similar enough. Only the sets that are in a pair travel."""
     sets = members.select("doc_id", "members")
-    both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b").select("a", "b", "in_a", "in_b")
+    second = sets.toDF("b", "in_b").join(pairs.select("b"), "b", "left_semi")
+    both = pairs.join(sets.toDF("a", "in_a"), "a").join(second, "b").select("a", "b", "in_a", "in_b")
 
     def rows(a: list, b: list, in_a: list, in_b: list) -> Iterator[tuple]:
         for x, y, one, other in zip(a, b, in_a, in_b, strict=True):

@@ -45,8 +45,8 @@ BITS = 1024
 BLOCK = 4096
 #: Documents that every other one in a list is compared with in the first round.
 PIVOTS = 64
-#: Size of the sieve that keeps texts without candidates out of the last shuffle.
-SIEVE = 1 << 22
+#: Cells of the sieve that keeps texts without candidates out of the later steps.
+SIEVE = 1 << 23
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
@@ -93,11 +93,10 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, words: int =
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     sets = stored(_shingle_sets(docs, similarity, words), "shingle-sets")
-    groups = sets.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"))
+    groups = sets.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first(F.size("counted")).alias("m"))
     groups = stored(groups, "equal-sets")
     prefixes = stored(_shared_prefixes(sets, groups, similarity), "prefixes")
-    wanted = stored(prefixes.select("doc_id").distinct(), "candidate-ids")
-    members = stored(_sets_of(docs, wanted, words), "candidates")
+    members = stored(_sets_of(docs, prefixes.select("doc_id"), words), "candidates")
 
     lists = stored(_lists(prefixes, members), "lists")
 
@@ -146,12 +145,12 @@ def _shared_prefixes(sets: DataFrame, groups: DataFrame, similarity: int) -> Dat
     # `pos` is the place of the shingles ordered by hash; the counted get theirs from the frequencies.
     listed = sizes.select("doc_id", "m", F.posexplode(F.concat("counted", "others")).alias("at", "token"))
     listed = listed.select("doc_id", "token", F.when(F.col("at") >= F.col("m"), F.col("at")).alias("pos"))
-    listed = listed.join(frequent, "token").join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    ordered = listed.groupBy("doc_id").agg(
+    ordered = listed.join(frequent, "token").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.when(F.col("pos").isNull(), F.struct("df", "token")))).alias("counted"),
         F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "token"))).alias("others"),
     )
-    ordered = ordered.join(sizes.select("doc_id", "n", "m"), "doc_id")
+    # Only now, with one row per document, do those leave that another one stands for.
+    ordered = ordered.join(groups.select(F.col("first").alias("doc_id"), "n", "m"), "doc_id")
     length = F.col("n") - F.ceil(similarity * F.col("n") / 100).cast("int") + 1
     alone = F.col("m") - F.size("counted")
     inside = F.transform("counted", lambda x, i: F.struct((i + alone).alias("pos"), x["token"].alias("token")))
@@ -164,13 +163,15 @@ def _shared_prefixes(sets: DataFrame, groups: DataFrame, similarity: int) -> Dat
 def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """`doc_id, members, bits`: the sorted shingles of the wanted documents, and their parities.
 
-    A sieve of fixed size, filled with hashes of the wanted ids, first drops most other texts where
-    they are read; what it lets through by chance the join removes.
+    A sieve of fixed size, filled with hashes of the wanted ids, drops most other texts where they are
+    read. The few that it lets through by chance do no harm: no list or pair names them.
     """
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE))
-    sieve = np.zeros(SIEVE, bool)
-    sieve[[row[0] for row in wanted.select(cell).distinct().toLocalIterator()]] = True
-    sieve = np.packbits(sieve)
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1), 7 - cell.bitwiseAND(7))
+    marks = wanted.groupBy(F.shiftright(cell, 3).alias("at")).agg(F.bit_or(bit).alias("bits"))
+    sieve = np.zeros(SIEVE // 8, np.uint8)
+    for at, bits in marks.toLocalIterator():
+        sieve[at] = bits
 
     def rows(ids: list, cells: list, texts: list) -> Iterator[tuple]:
         for doc_id, at, text in zip(ids, cells, texts, strict=True):
@@ -178,8 +179,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 members = shingles(text, words)
                 yield doc_id, members.tobytes(), parities(members)
 
-    found = map_rows(docs.select("doc_id", cell.alias("cell"), "text"), rows, "doc_id bigint, members binary, bits binary")
-    return found.join(wanted, "doc_id", "left_semi")
+    return map_rows(docs.select("doc_id", cell.alias("cell"), "text"), rows, "doc_id bigint, members binary, bits binary")
 
 
 def _lists(prefixes: DataFrame, members: DataFrame) -> DataFrame:

@@ -226,3 +226,25 @@ def merge_day(history: DataFrame, daily: DataFrame, day: str) -> DataFrame:
         F.col("_dn").alias("dn"),
     )
     return kept.unionByName(added)
+
+
+def member_retention(registrations: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per site and registration day: the members, and how many took exams each number of days later.
+
+    A member registers on the earliest of its days. Rows without a real date, a site or a member id are
+    left out. Answers shrink to one row per member and day before they are joined.
+    """
+
+    def days(df: DataFrame, uid: str, name: str) -> DataFrame:
+        date = F.when(F.regexp_like("dt", F.lit(r"\A[0-9]{8}\z")), F.try_to_timestamp("dt", F.lit("yyyyMMdd"))).cast("date")
+        return df.select("dn", F.col(uid).alias("uid"), date.alias(name)).dropna()
+
+    members = days(registrations, "uid", "reg").groupBy("dn", "uid").agg(F.min("reg").alias("reg"))
+    after = F.date_diff("day", "reg")
+    active = days(answers, "userid", "day").distinct().join(members, ["dn", "uid"]).where(after >= 0)
+    active = active.groupBy("dn", "reg", after.alias("days_after")).agg(F.count(F.lit(1)).alias("active"))
+    counts = members.groupBy("dn", "reg").agg(F.count(F.lit(1)).alias("members"))
+    return active.join(counts, ["dn", "reg"]).select(
+        "dn", F.date_format("reg", "yyyyMMdd").alias("reg_dt"), "days_after", "members", "active",
+        (F.col("active") / F.col("members")).alias("rate"),
+    )

@@ -9,6 +9,9 @@ appears once per such pair, and the reports count those rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -243,8 +246,8 @@ def score_band(score: Column) -> Column:
 
 def paper_score_segment_rows(detail: DataFrame) -> DataFrame:
     """The ungrouped form of the score bands: one row per answer-detail row with its band."""
-    return detail.select("paperviewid", "paperviewname", score_band(F.col("score")).alias("score_segment"),
-                         "userid", "dt", "dn")
+    return detail.select("userid", "paperviewid", "paperviewname", "score",
+                         score_band(F.col("score")).alias("score_segment"), "dt", "dn")
 
 
 def paper_score_segments(detail: DataFrame) -> DataFrame:
@@ -326,3 +329,21 @@ def paper_top_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool |
 def paper_bottom_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool | None = None) -> DataFrame:
     """Rows with one of the ``top`` lowest distinct scores per paper view (NULL lowest)."""
     return _scorers(detail, False, top, broadcast_ranked)
+
+
+DIM_KEYS = {"course": "sitecourseid", "chapter": "chapterid", "major": "majorid", "paper": "paperviewid", "question": "questionid"}
+
+
+def answer_loss_report(answers: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per day and site: all answers, those known to all five dimensions of their day, and for each
+    dimension those that it lacks. Only the distinct ids of a dimension are joined, so no answer
+    counts twice."""
+    found = answers.select(*DIM_KEYS.values(), "dt", "dn")
+    for name, key in DIM_KEYS.items():
+        known = dims[name].select(key, "dt", "dn").distinct().withColumn(name, F.lit(True))
+        found = found.join(known, [key, "dt", "dn"], "left")
+    every = reduce(and_, (F.col(name).isNotNull() for name in DIM_KEYS))
+    return found.groupBy("dt", "dn").agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(every).alias("kept"),
+        *[F.count_if(F.col(name).isNull()).alias(f"no_{name}") for name in DIM_KEYS],
+    )

@@ -148,9 +148,9 @@ PAGE_TEXT_FIELDS = ["uid", "app_id", "device_id", "ip"]
 PAGE_ID_FIELDS = ["last_page_id", "page_id", "next_page_id"]
 
 
-def page_events(records: DataFrame) -> DataFrame:
+def page_events(records: DataFrame, text_fields: list[str] = PAGE_TEXT_FIELDS) -> DataFrame:
     """Page messages that are JSON objects with integer previous, current and next page ids."""
-    keys = PAGE_TEXT_FIELDS + PAGE_ID_FIELDS
+    keys = text_fields + PAGE_ID_FIELDS
     parsed = (
         records.where(F.col("topic") == F.lit(PAGE_TOPIC))
         .selectExpr("partition", "offset", "value", f"{J.parse_sql('value', keys)} AS _obj")
@@ -158,11 +158,30 @@ def page_events(records: DataFrame) -> DataFrame:
     )
     return parsed.select(
         "partition", "offset",
-        *[F.coalesce(F.col(k), F.lit("")).alias(k) for k in PAGE_TEXT_FIELDS],
+        *[F.coalesce(F.col(k), F.lit("")).alias(k) for k in text_fields],
         *[_int_field(F.col(k)).alias(k) for k in PAGE_ID_FIELDS],
     ).where(F.col("last_page_id").isNotNull() & F.col("page_id").isNotNull() & F.col("next_page_id").isNotNull())
 
 
+def page_user_journey(events: DataFrame, funnel: tuple[int, int, int] = FUNNEL) -> DataFrame:
+    """Per user (``events`` with uid, page_id, server_time): the first view of the course page, the first
+    later one of the order page, and the first of the payment page later than that.
+
+    Users without a course view are left out, as are views without a uid or a time in milliseconds.
+    Each step is a minimum per user, combined before the shuffle, so a user with very many views does
+    not gather in one task.
+    """
+    views = events.where((F.col("uid") != "") & F.regexp_like("server_time", F.lit(r"\A[0-9]{1,14}\z"))).select(
+        "uid", "page_id", F.timestamp_millis(F.col("server_time").try_cast("long")).alias("time")
+    )
+    names = ["course_time", "order_time", "payment_time"]
+    users = views.where(F.col("page_id") == funnel[0]).groupBy("uid").agg(F.min("time").alias(names[0]))
+    for page, before, name in zip(funnel[1:], names, names[1:], strict=False):
+        later = views.where(F.col("page_id") == page).join(users.select("uid", before), "uid").where(F.col("time") > F.col(before))
+        users = users.join(later.groupBy("uid").agg(F.min("time").alias(name)), "uid", "left")
+    return users.select("uid", *names)
+
+
 def page_path_counts(events: DataFrame) -> DataFrame:
     """Events per (previous, current, next) page path."""
     return events.groupBy(*PAGE_ID_FIELDS).agg(F.count(F.lit(1)).alias("num"))

@@ -134,3 +134,33 @@ def course_sales_report(detail: DataFrame) -> DataFrame:
         )
         .select("courseid", "coursename", "cart_lines", "orders", "paid_orders", "sold", "dt", "dn")
     )
+
+
+def order_payment_audit(carts: DataFrame, pays: DataFrame) -> DataFrame:
+    """Per order: cart rows, payments, their amounts, and the amount that the daily sales table misses.
+
+    That table joins a payment only to a cart row of the same order, day and site. Both logs are added
+    up per order, day and site first, so a payment's match shows without a join. Rows that are equal
+    in every column count once; rows without an order id are left out.
+    """
+    none, zero = F.lit(0).cast("long"), F.lit(0).cast("decimal(18,4)")
+    keys = ["orderid", "dt", "dn"]
+    cart_rows = carts.distinct().select(*keys, F.lit(1).cast("long").alias("cart"), none.alias("payment"), F.col("sellmoney").alias("sold"), zero.alias("paid"))
+    pay_rows = pays.distinct().select(*keys, none.alias("cart"), F.lit(1).cast("long").alias("payment"), zero.alias("sold"), F.col("paymoney").alias("paid"))
+    places = cart_rows.union(pay_rows).where("orderid IS NOT NULL").groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("cart", "payment", "sold", "paid")])
+    missed = (F.col("cart") == 0) | F.col("dt").isNull() | F.col("dn").isNull()
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,4)")
+
+    orders = places.groupBy("orderid").agg(
+        F.sum("cart").alias("cart_rows"), F.sum("payment").alias("payments"),
+        total(F.col("sold")).alias("cart_amount"), total(F.col("paid")).alias("paid_amount"),
+        total(F.when(missed, F.col("paid"))).alias("missed_amount"),
+        F.sum(F.when(missed, F.col("payment")).otherwise(none)).alias("missed"),
+    )
+    status = (
+        F.when(F.col("cart_rows") == 0, "no_cart").when(F.col("payments") == 0, "unpaid")
+        .when(F.col("missed") == 0, "matched").when(F.col("missed") == F.col("payments"), "missed").otherwise("partly_missed")
+    )
+    return orders.withColumn("status", status).drop("missed")

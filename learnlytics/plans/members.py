@@ -76,6 +76,12 @@ def member_report_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.member_count(dated(profile_of(inputs, None)), "regsourcename")
 
 
+def member_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each day's new members that take exams on the days that follow."""
+    src = Sources(spark, source_dir)
+    return M.member_retention(src.clean("clean_registration"), src.clean("clean_answer"))
+
+
 def member_daily_payment(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
     """Each member's payment total and greatest VIP level of ``day``, as an open history row."""
     src = Sources(spark, source_dir)

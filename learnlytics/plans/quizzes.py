@@ -111,6 +111,17 @@ def paper_score_segments(spark: SparkSession, source_dir: str, day: str | None =
     return _report(spark, source_dir, day, Q.paper_score_segments)
 
 
+def paper_score_segment_rows(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
+    """Every answer row of ``day`` with its score band, for papers whose user lists outgrow a cell."""
+    return _report(spark, source_dir, day, Q.paper_score_segment_rows)
+
+
+def answer_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answers that never reach the exam reports, per day and site, by the dimension that lacks them."""
+    q = QuizInputs(spark, source_dir)
+    return Q.answer_loss_report(q["answer"], q.dims(None))
+
+
 def paper_pass_rate(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
     """Fail and pass counts and pass rate per paper view on ``day``."""
     return _report(spark, source_dir, day, Q.paper_pass_rate)

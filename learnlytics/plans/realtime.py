@@ -56,6 +56,12 @@ def page_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.page_events(topic_records(spark, source_dir, [R.PAGE_TOPIC]))
 
 
+def page_user_journey(spark: SparkSession, source_dir: str, funnel: tuple[int, int, int] = R.FUNNEL) -> DataFrame:
+    """When each user first reached the course, the order and the payment page, in this order."""
+    records = topic_records(spark, source_dir, [R.PAGE_TOPIC])
+    return R.page_user_journey(R.page_events(records, ["uid", "server_time"]), funnel)
+
+
 def page_path_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events per page path."""
     return R.page_path_counts(page_events(spark, source_dir))

@@ -228,6 +228,30 @@ def merge_day(history: DataFrame, daily: DataFrame, day: str) -> DataFrame:
     return kept.unionByName(added)
 
 
+def rerun_day(history: DataFrame, daily: DataFrame, day: str) -> DataFrame:
+    """``history`` with ``day`` run or run again, and all later days in line with it.
+
+    ``daily`` is :func:`member_daily_payment` of ``day``; it replaces what the history holds for that
+    day, so running a day twice adds nothing. Each stored row gives up its own day's amount, the
+    difference from the member's row before, and the running totals and intervals are made anew. One
+    shuffle on member and site serves both steps; a member has one row per payment day.
+    """
+    iso = f"{day[:4]}-{day[4:6]}-{day[6:8]}"
+    both = history.withColumn("rerun", F.lit(False)).unionByName(daily.withColumn("rerun", F.lit(True)))
+    stored = Window.partitionBy("uid", "dn", "rerun").orderBy("start_time")
+    before = F.coalesce(F.lag("paymoney").over(stored), F.lit(0))
+    own = F.when(F.col("rerun"), F.col("paymoney")).otherwise(F.col("paymoney") - before)
+    amounts = both.repartition("uid", "dn").withColumn("own", own).where(F.col("rerun") | (F.col("start_time") != F.lit(iso)))
+    w = Window.partitionBy("uid", "dn").orderBy("start_time")
+    return amounts.select(
+        "uid",
+        F.sum("own").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).try_cast(MONEY).alias("paymoney"),
+        "vip_level", "start_time",
+        F.coalesce(F.lead("start_time").over(w), F.lit(OPEN_END)).alias("end_time"),
+        "dn",
+    )
+
+
 def member_retention(registrations: DataFrame, answers: DataFrame) -> DataFrame:
     """Per site and registration day: the members, and how many took exams each number of days later.
 

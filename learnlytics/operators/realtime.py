@@ -39,18 +39,19 @@ def _int_field(text: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(_INTEGER)), F.trim(text).try_cast("int"))
 
 
-def registration_events(records: DataFrame) -> DataFrame:
-    """Registration messages with exactly three fields: uid, platform name and event time."""
+def registration_events(records: DataFrame, *also: str) -> DataFrame:
+    """Registration messages with exactly three fields: uid, platform name and event time, with the
+    columns ``also`` of the message."""
     code = F.get(F.col("_f"), 1)
     platform = F.when(code == F.lit("1"), F.lit(PLATFORMS["1"]))
     for value, name in list(PLATFORMS.items())[1:]:
         platform = platform.when(code == F.lit(value), F.lit(name))
     return (
         records.where(F.col("topic") == F.lit(REGISTER_TOPIC))
-        .select("partition", "offset", _fields(F.col("value")).alias("_f"))
+        .select("partition", "offset", *also, _fields(F.col("value")).alias("_f"))
         .where(F.size("_f") == 3)
         .select(
-            "partition", "offset",
+            "partition", "offset", *also,
             F.get(F.col("_f"), 0).alias("uid"),
             platform.otherwise(F.lit(PLATFORM_OTHER)).alias("platform"),
             J.as_timestamp(F.get(F.col("_f"), 2)).alias("event_time"),
@@ -80,16 +81,17 @@ def registration_window(events: DataFrame, length: str = "1 minute", slide: str
     )
 
 
-def answer_events(records: DataFrame) -> DataFrame:
-    """Quiz answer messages with six fields and integer ids in fields 1-4."""
+def answer_events(records: DataFrame, *also: str) -> DataFrame:
+    """Quiz answer messages with six fields and integer ids in fields 1-4, with the columns ``also`` of
+    the message."""
     f = F.col("_f")
     ids = [_int_field(F.get(f, i)) for i in range(4)]
     return (
         records.where(F.col("topic") == F.lit(ANSWER_TOPIC))
-        .select("partition", "offset", _fields(F.col("value")).alias("_f"))
+        .select("partition", "offset", *also, _fields(F.col("value")).alias("_f"))
         .where(F.size("_f") == 6)
         .select(
-            "partition", "offset",
+            "partition", "offset", *also,
             ids[0].alias("userid"), ids[1].alias("courseid"), ids[2].alias("pointid"), ids[3].alias("questionid"),
             F.get(f, 4).alias("istrue"), F.get(f, 5).alias("createtime"),
         )
@@ -98,16 +100,22 @@ def answer_events(records: DataFrame) -> DataFrame:
     )
 
 
+def timely(events: DataFrame, days: int) -> DataFrame:
+    """The events that happened at most ``days`` before or after their message was sent."""
+    sent, most = F.col("timestamp").cast("timestamp"), F.make_dt_interval(F.lit(days))
+    return events.where(F.col("event_time").between(sent - most, sent + most))
+
+
 POINT_KEYS = ["userid", "courseid", "pointid"]
 
 
-def point_state(events: DataFrame) -> DataFrame:
-    """Per user, course and point: attempts, correct attempts, the set of questions, first/last time.
+def point_state(events: DataFrame, *also: str) -> DataFrame:
+    """Per user, course and point (and the columns ``also``): attempts, correct attempts, the set of questions, first/last time.
 
     The question set is bounded by the questions of one point, so the state of a key stays small
     however many times it is answered; the aggregate is combined map-side before the shuffle.
     """
-    return events.groupBy(*POINT_KEYS).agg(
+    return events.groupBy(*also, *POINT_KEYS).agg(
         F.count(F.lit(1)).alias("qz_sum"),
         F.count_if(F.col("istrue") == F.lit("1")).alias("qz_istrue"),
         F.collect_set("questionid").alias("questions"),
@@ -116,16 +124,37 @@ def point_state(events: DataFrame) -> DataFrame:
     )
 
 
+def mastery_rate(questions_per_point: int = QUESTIONS_PER_POINT, state: str = "") -> Column:
+    """The mastery rate from the columns of a point state, whose names may have a prefix."""
+    correct = F.col(f"{state}qz_istrue") / F.col(f"{state}qz_sum")
+    return F.size(f"{state}questions") / F.lit(questions_per_point) * correct
+
+
 def point_mastery_from_state(state: DataFrame, questions_per_point: int = QUESTIONS_PER_POINT) -> DataFrame:
-    correct = F.col("qz_istrue") / F.col("qz_sum")
     return state.select(
         *POINT_KEYS, "qz_sum", F.size("questions").cast("int").alias("qz_count"), "qz_istrue",
-        correct.alias("correct_rate"),
-        (F.size("questions") / F.lit(questions_per_point) * correct).alias("mastery_rate"),
+        (F.col("qz_istrue") / F.col("qz_sum")).alias("correct_rate"),
+        mastery_rate(questions_per_point).alias("mastery_rate"),
         "createtime", "updatetime",
     )
 
 
+def add_to_point_state(state: DataFrame, more: DataFrame) -> DataFrame:
+    """``more``, a point state of later events, with what ``state`` holds for its keys added.
+    ``previous`` is the state before as a struct, NULL for a new key."""
+    values = ["qz_sum", "qz_istrue", "questions", "createtime", "updatetime"]
+    old = state.select(*POINT_KEYS, F.struct(*values).alias("previous"))
+    none = F.array().cast("array<int>")
+    return more.join(old, POINT_KEYS, "left").select(
+        *POINT_KEYS,
+        *[(F.col(c) + F.coalesce(F.col(f"previous.{c}"), F.lit(0))).alias(c) for c in ("qz_sum", "qz_istrue")],
+        F.array_union("questions", F.coalesce("previous.questions", none)).alias("questions"),
+        F.least("createtime", "previous.createtime").alias("createtime"),
+        F.greatest("updatetime", "previous.updatetime").alias("updatetime"),
+        "previous",
+    )
+
+
 def point_history_from_state(state: DataFrame) -> DataFrame:
     return state.select(
         *POINT_KEYS,

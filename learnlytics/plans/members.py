@@ -112,6 +112,13 @@ def member_history_daily_merge(spark: SparkSession, source_dir: str, warehouse:
     return table.read() or spark.createDataFrame([], HISTORY_SCHEMA)
 
 
+def rerun_history_day(table: VersionedTable, payments: DataFrame, vips: DataFrame, day: str) -> DataFrame:
+    """Run or rerun an earlier ``day`` of the stored payment history, correct all later days and
+    return the history as stored. Readers see the old version until the new one is complete."""
+    table.replace(M.rerun_day(table.read(), M.member_daily_payment(payments, vips, day), day))
+    return table.read()
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 def _profile_sql(all_days: bool) -> str:

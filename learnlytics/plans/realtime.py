@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators import realtime as R
 from learnlytics.session import fresh_dir
+from learnlytics.sources.tables import overwrite_partitions
 from learnlytics.sources.topics import topic_records
 from learnlytics.streaming.sinks import VersionedTable
 
@@ -51,6 +52,51 @@ def point_mastery(spark: SparkSession, source_dir: str, questions_per_point: int
     return R.point_mastery(answer_events(spark, source_dir), questions_per_point)
 
 
+MASTERY_SCHEMA = ("userid int, courseid int, pointid int, qz_sum bigint, qz_istrue bigint, questions array<int>, "
+                  "createtime string, updatetime string, previous_mastery_rate double, dt string")
+
+
+def add_mastery_day(table: DataFrame, today: DataFrame, day: str, path: str,
+                    questions_per_point: int = R.QUESTIONS_PER_POINT) -> None:
+    """Upsert one day into the mastery table at ``path``.
+
+    The table holds one row per key and day that touched it, so a day writes its own partition and
+    nothing else; a key's newest row is its current state. ``table`` is the table as read and ``today``
+    the point state of the day's events. A day that is replayed replaces its partition.
+    """
+    held = table.where(F.col("dt") < F.lit(day)).join(today.select(*R.POINT_KEYS), R.POINT_KEYS, "left_semi")
+    values = F.struct("qz_sum", "qz_istrue", "questions", "createtime", "updatetime")
+    newest = held.groupBy(*R.POINT_KEYS).agg(F.max_by(values, "dt").alias("s")).select(*R.POINT_KEYS, "s.*")
+    rows = R.add_to_point_state(newest, today)
+    before = R.mastery_rate(questions_per_point, "previous.")
+    rows = rows.withColumn("previous_mastery_rate", before).drop("previous").withColumn("dt", F.lit(day))
+    overwrite_partitions(rows, path, ("dt",))
+
+
+def point_mastery_changes(spark: SparkSession, source_dir: str,
+                          questions_per_point: int = R.QUESTIONS_PER_POINT) -> DataFrame:
+    """What each day's answers changed in the mastery table, for followers that keep a copy.
+
+    Messages are applied by the day they were sent, in order, whatever time they carry. The topic is
+    parsed and aggregated once, for all days.
+    """
+    records = topic_records(spark, source_dir, [R.ANSWER_TOPIC])
+    records = records.withColumn("dt", R.message_day(records)).where("dt IS NOT NULL")
+    daily, path = fresh_dir(spark, "mastery-days"), fresh_dir(spark, "mastery")
+    overwrite_partitions(R.point_state(R.answer_events(records, "dt"), "dt"), daily, ("dt",))
+    states = spark.read.schema(MASTERY_SCHEMA).parquet(daily).drop("previous_mastery_rate")
+    table = spark.createDataFrame([], MASTERY_SCHEMA)
+    for (day,) in states.select("dt").distinct().orderBy("dt").collect():
+        add_mastery_day(table, states.where(F.col("dt") == F.lit(day)).drop("dt"), day, path, questions_per_point)
+        table = spark.read.schema(MASTERY_SCHEMA).parquet(path)
+    return table.select(
+        "dt", *R.POINT_KEYS, "qz_sum", F.size("questions").alias("qz_count"), "qz_istrue",
+        (F.col("qz_istrue") / F.col("qz_sum")).alias("correct_rate"),
+        R.mastery_rate(questions_per_point).alias("mastery_rate"), "previous_mastery_rate",
+        F.when(F.col("previous_mastery_rate").isNull(), "insert").otherwise("update").alias("change"),
+    )
+
+
 def page_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parsed page-view messages."""
     return R.page_events(topic_records(spark, source_dir, [R.PAGE_TOPIC]))
@@ -229,6 +275,24 @@ SELECT userid, courseid, pointid, count(*) AS qz_sum, CAST(count(DISTINCT questi
 FROM e GROUP BY userid, courseid, pointid
 """
 
+POINT_MASTERY_CHANGES_SQL = f"""
+WITH e AS (
+  SELECT a.*, strftime(t."timestamp", '%Y%m%d') AS dt
+  FROM ({ANSWER_EVENTS_SQL}) a JOIN topic_records t USING ("partition", "offset")
+  WHERE t.topic = 'qz_log' AND t."timestamp" IS NOT NULL
+), d AS (SELECT DISTINCT dt, userid, courseid, pointid FROM e), c AS (
+  SELECT d.dt, userid, courseid, pointid, count(*) AS qz_sum, CAST(count(DISTINCT questionid) AS INTEGER) AS qz_count,
+    count(*) FILTER (WHERE istrue = '1') AS qz_istrue
+  FROM d JOIN e USING (userid, courseid, pointid) WHERE e.dt <= d.dt GROUP BY ALL
+), r AS (
+  SELECT *, qz_istrue::DOUBLE / qz_sum AS correct_rate,
+    qz_count::DOUBLE / 30 * (qz_istrue::DOUBLE / qz_sum) AS mastery_rate FROM c
+), p AS (
+  SELECT *, lag(mastery_rate) OVER (PARTITION BY userid, courseid, pointid ORDER BY dt) AS previous_mastery_rate FROM r
+)
+SELECT *, CASE WHEN previous_mastery_rate IS NULL THEN 'insert' ELSE 'update' END AS change FROM p
+"""
+
 POINT_QUESTION_HISTORY_SQL = f"""
 WITH e AS ({ANSWER_EVENTS_SQL})
 SELECT userid, courseid, pointid,

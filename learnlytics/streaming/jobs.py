@@ -16,6 +16,11 @@ from learnlytics.sources.topics import as_line
 from learnlytics.streaming.sinks import VersionedTable
 
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
+#: Archive files are closed once a minute, or they would be many and tiny.
+ARCHIVE_TRIGGER = {"processingTime": "1 minute"}
+#: Records that a trigger should take from each partition at most, so that a backlog arrives in even
+#: batches: 1,000 a second, 100 for sliding windows (each event counts in ten), 20 for the archive.
+RECORDS_PER_TRIGGER, WINDOW_RECORDS_PER_TRIGGER, ARCHIVE_RECORDS_PER_TRIGGER = 3000, 300, 1200
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -45,17 +50,20 @@ def start_registration_totals(records: DataFrame, serving_root: str, checkpoint:
     return _start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
-def start_registration_window(records: DataFrame, serving_root: str, checkpoint: str, watermark: str = "7 days",
+def start_registration_window(records: DataFrame, serving_root: str, checkpoint: str, days_off: int = 4,
                               trigger: dict | None = None) -> StreamingQuery:
     """Registrations per platform in one-minute windows sliding every six seconds, by event time.
 
-    The watermark bounds the window state: events up to ``watermark`` late still count, and
-    windows older than that are dropped from the state (their rows stay in the serving table).
+    An event counts if it is at most ``days_off`` days older or newer than its message. So the newest
+    event seen is that much ahead of the messages at most, and the next one that much behind: a
+    watermark of twice the days drops from the state exactly the windows that no event can reach.
+    Their rows stay in the serving table.
     """
     spark = records.sparkSession
     prefer_rocksdb_state(spark)
     table = VersionedTable(spark, f"{serving_root}/registration_window", ["window_start", "platform"])
-    windows = R.registration_window(R.registration_events(records), watermark=watermark)
+    events = R.timely(R.registration_events(records, "timestamp"), days_off)
+    windows = R.registration_window(events, watermark=f"{2 * days_off} days")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch)
@@ -131,7 +139,7 @@ def start_raw_archive(records: DataFrame, archive_root: str, checkpoint: str,
         .option("compression", "snappy")
         .option("path", archive_root)
     )
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger or ARCHIVE_TRIGGER)
 
 
 def start_delivery_log(records: DataFrame, delivered_root: str, checkpoint: str,

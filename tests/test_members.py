@@ -2,6 +2,7 @@ from decimal import Decimal
 
 from builders import logs
 from conftest import rows
+from pyspark.sql import functions as F
 
 from learnlytics.operators import members as M
 
@@ -65,3 +66,22 @@ def test_history_closes_rows_and_accumulates(spark):
     assert rows(history) == expected
     daily = M.member_daily_payment(pays, vips, "20190724").collect()
     assert [(r.uid, r.paymoney, r.start_time, r.end_time) for r in daily] == [(1, Decimal("4.5000"), "2019-07-24", "9999-12-31")]
+
+
+def test_an_earlier_day_corrects_later_days_and_counts_once(spark):
+    days = [(1, "7", "20240701"), (1, "2.5", "20240703"), (1, "1", "20240705"), (2, "4", "20240705"), (3, "6", "20240703")]
+    pays = logs(spark, "clean_member_payment", [{"uid": u, "paymoney": p, "vip_id": 0, "dt": d, "dn": "webA"} for u, p, d in days])
+    vips = logs(spark, "clean_vip_level", [{"vip_id": 0, "vip_level": "gold", "dn": "webA"}])
+    stored = M.payment_history(pays.where("dt <> '20240703'"), vips)
+    wrong = M.member_daily_payment(pays, vips, "20240703").withColumn("paymoney", F.lit(99).cast("decimal(18,4)"))
+    daily = M.member_daily_payment(pays, vips, "20240703")
+    expected = [(1, Decimal("7.0000"), "gold", "2024-07-01", "2024-07-03", "webA"),
+                (1, Decimal("9.5000"), "gold", "2024-07-03", "2024-07-05", "webA"),
+                (1, Decimal("10.5000"), "gold", "2024-07-05", "9999-12-31", "webA"),
+                (2, Decimal("4.0000"), "gold", "2024-07-05", "9999-12-31", "webA"),
+                (3, Decimal("6.0000"), "gold", "2024-07-03", "9999-12-31", "webA")]
+    expected = sorted(expected, key=str)
+    once = M.rerun_day(stored, daily, "20240703")
+    assert rows(once) == expected
+    assert rows(M.rerun_day(once, daily, "20240703")) == expected
+    assert rows(M.rerun_day(M.rerun_day(stored, wrong, "20240703"), daily, "20240703")) == expected

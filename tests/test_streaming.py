@@ -81,7 +81,7 @@ def test_sliding_windows_stream_equals_batch(spark):
     values = [f"{i}\t{1 + i % 3}\t2024-07-0{1 + (i % 2)} 10:0{i % 10}:{(7 * i) % 60:02d}" for i in range(30)]
     whole, chunks = _batches(spark, "register_topic", values, 6)
     serving = fresh_dir(spark, "serving")
-    _run(spark, chunks, lambda s, c: jobs.start_registration_window(s, serving, c, "3 days", NOW))
+    _run(spark, chunks, lambda s, c: jobs.start_registration_window(s, serving, c, 3, NOW))
     got = VersionedTable(spark, f"{serving}/registration_window", ["window_start", "platform"]).read()
     assert rows(got) == rows(R.registration_window(R.registration_events(whole)))
 

@@ -6,7 +6,8 @@ documents. In each round each view labels the unlabelled documents it is surest
 view learns from them. At last both are calibrated on labelled documents kept aside and combined.
 
 Fitting takes a sample of bounded size (LABELLED and UNLABELLED documents, those whose hashed id is
-lowest). Scoring covers every document and its whole text.
+lowest) in one task, so that only the weights reach the driver. Scoring covers every document and its
+whole text.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,10 @@ CONTENT = 4096
 KINDS = 16
 #: Bytes of a text that are looked at in one go.
 BLOCK = 1 << 20
+PAGE = 7 + 2 * KINDS
 FEATURES = "content binary, page binary"
+#: The share of good labels; the views' weights, each with bias, scale and shift; how to combine them.
+MODEL = "share double, content array<double>, page array<double>, combined array<double>"
 
 
 def content_features(text: str) -> np.ndarray:
@@ -136,7 +142,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np
     return fitted, _calibrate(scores, y[check])
 
 
-def _sample(docs: DataFrame, labels: DataFrame) -> list:
+def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Features of the documents to learn from, with their label or null."""
     order = [F.xxhash64("doc_id"), "doc_id"]
     marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
@@ -149,7 +155,32 @@ def _sample(docs: DataFrame, labels: DataFrame) -> list:
         for doc_id, label, text, lang, source in zip(ids, quality, texts, langs, sources, strict=True):
             yield doc_id, label, content_features(text or "").tobytes(), page_features(text or "", lang, source).tobytes()
 
-    return sorted(map_rows(rows, features, f"doc_id bigint, quality int, {FEATURES}").collect())
+    return map_rows(rows, features, f"doc_id bigint, quality int, {FEATURES}")
+
+
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The MODEL of a sample; without weights if its labels don't show both classes."""
+    held = list(batches)
+    if not held:
+        return
+    rows = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in ("doc_id", "content", "page")])
+    del held
+    known = rows.filter(pc.is_valid(rows["quality"]))
+    y = known["quality"].to_numpy().astype(float)
+    model = {"share": float(y.mean()) if len(y) else 1.0, "content": None, "page": None, "combined": None}
+    if len(set(y)) == 2:
+
+        def matrix(some: pa.Table, view: str, width: int) -> np.ndarray:
+            return np.frombuffer(b"".join(some[view].to_pylist()), np.float32).reshape(some.num_rows, width)
+
+        free = rows.filter(pc.is_null(rows["quality"]))
+        views, pool = [(matrix(some, "content", CONTENT), matrix(some, "page", PAGE)) for some in (known, free)]
+        fitted, combined = co_train(views, y, pool)
+        content, page = [[*view.weights, view.bias, view.scale, view.shift] for view in fitted]
+        model |= {"content": content, "page": page, "combined": combined}
+    numbers = pa.list_(pa.float64())
+    schema = pa.schema([("share", pa.float64()), ("content", numbers), ("page", numbers), ("combined", numbers)])
+    yield pa.RecordBatch.from_pylist([model], schema=schema)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -160,19 +191,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     is nothing to learn: every score is the share of good labels (1 without any) and all are kept.
     A null text is empty; null languages and sources are a class of their own.
     """
-    rows = _sample(docs, labels)
-    known, free = [r for r in rows if r.quality is not None], [r for r in rows if r.quality is None]
-    y = np.array([r.quality for r in known], float)
-    if len(set(y)) < 2:
-        share = F.lit(float(y.mean()) if len(y) else 1.0)
+    model = _sample(docs, labels).repartition(1).mapInArrow(_learn, MODEL).first()
+    if model is None or model.combined is None:
+        share = F.lit(model.share if model else 1.0)
         return docs.select("doc_id", share.alias("text_score"), share.alias("page_score"), share.alias("score"), F.lit(True).alias("kept"))
 
-    def matrix(some: list, view: str, width: int) -> np.ndarray:
-        return np.frombuffer(b"".join(r[view] for r in some), np.float32).reshape(len(some), width)
-
-    page = 7 + 2 * KINDS
-    views, pool = [(matrix(some, "content", CONTENT), matrix(some, "page", page)) for some in (known, free)]
-    (content, layout), combined = co_train(views, y, pool)
+    content, layout = [View(np.array(view[:-3]), *view[-3:]) for view in (model.content, model.page)]
+    combined = np.array(model.combined)
 
     def score(ids: list, texts: list, langs: list, sources: list) -> Iterator[tuple]:
         for doc_id, text, lang, source in zip(ids, texts, langs, sources, strict=True):

@@ -98,6 +98,17 @@ def test_shared_lines_deplete_but_copies_do_not(spark, docs):
     assert not any(found[i] for i in range(20)) and all(found[i] for i in range(20, 60))
 
 
+def letters(n, seed):
+    """Made-up words without digits: lines that differ only in digits count as equal."""
+    return " ".join(words(n, seed)).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+def test_notices_of_several_lines_deplete(spark, docs):
+    menu = "\n".join(letters(7, 500 + i) for i in range(3))
+    found = line_rules.judge_documents(docs([f"{menu}\n{letters(6, i)}" for i in range(20)])).collect()
+    assert all(r.n_boilerplate == 21 and not r.kept for r in found)
+
+
 def test_mix_comes_near_its_targets(spark, docs):
     long = [" ".join(["w"] * (5 + i * 7 % 90)) for i in range(120)]
     some = docs(long, "a").union(docs(long[:20], "b", 200)).union(docs(long[:60], None, 400)).union(docs(ODD, "c", 600))

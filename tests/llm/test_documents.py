@@ -109,6 +109,19 @@ def test_notices_of_several_lines_deplete(spark, docs):
     assert all(r.n_boilerplate == 21 and not r.kept for r in found)
 
 
+def test_repeated_lines_and_lines_of_copied_texts_deplete(spark, docs):
+    licence = letters(14, 600)
+    twice = [f"{licence}\n{letters(8, 50 + i)}\n{licence}" for i in range(20)]
+    text = letters(300, 700).split()
+    copies = []  # of one text with the licence, each with a changed word
+    for i in range(60):
+        edited = [*text[: 5 * i], f"changed{i}", *text[5 * i + 1 :]]
+        copies.append("\n".join([licence, *(" ".join(edited[k : k + 30]) for k in range(0, 300, 30))]))
+    found = {r.doc_id: r for r in line_rules.judge_documents(docs(twice + copies)).collect()}
+    assert all(found[i].n_boilerplate == 28 and not found[i].kept for i in range(20))
+    assert all(found[i].n_boilerplate == 14 and found[i].kept for i in range(20, 80))
+
+
 def test_mix_comes_near_its_targets(spark, docs):
     long = [" ".join(["w"] * (5 + i * 7 % 90)) for i in range(120)]
     some = docs(long, "a").union(docs(long[:20], "b", 200)).union(docs(long[:60], None, 400)).union(docs(ODD, "c", 600))

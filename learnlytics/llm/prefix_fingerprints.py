@@ -2,13 +2,15 @@
 
 An array of polynomial hashes of all prefixes answers whether any two spans of text are equal, and a
 binary search over it finds how far two texts agree from given places. A document's fingerprint keeps
-the hash of the whole text and a few marks of the array, from which the likeness of two documents
+the hash of the whole text, a few marks of the array, and the hashes of spans that end where the text
+itself says so. Equal passages have equal spans wherever they lie, so the likeness of two documents
 follows without their texts.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -22,18 +24,25 @@ PRIME = (1 << 31) - 1
 BASES = (1_000_003, 998_244_353)
 #: Marks per direction at most.
 MARKS = 32
+#: Characters whose hash decides whether a span ends after them, a power of two.
+WINDOW = 8
+#: Hexadecimal digits of a span: rank of its end, length, hash.
+SPAN = 1 + 8 + 8
+
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class Powers:
-    """Powers of the bases modulo PRIME, computed as far as texts have needed them."""
+    """Powers of the bases and of the first one's inverse modulo PRIME, computed as far as texts have
+    needed them."""
 
     def __init__(self):
-        self.table = np.ones((2, 1), np.uint64)
+        self.table = np.ones((3, 1), np.uint64)
 
     def upto(self, n: int) -> np.ndarray:
         while self.table.shape[1] < n:
             size = self.table.shape[1]
-            factor = np.array([[pow(base, size, PRIME)] for base in BASES], np.uint64)
+            factor = np.array([[pow(base, size, PRIME)] for base in (*BASES, pow(BASES[0], -1, PRIME))], np.uint64)
             self.table = np.hstack([self.table, self.table * factor % np.uint64(PRIME)])
         return self.table[:, :n]
 
@@ -43,9 +52,9 @@ class PrefixHashes:
 
     def __init__(self, text: str, powers: Powers):
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
-        self.size = len(codes)
+        self.size, self.codes, self.powers = len(codes), codes, powers
         self.sums = np.zeros((2, self.size + 1), np.uint64)
-        np.cumsum(codes * powers.upto(self.size) % np.uint64(PRIME), axis=1, out=self.sums[:, 1:])
+        np.cumsum(codes * powers.upto(self.size)[:2] % np.uint64(PRIME), axis=1, out=self.sums[:, 1:])
         self.sums %= np.uint64(PRIME)
 
     def span(self, start: int, end: int, which: int = 0) -> int:
@@ -61,9 +70,38 @@ class PrefixHashes:
         most = min(self.size - start, other.size - at)
         return bisect_left(range(1, most + 1), True, key=lambda size: not self.equal(start, other, at, size))
 
+    def spans(self, radius: int) -> str:
+        """The text cut into spans. One ends after each window whose hash is less than all others within
+        `radius` places, a power of two; the end's rank says how often the radius can double with this
+        still true."""
+        mixed, width = self.codes, 1
+        while width < WINDOW:
+            mixed = mixed[:-width] * np.uint64(pow(_MULTIPLIER, width, 1 << 64)) + mixed[width:]
+            width *= 2
+        mixed = mixed * np.uint64(_MULTIPLIER)
+        places, most = len(mixed), np.uint64(2**64 - 1)
+        before = np.append(most, np.minimum.accumulate(mixed))  # least of all places before each
+        least, width = np.append(mixed, most), 1  # least of the `width` places from each on
+        ends, ranks = None, np.full(places, -1)
+        while width <= radius or len(ends) and width < 2 * places:
+            if width >= radius:
+                ends = np.flatnonzero(mixed < least[1:]) if ends is None else ends[mixed[ends] < least[ends + 1]]
+                ends = ends[mixed[ends] < np.where(ends >= width, least[np.maximum(ends - width, 0)], before[ends])]
+                ranks[ends] += 1
+            least[:-width] = np.minimum(least[:-width], least[width:])
+            width *= 2
+        cuts = np.flatnonzero(ranks >= 0)
+        stops = np.append(cuts + WINDOW, self.size)
+        starts = np.append(0, stops[:-1])
+        prime = np.uint64(PRIME)
+        hashes = (self.sums[0, stops] + prime - self.sums[0, starts]) % prime * self.powers.upto(self.size + 1)[2, starts] % prime
+        found = zip([*ranks[cuts].tolist(), 15], (stops - starts).tolist(), hashes.tolist(), strict=True)
+        return "".join(f"{min(rank, 15):x}{size:08x}{value:08x}" for rank, size, value in found)
+
     def fingerprint(self) -> str:
-        """``size-step-hash-marks-marks``: hashes of the first and of the last 1, 2, ... steps of the
-        text. Steps are powers of two, so marks of texts of different length can be compared."""
+        """``size-step-hash-marks-marks-spans``: hashes of the first and of the last 1, 2, ... steps of
+        the text, and its spans. Steps are powers of two, so marks and spans of texts of different length
+        can be compared."""
         step = 1
         while self.size > MARKS * step:
             step *= 2
@@ -71,15 +109,45 @@ class PrefixHashes:
         first = "".join(f"{int(self.sums[0, end]):08x}" for end in ends)
         last = "".join(f"{self.span(self.size - end, self.size):08x}" for end in ends)
         whole = "".join(f"{int(total):08x}" for total in self.sums[:, -1])
-        return f"{self.size}-{step}-{whole}-{first}-{last}"
+        return f"{self.size}-{step}-{whole}-{first}-{last}-{self.spans(_radius(step))}"
+
+
+def _radius(step: int) -> int:
+    return max(1, step // 4)
+
+
+def _joined(spans: str, raised: int) -> list[str]:
+    """Length and hash of each span; those that end at a rank below `raised` are joined with the next."""
+    if not raised:
+        return [spans[i + 1 : i + SPAN] for i in range(0, len(spans), SPAN)]
+    found, size, total = [], 0, 0
+    for i in range(0, len(spans), SPAN):
+        total = (total + int(spans[i + 9 : i + SPAN], 16) * pow(BASES[0], size, PRIME)) % PRIME
+        size += int(spans[i + 1 : i + 9], 16)
+        if int(spans[i], 16) >= raised:
+            found.append(f"{size:08x}{total:08x}")
+            size = total = 0
+    return found
+
+
+def _inside(spans: list[str], wanted: set[str], start: int, end: int) -> Counter:
+    """Characters between `start` and `end` in each of the wanted spans."""
+    found, at = Counter(), 0
+    for span in spans:
+        after = at + int(span[:8], 16)
+        if span in wanted:
+            found[span] += max(0, min(after, end) - max(at, start))
+        at = after
+    return found
 
 
 def likeness(one: str, other: str) -> float:
-    """Share of the longer text that two fingerprints show to be common: what both begin with and what
-    both end with. 1 for equal texts, 0 when nothing is common; exact to one step."""
+    """Share of the longer text that two fingerprints show to be common: what both begin with, what both
+    end with, and the spans between that both have. 1 for equal texts only, 0 when nothing is common. The
+    beginning and the end are exact to one step; a difference between them costs the span it is in."""
     if one == other:
         return 1.0
-    (n, step, _, first, last), (m, other_step, _, other_first, other_last) = one.split("-"), other.split("-")
+    (n, step, _, first, last, spans), (m, other_step, _, other_first, other_last, other_spans) = one.split("-"), other.split("-")
     n, m, step, other_step = int(n), int(m), int(step), int(other_step)
     wide = max(step, other_step)
     steps = min(n, m) // wide
@@ -89,7 +157,14 @@ def likeness(one: str, other: str) -> float:
         a, b = 8 * (wide // step), 8 * (wide // other_step)
         return bisect_left(range(1, steps + 1), True, key=lambda k: marks[k * a - 8 : k * a] != others[k * b - 8 : k * b])
 
-    return min(1.0, wide * (common(first, other_first) + common(last, other_last)) / max(n, m, 1))
+    start, end = wide * common(first, other_first), wide * common(last, other_last)
+    radius = _radius(wide)
+    raised, other_raised = ((radius // _radius(x)).bit_length() - 1 for x in (step, other_step))
+    a, b = _joined(spans, raised), _joined(other_spans, other_raised)
+    both = set(a).intersection(b)
+    between = (_inside(a, both, start, n - end) & _inside(b, both, start, m - end)).total() if both else 0
+    longer = max(n, m)
+    return min(start + end + between, n, m, longer - 1) / longer
 
 
 def edited_text(text: str, following: str) -> str:

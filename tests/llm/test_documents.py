@@ -37,6 +37,18 @@ def test_fingerprints_follow_the_order_of_documents(spark, docs):
     assert [r.near_next for r in prefix_fingerprints.fingerprints(docs(["only"])).collect()] == [1.0]
 
 
+def test_likeness_counts_what_is_equal_between_differences():
+    powers = prefix_fingerprints.Powers()
+    mark = lambda found: prefix_fingerprints.PrefixHashes(" ".join(found), powers).fingerprint()
+    base = words(600, 9)
+    edited = [*base[:5], "changed", *base[6:300], *base[302:-5], "another", *base[-4:]]
+    assert 0.75 < prefix_fingerprints.likeness(mark(base), mark(edited)) < 1
+    part = ["other", *base[4:200], "end"]  # a third, cut into shorter spans
+    assert 0.15 < prefix_fingerprints.likeness(mark(base), mark(part)) < 0.34
+    assert prefix_fingerprints.likeness(mark(base), mark(words(600, 10))) < 0.05
+    assert 0.9 < prefix_fingerprints.likeness(mark(["a" * 100]), mark(["a" * 99])) < 1
+
+
 def test_prefix_hashes_answer_span_questions():
     powers = prefix_fingerprints.Powers()
     one, other = "xxabcdefgh", "abcdefgzz"

@@ -3,8 +3,8 @@
 Pages of one host come from a few templates. A *wrapper* is the union-free expression that describes
 them: aligning the pages' streams of tags, elements that only some pages have become optional, runs of
 the same element become one repeated group, and text that differs becomes a slot. The wrapper shows
-where a host keeps its articles: the region that an article element marks, or else the one that
-holds most of the running text outside links. Each page's text is then read from that region.
+where a host keeps its articles: the region that an article element marks, or else the smallest one
+that holds all running text outside links and asides. Each page's text is then read from that region.
 
 Wrappers merge in any order, so every page takes part: tasks merge the pages they read, then the
 partial wrappers meet per host in two steps. A wrapper's size follows the template, not the pages.
@@ -164,7 +164,7 @@ def expression(node: dict, pages: int | None = None) -> str:
 
 def article_region(wrapper: dict) -> list[str]:
     """The path of the region that holds the articles: the marked element with most text, or else the
-    deepest one that holds most of the running text of the region around it."""
+    deepest one outside which there are only links and asides."""
 
     def words(node: dict, inside: bool = False) -> int:
         own = max(0, node["chars"] - 2 * node["links"])
@@ -187,7 +187,7 @@ def article_region(wrapper: dict) -> list[str]:
     path, node = [], wrapper
     while True:
         inner = [(words(child), key) for key, child in node["in"].items() if not _aside(key, False) and child["in"]]
-        if not inner or max(inner)[0] < 0.7 * words(node):
+        if not inner or max(inner)[0] < words(node):
             return path
         path.append(max(inner)[1])
         node = node["in"][path[-1]]

@@ -26,6 +26,13 @@ def test_text_of_articles(spark):
     assert page_wrappers.extract_text(pages(spark, [])).count() == 0
 
 
+def test_title_and_lead_beside_the_text_stay(spark):
+    body = "<div class=wrap><h1>Title {0}</h1><p>lead {0}</p><div class=text><p>{1}</p><p>{1}</p></div></div>"
+    rows = [(f"http://c.org/{i}", PAGE.format(body.format(i, "long running text " * 9))) for i in range(3)]
+    found = [r.text.split("\n") for r in page_wrappers.extract_text(pages(spark, rows)).orderBy("page_id").collect()]
+    assert [(len(lines), *lines[:2]) for lines in found] == [(4, f"Title {i}", f"lead {i}") for i in range(3)]
+
+
 def test_wrapper_has_slots_options_and_repeats():
     one, two = "<body><h1>Site</h1><p>a</p><p>b</p></body>", "<body><h1>Site</h1><div>ad</div><p>c</p></body>"
     wrapper = page_wrappers.merge(page_wrappers.page_wrapper(one), page_wrappers.page_wrapper(two))

@@ -3,7 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
-from conftest import data_dir, rows
+from helpers import data_dir, rows
 
 from learnlytics.operators import members, quizzes, realtime, sales
 from learnlytics.plans import quizzes as quiz_jobs

@@ -1,7 +1,7 @@
 from decimal import Decimal
 
 from builders import logs
-from conftest import rows
+from helpers import rows
 from pyspark.sql import functions as F
 
 from learnlytics.operators import members as M

@@ -1,5 +1,5 @@
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 from oracle import run, same_rows
 
 from learnlytics.plans import realtime

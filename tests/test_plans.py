@@ -1,7 +1,7 @@
 """Physical-plan checks: every job stays in the JVM and the skew-sensitive joins keep their shape."""
 
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 
 from learnlytics.plans import ingest, members, quizzes, realtime, sales
 

@@ -1,5 +1,5 @@
 from builders import logs
-from conftest import rows
+from helpers import rows
 
 from learnlytics.operators import sales as S
 

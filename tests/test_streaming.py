@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import rows
+from helpers import rows
 
 from learnlytics.operators import realtime as R
 from learnlytics.plans.archive import compact_archive, read_archive

@@ -1,7 +1,7 @@
 import glob
 import os
 
-from conftest import data_dir, rows
+from helpers import data_dir, rows
 from pyspark.sql import functions as F
 
 from learnlytics.plans import ingest, loads, members, sales

@@ -1,11 +1,10 @@
 """Which tokens of two tokenizers stand for the same text.
 
-Both cut the same bytes into tokens, so a token's place is its end in bytes. Two arrays of ends are
+Both cut the same bytes into tokens, so a token's place is its end in bytes. The ends of both are
 walked side by side. Mostly the tokenizers agree for a while: token i of one ends where token
-i + shift of the other does. Such a stretch is skipped by comparing ever longer pieces of the arrays
-at the current shift, then ever shorter ones where they first differ. Where the ends differ, the
-array that is behind moves on until both end together again; that closes a group of several tokens
-and gives the new shift.
+i + shift of the other does. Such a stretch is skipped by comparing ever more tokens at the current shift at once. Where the
+ends differ, the side that is behind moves on until both end together again; that closes a group of
+several tokens and gives the new shift.
 
 Tokens that end together are linked. Counted over a corpus, links tell which token of one vocabulary
 stands for which of the other, for instance to carry embeddings over.
@@ -28,6 +27,8 @@ from learnlytics.llm.common import map_rows, stored
 
 #: How byte-level vocabularies cut text into words before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens compared at first where two tokenizers may agree for a while.
+PROBE = 8
 
 
 def vocabulary_bytes(tokenizer: str) -> dict[int, bytes]:
@@ -42,44 +43,43 @@ def vocabulary_bytes(tokenizer: str) -> dict[int, bytes]:
 
 
 class Side:
-    """One tokenizer: how it encodes, and the bytes and decimal id of each token."""
+    """One tokenizer: how it encodes, the bytes of each token and their number."""
 
     def __init__(self, encode: Callable[[str], list[int]], tokens: dict[int, bytes]):
-        self.encode, size = encode, max(tokens) + 1
-        self.bytes = [tokens.get(i, b"") for i in range(size)]
-        self.lengths = np.array([len(token) for token in self.bytes], np.int64)
-        self.decimal = {mark: np.array([b"%d" % i + mark for i in range(size)], object) for mark in (b",", b"|", b";")}
-
-    def tokens(self, text: str, data: bytes) -> np.ndarray | None:
-        """Ids of `text`, or none if they don't stand for exactly `data`."""
-        ids = self.encode(text)
-        return np.array(ids, np.int64) if b"".join(map(self.bytes.__getitem__, ids)) == data else None
-
-
-def shared_ends(a: list[int], b: list[int]) -> np.ndarray:
-    """Index pairs (2 x n) of the equal entries of two rising lists that have the same last entry."""
-    starts_a, starts_b, lengths = [], [], []
-    i, j, size = 0, 0, len(a)
+        self.encode = encode
+        self.bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        if max(map(len, self.bytes)) > 255:
+            raise ValueError("a token has more than 255 bytes")
+        self.lengths = np.array([len(token) for token in self.bytes], np.uint8)
+
+
+def shared_ends(a: bytes, b: bytes) -> np.ndarray:
+    """Index pairs (2 x n) of the tokens that end together, from the token lengths of two tokenizers
+    that cut the same bytes. From a shared end on, ends agree for as long as lengths do."""
+    stretches, size = [], len(a)
+    i = j = from_i = from_j = 0
+    width = PROBE
     while i < size:
-        if a[i] == b[j]:
-            count, width = 1, 2
-            while i + count < size and a[i + count : i + count + width] == b[j + count : j + count + width]:
-                count, width = count + width, 2 * width
-            count = min(count, size - i)
-            while width > 1 and i + count < size:
-                width //= 2
-                if a[i + count : i + count + width] == b[j + count : j + count + width]:
-                    count = min(count + width, size - i)
-            starts_a.append(i)
-            starts_b.append(j)
-            lengths.append(count)
-            i, j = i + count, j + count
-        elif a[i] < b[j]:
-            i += 1
+        if a[i : i + width] == b[j : j + width]:
+            i, j, width = i + width, j + width, 2 * width
+        elif width > PROBE:
+            width = PROBE
         else:
-            j += 1
-    within = np.arange(sum(lengths)) - np.repeat(np.cumsum([0, *lengths[:-1]]), lengths) if lengths else np.empty(0, np.int64)
-    return np.array([np.repeat(starts_a, lengths) + within, np.repeat(starts_b, lengths) + within]).astype(np.int64)
+            while a[i] == b[j]:
+                i, j = i + 1, j + 1
+            stretches.append((from_i, from_j, i - from_i))
+            ahead = a[i] - b[j]
+            i, j = i + 1, j + 1
+            while ahead:
+                if ahead < 0:
+                    ahead, i = ahead + a[i], i + 1
+                else:
+                    ahead, j = ahead - b[j], j + 1
+            from_i, from_j = i - 1, j - 1
+    stretches.append((from_i, from_j, size - from_i))
+    starts_a, starts_b, lengths = np.array(stretches).T
+    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.array([np.repeat(starts_a, lengths) + within, np.repeat(starts_b, lengths) + within])
 
 
 class Aligner:
@@ -97,34 +97,46 @@ class Aligner:
                 tokens[i] = bytes([int(piece[1:-1], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
         self.first = Side(lambda text: merges.encode_ordinary(" " + text), ranks)
         self.second = Side(pieces.encode, tokens)
-
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both tokenizers, and the index pairs of the tokens that end together. All are empty
-        if there is no text, or if tokens stand for other bytes than the text's."""
-        if text:
-            data = b" " + text.encode()
-            a, b = self.first.tokens(text, data), self.second.tokens(text, data)
-            if a is not None and b is not None:
-                return a, b, shared_ends(np.cumsum(self.first.lengths[a]).tolist(), np.cumsum(self.second.lengths[b]).tolist())
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((2, 0), np.int64)
+        #: Decimal ids of the first, then of the second tokenizer, with the mark that follows them
+        #: within a group and at the end of their side of it.
+        self.sizes = len(self.first.bytes), len(self.second.bytes)
+        marks = zip(self.sizes * 2, (b",", b",", b"|", b";"), strict=True)
+        within_a, within_b, last_a, last_b = ([b"%d" % i + mark for i in range(size)] for size, mark in marks)
+        self.decimal = np.array(within_a + last_a + within_b + last_b, object)
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text, ids of both tokenizers and the index pairs of the tokens that end together.
+        All are empty if there is no text, or if pieces stand for other bytes than the text's. One
+        tokenizer after the other works on all texts: in turns, each would find its tables gone from
+        the processor's cache."""
+        pieces = [self.second.encode(text) if text else [] for text in texts]
+        for i, ids in enumerate(pieces):
+            if ids and b"".join(map(self.second.bytes.__getitem__, ids)) != b" " + texts[i].encode():
+                pieces[i] = []
+        tokens = [self.first.encode(text) if ids else [] for text, ids in zip(texts, pieces, strict=True)]
+        for a, b in zip(tokens, pieces, strict=True):
+            a, b = np.array(a, np.int64), np.array(b, np.int64)
+            yield a, b, shared_ends(self.first.lengths[a].tobytes(), self.second.lengths[b].tobytes())
 
     def listing(self, a: np.ndarray, b: np.ndarray, ends: np.ndarray) -> bytes:
         """The groups between shared ends as text: `a1,a2|b1;a3|b2,b3`."""
         last_a, last_b = ends
-        at_a = np.arange(len(a)) + np.repeat(np.append(0, last_b[:-1] + 1), np.diff(last_a, prepend=-1))
-        at_b = np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
-        out = np.empty(len(a) + len(b), object)
-        out[at_a], out[at_b] = self.first.decimal[b","][a], self.second.decimal[b","][b]
-        out[at_a[last_a]], out[at_b[last_b]] = self.first.decimal[b"|"][a[last_a]], self.second.decimal[b";"][b[last_b]]
-        return b"".join(out.tolist())[:-1]
+        size_a, size_b = self.sizes
+        a, b = a.copy(), b + 2 * size_a
+        a[last_a] += size_a
+        b[last_b] += size_b
+        marked = np.empty(len(a) + len(b), np.int64)
+        marked[np.arange(len(a)) + np.repeat(np.append(0, last_b[:-1] + 1), np.diff(last_a, prepend=-1))] = a
+        marked[np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))] = b
+        return b"".join(self.decimal[marked].tolist())[:-1]
 
 
 def _per_text(docs: DataFrame, tokenizer: str, model: bytes, row: Callable, schema: str) -> DataFrame:
     def rows(doc_ids: list, texts: list) -> Iterator[tuple]:
         if not held:
             held.append(Aligner(tokenizer, model))
-        for doc_id, text in zip(doc_ids, texts, strict=True):
-            yield doc_id, *row(held[0], *held[0].align(text))
+        for doc_id, aligned in zip(doc_ids, held[0].align(texts), strict=True):
+            yield doc_id, *row(held[0], *aligned)
 
     held: list = []
     return map_rows(docs.select("doc_id", "text"), rows, f"doc_id bigint, {schema}", size=64)

@@ -69,10 +69,13 @@ def test_alignment_equals_a_plain_comparison(spark, docs):
     assert token_alignment.alignment_digests(docs([]), tokenizer, model).count() == 0
 
 
-def test_shared_ends_of_rising_lists():
+def test_shared_ends_of_long_and_short_agreements():
     draw = random.Random(4)
     for _ in range(500):
-        size = draw.randrange(1, 120)
-        a, b = (sorted({*draw.sample(range(size), int(size * draw.choice([0, 0.3, 0.9, 1]))), size}) for _ in "ab")
-        expected = [[side.index(end) for end in sorted(set(a) & set(b))] for side in (a, b)]
-        assert token_alignment.shared_ends(a, b).tolist() == expected
+        size = draw.randrange(1, 400)
+        base = draw.sample(range(size), size // 2)
+        ends = [sorted({*base[: draw.choice([0, len(base) - 3, len(base)])], *draw.sample(range(1, size + 1), draw.randrange(min(size, 5))), size} - {0}) for _ in "ab"]
+        expected = [[side.index(end) for end in sorted(set(ends[0]) & set(ends[1]))] for side in ends]
+        lengths = [np.diff(side, prepend=0) for side in ends]
+        if max(map(max, lengths)) < 256:
+            assert token_alignment.shared_ends(*(side.astype("u1").tobytes() for side in lengths)).tolist() == expected

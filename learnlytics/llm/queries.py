@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm import cotraining, line_rules, mixing, near_duplicates, page_wrappers, piece_spans, prefix_fingerprints, token_alignment, token_archive, url_filter, warc_archive
+from learnlytics.llm import cotraining, line_rules, mixing, near_duplicates, page_wrappers, piece_spans, prefix_fingerprints, repeated_passages, token_alignment, token_archive, url_filter, warc_archive
 from learnlytics.llm.common import read_table
 from learnlytics.session import fresh_dir
 
@@ -72,3 +72,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     docs = read_table(spark, folder, "documents")
     return token_alignment.alignment_digests(docs, token_archive.read_tokenizer(), piece_spans.read_model())
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages that stand elsewhere too."""
+    return repeated_passages.repeat_digests(read_table(spark, folder, "documents"))

@@ -1,11 +1,12 @@
 """Repetition inside and across documents, against brute force."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pytest
 
-from learnlytics.llm import periodic_runs
+from learnlytics.llm import periodic_runs, repeated_passages
 
 
 def runs_by_brute_force(words, least=24):
@@ -73,3 +74,43 @@ def test_runs_are_collapsed_to_one_period(spark, docs):
         assert row.runs_sha256 == sha256("".join(f"{s},{n},{p}\n" for s, n, p in runs).encode()).hexdigest()
         assert row.collapsed_sha256 == sha256(kept).hexdigest()
     assert periodic_runs.run_digests(docs([])).count() == 0
+
+
+def kept_by_brute_force(texts):
+    """Words outside all windows of 35 that begin at two places."""
+    split = [(text or "").split() for text in texts]
+    places = Counter(tuple(words[i : i + 35]) for words in split for i in range(len(words) - 34))
+    kept = []
+    for words in split:
+        gone = {k for i in range(len(words) - 34) if places[tuple(words[i : i + 35])] > 1 for k in range(i, i + 35)}
+        kept.append([word for k, word in enumerate(words) if k not in gone])
+    return kept
+
+
+@pytest.mark.parametrize("group", [8192, 3])
+def test_repeated_passages_equal_brute_force(spark, docs, monkeypatch, group):
+    monkeypatch.setattr(repeated_passages, "GROUP", group)  # 3: nearly all groups are divided
+    draw = random.Random(group)
+    fresh = lambda n: [f"v{draw.randrange(10**6)}" for _ in range(n)]
+    passages = [fresh(n) for n in (34, 35, 36, 50, 90, 300)]
+    texts = [None, "", " \n ", "a", "copied short text", "copied short text", " ".join(passages[5]), " ".join(passages[5])]
+    texts += ["x " * 34, "y " * 35, "z " * 36, " ".join(fresh(35) * 3)]
+    for _ in range(60):
+        words = fresh(draw.choice([0, 1, 40]))
+        for _ in range(draw.randrange(4)):
+            passage = draw.choice(passages)
+            words += passage[draw.randrange(3) :][: draw.choice([33, 35, 60, 400])] + fresh(draw.choice([0, 1, 30]))
+        texts.append("  ".join(words))
+    kept = kept_by_brute_force(texts)
+    found = repeated_passages.repeat_digests(docs(texts)).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        words, rest = (texts[row.doc_id] or "").split(), kept[row.doc_id]
+        assert (row.n_words, row.n_removed) == (len(words), len(words) - len(rest)), row
+        assert row.kept_sha256 == sha256(" ".join(rest).encode()).hexdigest()
+    cleaned = repeated_passages.remove_repeats(docs(texts))
+    assert cleaned.columns == docs([]).columns
+    for row in cleaned.collect():
+        whole = len(kept[row.doc_id]) == len((texts[row.doc_id] or "").split())
+        assert row.text == (texts[row.doc_id] if whole else " ".join(kept[row.doc_id]))
+    assert repeated_passages.repeat_digests(docs([])).count() == 0

@@ -237,8 +237,9 @@ def sales_summary(spark: SparkSession, inputs, warehouse: str, day: str, strateg
     if strategy == "bucketed":
         for key, table in BUCKETED_TABLES.items():
             write_bucketed(inputs.clean(key), table, f"{warehouse}/{table}", 10, "orderid")
-        use_co_partitioned_bucket_joins(spark)
-        carts, pays = spark.table(BUCKETED_TABLES["clean_cart"]), spark.table(BUCKETED_TABLES["clean_course_payment"])
+        session = spark.newSession()  # the join setting stays out of the caller's session
+        use_co_partitioned_bucket_joins(session)
+        carts, pays = session.table(BUCKETED_TABLES["clean_cart"]), session.table(BUCKETED_TABLES["clean_course_payment"])
     detail = sales_detail_by(strategy, courses, carts, pays, day)
     path = f"{warehouse}/{SALES_SUMMARY_TABLE}"
     return _by_dn(_only(_write_and_count(spark, detail, path, SALES_SUMMARY_TABLE), day))
@@ -284,20 +285,22 @@ def _profile_schema(inputs):
     ).schema
 
 
-def quiz_reports(spark: SparkSession, warehouse: str, detail_schema, day: str) -> DataFrame:
-    """The seven exam reports of ``day`` from the written answer detail table.
+def quiz_reports(spark: SparkSession, warehouse: str, inputs, day: str) -> DataFrame:
+    """The seven exam reports of ``day``.
 
-    The top-scorer report ranks every day, so its table is replaced whole; the others overwrite
-    the day's partitions.
+    Six read the written answer detail of the day and overwrite its partitions. The top-scorer report
+    ranks the answers of every day in the input, whichever days were loaded before, so its table is
+    replaced whole.
     """
-    all_days = read_table(spark, f"{warehouse}/{QUIZ_SUMMARY_TABLES['answer_detail']}", detail_schema)
-    detail = all_days.where(F.col("dt") == F.lit(day))
+    q = QuizInputs(spark, "", inputs)
+    stored = read_table(spark, f"{warehouse}/{QUIZ_SUMMARY_TABLES['answer_detail']}", q.detail_schema())
+    detail = stored.where(F.col("dt") == F.lit(day))
 
     def task(name, table):
         path = f"{warehouse}/{table}"
         if name == "paper_top_scorers":
             def replace_whole():
-                df = Q.paper_top_scorers(all_days)
+                df = q.scorers(Q.paper_top_scorers, None)
                 df.write.mode("overwrite").partitionBy("dt", "dn").parquet(path)
                 return partition_counts(spark, path, df.schema, table)
             return replace_whole
@@ -314,7 +317,7 @@ def quiz_report_load(spark: SparkSession, source_dir: str, day: str | None = Non
     wh = warehouse or fresh_dir(spark, "warehouse")
     day = day or latest_day(src.clean("clean_answer"))
     quiz_summary(spark, src, wh, day)
-    return quiz_reports(spark, wh, QuizInputs(spark, "", src).detail_schema(), day)
+    return quiz_reports(spark, wh, src, day)
 
 
 # ------------------------------------------------------------------ the whole day
@@ -340,10 +343,9 @@ def daily_warehouse_run(spark: SparkSession, source_dir: str, day: str | None =
         lambda: sales_summary(spark, stored, wh, day, strategy),
     ])
     profile_schema = _profile_schema(stored)
-    detail_schema = QuizInputs(spark, "", stored).detail_schema()
     reports = run_concurrently([
         lambda: member_reports(spark, wh, profile_schema, day),
-        lambda: quiz_reports(spark, wh, detail_schema, day),
+        lambda: quiz_reports(spark, wh, stored, day),
     ])
     parts = [_by_dn(d) for d in details] + summaries + reports
     return _by_dn(_union(parts))
@@ -441,8 +443,7 @@ QUIZ_REPORT_LOAD_SQL = "\nUNION ALL\n".join([
     _per_dn(QUIZ_REPORT_TABLES["paper_score_segments"], _quizzes.PAPER_SCORE_SEGMENTS_SQL),
     _per_dn(QUIZ_REPORT_TABLES["paper_pass_rate"], _quizzes.PAPER_PASS_RATE_SQL),
     _per_dn(QUIZ_REPORT_TABLES["question_error_rate"], _quizzes.QUESTION_ERROR_RATE_SQL),
-    # the load ranks every day held by the written answer detail, which a fresh run fills with day D only
-    _per_dn(QUIZ_REPORT_TABLES["paper_top_scorers"], _quizzes._scorers_sql(_quizzes._DAY, "DESC NULLS LAST")),
+    _per_dn(QUIZ_REPORT_TABLES["paper_top_scorers"], _quizzes.PAPER_TOP_SCORERS_SQL),
     _per_dn(QUIZ_REPORT_TABLES["paper_bottom_scorers"], _quizzes.PAPER_BOTTOM_SCORERS_SQL),
 ])
 DAILY_WAREHOUSE_RUN_SQL = f"""

@@ -144,11 +144,11 @@ SPECS: dict[str, LogSpec] = {
             ),
         ),
         LogSpec(
-            "clean_course_subject", "dwd_qz_course_subject", QUIZ_DIM, "QzCourseEduSubject",
+            "clean_course_subject", "dwd_qz_course_edusubject", QUIZ_DIM, "QzCourseEduSubject",
             _cols("courseeduid:int edusubjectid:int courseid:int creator createtime majorid:int dt dn"),
         ),
         LogSpec(
-            "clean_quiz_website", "dwd_qz_quiz_website", QUIZ_DIM, "QzWebsite",
+            "clean_quiz_website", "dwd_qz_website", QUIZ_DIM, "QzWebsite",
             _cols(
                 "siteid:int sitename domain sequence multicastserver templateserver status creator createtime "
                 "multicastgateway multicastport dt dn"

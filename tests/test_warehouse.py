@@ -1,4 +1,5 @@
 import glob
+import json
 import os
 
 from helpers import data_dir, rows
@@ -101,3 +102,44 @@ def test_bucketed_tables_put_equal_orders_in_equal_buckets(spark):
     assert carts.select("b").distinct().count() <= 10
     joined = carts.join(pays, "orderid").where(F.col("b") != F.col("b2"))
     assert joined.count() == 0
+
+
+def test_quiz_tables_have_their_names_and_scorers_of_every_day(spark):
+    root, base = fresh_dir(spark, "raw"), {"creator": "x", "dn": "webA"}
+    days = ["20240701", "20240702"]
+
+    def write(name, records, schema):
+        spark.createDataFrame(records, schema).write.parquet(f"{root}/{name}.parquet")
+
+    def line(log, **values):
+        return [(log, json.dumps({**values, **base, "dt": day})) for day in days]
+
+    # made-up dimensions, and three answers of two users on two days
+    write("quiz_dim_lines", [
+        *line("QzChapter", chapterid=5, chapterlistid=1), *line("QzChapterList", chapterlistid=1),
+        *line("QzPoint", pointid=1, chapterid=5), *line("QzPointQuestion", pointid=1, questionid=11, questtype=1),
+        *line("QzSiteCourse", sitecourseid=3, courseid=4), *line("QzCourse", courseid=4),
+        *line("QzCourseEduSubject", courseid=4, courseeduid=1), *line("QzWebsite", siteid=1),
+        *line("QzMajor", majorid=2, siteid=1, businessid=1), *line("QzBusiness", businessid=1),
+        *line("QzPaperView", paperviewid=1, paperid=1), *line("QzPaper", paperid=1),
+        *line("QzQuestion", questionid=11, questypeid=1), *line("QzQuestionType", questypeid=1),
+    ], "log string, line string")
+    answer = {"paperviewid": 1, "chapterid": 5, "sitecourseid": 3, "questionid": 11, "majorid": 2, "question_answer": 1, **base}
+    write("answer_lines", [
+        (json.dumps({**answer, "userid": user, "score": score, "dt": day}),)
+        for user, score, day in [(1, 90, days[0]), (2, 70, days[0]), (1, 80, days[1])]
+    ], "line string")
+
+    wh = fresh_dir(spark, "wh")
+    names = {r.table_name for r in loads.quiz_detail_load(spark, root, wh).collect()}
+    assert {"dwd_qz_course_edusubject", "dwd_qz_website", "dwd_qz_member_paper_question"} <= names and len(names) == 15
+    found = {(r.table_name, r.dn): r.num_rows for r in loads.quiz_report_load(spark, root, days[1]).collect()}
+    assert found["ads_top3_userdetail", "webA"] == 3  # the answers of both days
+    assert found["ads_low3_userdetail", "webA"] == found["ads_paper_maxdetail", "webA"] == 1
+
+
+def test_bucketed_summary_leaves_the_session_as_it_was(spark):
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(name)
+    bucketed = rows(loads.sales_summary_load(spark, data_dir(), strategy="bucketed"))
+    assert spark.conf.get(name) == before and bucketed == rows(loads.sales_summary_load(spark, data_dir()))

@@ -64,23 +64,56 @@ def registration_totals(events: DataFrame) -> DataFrame:
     return events.groupBy("platform").agg(F.count(F.lit(1)).alias("num"))
 
 
-def registration_window(events: DataFrame, length: str = "1 minute", slide: str = "6 seconds",
-                        watermark: str | None = None) -> DataFrame:
-    """Registrations per platform in sliding event-time windows aligned to the epoch.
+#: A sliding window and its step, in seconds. The step divides the window into panes.
+WINDOW_SECONDS, SLIDE_SECONDS = 60, 6
+
+
+def registration_panes(events: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Registrations per platform in consecutive panes of one step, by event time, aligned to the epoch.
 
     On a stream pass ``watermark`` (e.g. ``"3 days"``) to bound the state; late events within it
-    still count. Without it, every window stays open.
+    still count. Without it, every pane stays open.
     """
     e = events.where(F.col("event_time").isNotNull())
     if watermark is not None:
         e = e.withWatermark("event_time", watermark)
     return (
-        e.groupBy(F.window("event_time", length, slide).alias("w"), "platform")
+        e.groupBy(F.window("event_time", f"{SLIDE_SECONDS} seconds").alias("w"), "platform")
         .agg(F.count(F.lit(1)).alias("num"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "platform", "num")
+        .select(F.col("w.start").alias("pane_start"), "platform", "num")
     )
 
 
+def _steps(start: str, forward: bool) -> Column:
+    """The starts of all panes of a window, or of all windows with a pane, one row each."""
+    step = F.make_dt_interval(secs=F.lit(SLIDE_SECONDS))
+    reach = F.make_dt_interval(secs=F.lit(WINDOW_SECONDS - SLIDE_SECONDS))
+    first = F.col(start) if forward else F.col(start) - reach
+    return F.explode(F.sequence(first, first + reach, step))
+
+
+def panes_of_windows(windows: DataFrame) -> DataFrame:
+    """The keys of every pane in ``windows`` (window_start, platform)."""
+    return windows.select(_steps("window_start", True).alias("pane_start"), "platform").distinct()
+
+
+def registration_windows(panes: DataFrame) -> DataFrame:
+    """Sliding windows from the counts of their panes."""
+    each = panes.select(_steps("pane_start", False).alias("window_start"), "platform", "num")
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))
+    return each.groupBy("window_start", "platform").agg(F.sum("num").alias("num")).select(
+        "window_start", end.alias("window_end"), "platform", "num"
+    )
+
+
+def registration_window(events: DataFrame) -> DataFrame:
+    """Registrations per platform in one-minute windows sliding every six seconds.
+
+    Each event is counted once, in its pane; only the counts are copied to the ten windows.
+    """
+    return registration_windows(registration_panes(events))
+
+
 def answer_events(records: DataFrame, *also: str) -> DataFrame:
     """Quiz answer messages with six fields and integer ids in fields 1-4, with the columns ``also`` of
     the message."""

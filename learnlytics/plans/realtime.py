@@ -14,7 +14,7 @@ from learnlytics.operators import realtime as R
 from learnlytics.session import fresh_dir
 from learnlytics.sources.tables import overwrite_partitions
 from learnlytics.sources.topics import topic_records
-from learnlytics.streaming.sinks import VersionedTable
+from learnlytics.streaming.sinks import KeyedTable, VersionedTable
 
 
 
@@ -56,21 +56,25 @@ MASTERY_SCHEMA = ("userid int, courseid int, pointid int, qz_sum bigint, qz_istr
                   "createtime string, updatetime string, previous_mastery_rate double, dt string")
 
 
-def add_mastery_day(table: DataFrame, today: DataFrame, day: str, path: str,
+def add_mastery_day(current: KeyedTable, today: DataFrame, day: str, path: str,
                     questions_per_point: int = R.QUESTIONS_PER_POINT) -> None:
-    """Upsert one day into the mastery table at ``path``.
+    """Apply one day to the mastery table and note what it changed.
 
-    The table holds one row per key and day that touched it, so a day writes its own partition and
-    nothing else; a key's newest row is its current state. ``table`` is the table as read and ``today``
-    the point state of the day's events. A day that is replayed replaces its partition.
+    ``current`` holds the state of every key, and the one before its latest day; ``today`` is the point
+    state of the day's events. Only the parts of ``current`` with a key of the day are read and written,
+    and the changed rows become the day's partition of the table at ``path``. Days are applied in
+    order; the latest one may be applied again, with the same result.
     """
-    held = table.where(F.col("dt") < F.lit(day)).join(today.select(*R.POINT_KEYS), R.POINT_KEYS, "left_semi")
     values = F.struct("qz_sum", "qz_istrue", "questions", "createtime", "updatetime")
-    newest = held.groupBy(*R.POINT_KEYS).agg(F.max_by(values, "dt").alias("s")).select(*R.POINT_KEYS, "s.*")
-    rows = R.add_to_point_state(newest, today)
-    before = R.mastery_rate(questions_per_point, "previous.")
-    rows = rows.withColumn("previous_mastery_rate", before).drop("previous").withColumn("dt", F.lit(day))
-    overwrite_partitions(rows, path, ("dt",))
+    held = current.lookup(today)
+    if held is None:
+        held = today.limit(0)
+    else:
+        before = F.when(F.col("dt") == F.lit(day), F.col("previous")).otherwise(values)
+        held = held.select(*R.POINT_KEYS, before.alias("s")).where("s IS NOT NULL").select(*R.POINT_KEYS, "s.*")
+    current.upsert(R.add_to_point_state(held, today).withColumn("dt", F.lit(day)))
+    rows = current.lookup(today).withColumn("previous_mastery_rate", R.mastery_rate(questions_per_point, "previous."))
+    overwrite_partitions(rows.drop("previous"), path, ("dt",))
 
 
 def point_mastery_changes(spark: SparkSession, source_dir: str,
@@ -85,10 +89,10 @@ def point_mastery_changes(spark: SparkSession, source_dir: str,
     daily, path = fresh_dir(spark, "mastery-days"), fresh_dir(spark, "mastery")
     overwrite_partitions(R.point_state(R.answer_events(records, "dt"), "dt"), daily, ("dt",))
     states = spark.read.schema(MASTERY_SCHEMA).parquet(daily).drop("previous_mastery_rate")
-    table = spark.createDataFrame([], MASTERY_SCHEMA)
+    current = KeyedTable(spark, fresh_dir(spark, "mastery-state"), R.POINT_KEYS)
     for (day,) in states.select("dt").distinct().orderBy("dt").collect():
-        add_mastery_day(table, states.where(F.col("dt") == F.lit(day)).drop("dt"), day, path, questions_per_point)
-        table = spark.read.schema(MASTERY_SCHEMA).parquet(path)
+        add_mastery_day(current, states.where(F.col("dt") == F.lit(day)).drop("dt"), day, path, questions_per_point)
+    table = spark.createDataFrame([], MASTERY_SCHEMA) if current.versions() == [] else spark.read.schema(MASTERY_SCHEMA).parquet(path)
     return table.select(
         "dt", *R.POINT_KEYS, "qz_sum", F.size("questions").alias("qz_count"), "qz_istrue",
         (F.col("qz_istrue") / F.col("qz_sum")).alias("correct_rate"),
@@ -158,8 +162,8 @@ def point_mastery_backfill(spark: SparkSession, source_dir: str, serving_root: s
     """Rebuild ``qz_point_detail`` and ``qz_point_history`` whole from every stored message."""
     root = serving_root or fresh_dir(spark, "serving")
     state = R.point_state(answer_events(spark, source_dir))
-    detail = VersionedTable(spark, f"{root}/qz_point_detail", R.POINT_KEYS)
-    history = VersionedTable(spark, f"{root}/qz_point_history", R.POINT_KEYS)
+    detail = KeyedTable(spark, f"{root}/qz_point_detail", R.POINT_KEYS)
+    history = KeyedTable(spark, f"{root}/qz_point_history", R.POINT_KEYS)
     detail.replace(R.point_mastery_from_state(state, questions_per_point))
     history.replace(R.point_history_from_state(state))
     return detail.read()
@@ -184,36 +188,24 @@ def _message_days(records: DataFrame) -> tuple[DataFrame, list[str]]:
     return with_day, days
 
 
-def _merge_point_state(stored: DataFrame, new: DataFrame) -> DataFrame:
-    both = stored.unionByName(new)
-    return both.groupBy(*R.POINT_KEYS).agg(
-        F.sum("qz_sum").cast("long").alias("qz_sum"),
-        F.sum("qz_istrue").cast("long").alias("qz_istrue"),
-        F.array_distinct(F.flatten(F.collect_list("questions"))).alias("questions"),
-        F.min("createtime").alias("createtime"),
-        F.max("updatetime").alias("updatetime"),
-    )
-
-
 def upsert_sink(spark: SparkSession, source_dir: str, serving_root: str | None = None,
                 questions_per_point: int = R.QUESTIONS_PER_POINT) -> DataFrame:
     """Replay the answer topic one message day at a time into an upserted ``qz_point_detail``.
 
     Day ``k``'s batch is the mastery of every message up to the end of day ``k``, for the keys
-    with a message that day. The running state is merged day by day (each day reads only its
-    own messages plus the stored state) and each batch is upserted with its absolute values.
+    with a message that day. The running state is kept in a table of its own; both tables are divided
+    by key, so a day reads and writes only the parts that hold its keys.
     """
     root = serving_root or fresh_dir(spark, "serving")
     records, days = _message_days(topic_records(spark, source_dir, [R.ANSWER_TOPIC]))
-    state_table = VersionedTable(spark, f"{root}/qz_point_state", R.POINT_KEYS)
-    detail = VersionedTable(spark, f"{root}/qz_point_detail", R.POINT_KEYS)
-    for day in days:
-        todays = R.point_state(R.answer_events(records.where(F.col("_day") == F.lit(day)).drop("_day")))
-        stored = state_table.read()
-        state = todays if stored is None else _merge_point_state(stored, todays)
-        state_table.replace(state)
-        touched = state_table.read().join(todays.select(*R.POINT_KEYS), R.POINT_KEYS, "left_semi")
-        detail.upsert(R.point_mastery_from_state(touched, questions_per_point), ("createtime",))
+    state = KeyedTable(spark, f"{root}/qz_point_state", R.POINT_KEYS)
+    detail = KeyedTable(spark, f"{root}/qz_point_detail", R.POINT_KEYS)
+    for day in days or [""]:  # without messages, an empty table
+        todays = R.point_state(R.answer_events(records.where(F.col("_day") == F.lit(day)).drop("_day"))).persist()
+        held = state.lookup(todays)
+        state.upsert(todays if held is None else R.add_to_point_state(held, todays).drop("previous"))
+        detail.upsert(R.point_mastery_from_state(state.lookup(todays), questions_per_point), ("createtime",))
+        todays.unpersist()
     return detail.read()
 
 

@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from learnlytics.operators import realtime as R
 from learnlytics.sources.topics import as_line
-from learnlytics.streaming.sinks import VersionedTable
+from learnlytics.streaming.sinks import KeyedTable, VersionedTable
 
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
 #: Archive files are closed once a minute, or they would be many and tiny.
 ARCHIVE_TRIGGER = {"processingTime": "1 minute"}
 #: Records that a trigger should take from each partition at most, so that a backlog arrives in even
-#: batches: 1,000 a second, 100 for sliding windows (each event counts in ten), 20 for the archive.
+#: batches: 1,000 a second, 100 for sliding windows, 20 for the archive.
 RECORDS_PER_TRIGGER, WINDOW_RECORDS_PER_TRIGGER, ARCHIVE_RECORDS_PER_TRIGGER = 3000, 300, 1200
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,19 +56,26 @@ def start_registration_window(records: DataFrame, serving_root: str, checkpoint:
 
     An event counts if it is at most ``days_off`` days older or newer than its message. So the newest
     event seen is that much ahead of the messages at most, and the next one that much behind: a
-    watermark of twice the days drops from the state exactly the windows that no event can reach.
-    Their rows stay in the serving table.
+    watermark of twice the days drops from the state exactly the panes that no event can reach.
+
+    The state counts six-second panes. Each batch upserts the panes it changed into
+    ``registration_panes`` and adds up, from there, the windows that hold one of them.
     """
     spark = records.sparkSession
     prefer_rocksdb_state(spark)
-    table = VersionedTable(spark, f"{serving_root}/registration_window", ["window_start", "platform"])
+    panes = KeyedTable(spark, f"{serving_root}/registration_panes", ["pane_start", "platform"])
+    windows = KeyedTable(spark, f"{serving_root}/registration_window", ["window_start", "platform"])
     events = R.timely(R.registration_events(records, "timestamp"), days_off)
-    windows = R.registration_window(events, watermark=f"{2 * days_off} days")
+    state = R.registration_panes(events, watermark=f"{2 * days_off} days")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
+        panes.upsert(batch)
+        changed = R.registration_windows(batch).select("window_start", "platform")
+        held = panes.lookup(R.panes_of_windows(changed))
+        refreshed = R.registration_windows(held)
+        windows.upsert(refreshed.join(changed, ["window_start", "platform"], "left_semi").select(*refreshed.columns))
 
-    return _start(windows.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    return _start(state.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def start_point_mastery(records: DataFrame, serving_root: str, checkpoint: str,
@@ -77,12 +84,13 @@ def start_point_mastery(records: DataFrame, serving_root: str, checkpoint: str,
     """Per user, course and point: upsert ``qz_point_detail`` and ``qz_point_history``.
 
     The state store keeps each key's counts and question set; every batch emits the absolute
-    values of the keys it touched, which replace the stored rows of those keys only.
+    values of the keys it touched, which replace the stored rows of those keys only; parts of the
+    tables without such a key are neither read nor written.
     """
     spark = records.sparkSession
     prefer_rocksdb_state(spark)
-    detail = VersionedTable(spark, f"{serving_root}/qz_point_detail", R.POINT_KEYS)
-    history = VersionedTable(spark, f"{serving_root}/qz_point_history", R.POINT_KEYS)
+    detail = KeyedTable(spark, f"{serving_root}/qz_point_detail", R.POINT_KEYS)
+    history = KeyedTable(spark, f"{serving_root}/qz_point_history", R.POINT_KEYS)
     state = R.point_state(R.answer_events(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,10 @@ makes the version after the newest one, whoever wrote that: a backfill between t
 stays, and a stream with a new checkpoint goes on from what is there. Streams write absolute values,
 so a batch that is replayed after a failure changes nothing. Readers never see a half-written table.
 
+A :class:`KeyedTable` is divided into parts by a hash of the key. A batch rewrites only the parts that
+hold its keys, so its cost follows the batch and not the table. Use it for tables that grow with users
+or time, and a plain versioned table for those of a few rows.
+
 On a platform with a transactional table format or a database, the same ``upsert`` and
 ``replace`` calls map onto ``MERGE`` and overwrite; here they need only a shared file system.
 """
@@ -82,9 +86,9 @@ class VersionedTable:
         key like any other.
         """
         old = self.read()
-        if old is None:
-            self._write(updates, None)
-            return
+        self._write(updates if old is None else self._merged(old, updates, keep_earliest), None)
+
+    def _merged(self, old: DataFrame, updates: DataFrame, keep_earliest: tuple[str, ...]) -> DataFrame:
         if keep_earliest:
             prior = old.select(*[F.col(c).alias(f"_old_{c}") for c in (*self.keys, *keep_earliest)])
             updates = updates.join(prior, self._same("_old_"), "left").select(
@@ -93,8 +97,105 @@ class VersionedTable:
             )
         touched = updates.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
         untouched = old.join(touched, self._same("_new_"), "left_anti")
-        self._write(untouched.unionByName(updates).select(*old.columns), None)
+        return untouched.unionByName(updates).select(*old.columns)
 
     def _same(self, prefix: str) -> Column:
         """Whether the keys equal those with ``prefix`` before their names."""
         return reduce(and_, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in self.keys])
+
+
+class KeyedTable(VersionedTable):
+    """A versioned table in ``parts`` parts by a hash of the key.
+
+    A version is a folder ``v=<version>/whole=<bool>/part=<n>`` that Spark commits at once. It holds every
+    part that its batch touched, whole; all other parts are those of earlier versions, back to the
+    latest version that is marked as the whole table. Choose enough parts that one is small against the
+    table: a batch of k keys rewrites at most k of them. All writers of a table must agree on the number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], parts: int = 32, keep_versions: int = 2):
+        super().__init__(spark, root, keys, keep_versions)
+        self.parts = parts
+        self._schema = None  # as last written or read here
+
+    def part_paths(self) -> dict[int, str] | None:
+        """The folder that holds each part now, or None before the first write."""
+        found: dict[int, str] = {}
+        versions = self.versions()
+        for version in reversed(versions):
+            for whole in ("true", "false"):
+                path, fs = _fs(self.spark, f"{self.path(version)}/whole={whole}")
+                if fs.exists(path):
+                    for status in fs.listStatus(path):
+                        number = int(status.getPath().getName().removeprefix("part="))
+                        found.setdefault(number, str(status.getPath()))
+                    break
+            if whole == "true":
+                break
+        return found if versions else None
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The whole table as it is now, or None before the first write."""
+        if before is not None:
+            raise ValueError("a table in parts has no earlier states")
+        return self._read(None)
+
+    def lookup(self, keys: DataFrame) -> DataFrame | None:
+        """The stored rows whose keys are in ``keys``; only parts that can hold them are read."""
+        old = self._read(self._touched(keys))
+        wanted = keys.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
+        return None if old is None else old.join(wanted, self._same("_new_"), "left_semi")
+
+    def replace(self, df: DataFrame, version: int | None = None) -> None:
+        """Make ``df`` the whole table."""
+        self._write_parts(df, True, version)
+
+    def upsert(self, updates: DataFrame, keep_earliest: tuple[str, ...] = ()) -> None:
+        """As :meth:`VersionedTable.upsert`; parts without a key of ``updates`` stay as they are."""
+        updates = updates.persist()
+        try:
+            touched = self._touched(updates)
+            if touched or self.part_paths() is None:
+                old = self._read(touched)
+                self._write_parts(updates if old is None else self._merged(old, updates, keep_earliest), old is None, None)
+        finally:
+            updates.unpersist()
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        """The parts of the keys in ``rows``: at most as many numbers as the table has parts."""
+        return [part for (part,) in rows.select(self._part()).distinct().collect()]
+
+    def _read(self, parts: list[int] | None) -> DataFrame | None:
+        paths = self.part_paths()
+        if paths is None:
+            return None
+        chosen = [path for part, path in sorted(paths.items()) if parts is None or part in parts]
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(next(iter(paths.values()))).schema
+        return self.spark.read.schema(self._schema).parquet(*chosen) if chosen else self.spark.createDataFrame([], self._schema)
+
+    def _write_parts(self, df: DataFrame, whole: bool, version: int | None) -> None:
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
+        path = self.path(version)
+        rows = df.withColumn("whole", F.lit(whole)).withColumn("part", self._part())
+        rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("whole", "part").parquet(path)
+        folder, fs = _fs(self.spark, path)
+        if not any(status.isDirectory() for status in fs.listStatus(folder)):
+            df.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/whole=true/part=0")  # an empty table keeps its columns
+        self._schema = df.schema
+        if version not in self._written:
+            self._written.append(version)
+        self._expire()
+
+    def _expire(self) -> None:
+        """Drop versions this object wrote itself of which no part is current, but for the newest."""
+        current = {path.split(f"/{_PREFIX}")[-1].split("/")[0] for path in (self.part_paths() or {}).values()}
+        for old in self._written[: -self.keep_versions]:
+            if f"{old:012d}" not in current:
+                self._written.remove(old)
+                path, fs = _fs(self.spark, self.path(old))
+                fs.delete(path, True)

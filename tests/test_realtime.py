@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from helpers import rows
 from learnlytics.operators import realtime as R
 
 
@@ -91,3 +92,14 @@ def test_merge_running_totals_and_top(spark):
 def test_utc_day(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 7, 1, 23, 59, 59),)], "t timestamp_ntz")
     assert df.select(R.utc_day(F.col("t"), wall_clock=True)).first()[0] == "20240701"
+
+
+def test_windows_from_panes_equal_windows_over_events(spark):
+    # made-up times, on and beside the edges of panes and windows, before 1970 too
+    times = ["2024-07-01 10:00:00", "2024-07-01 10:00:05.999999", "2024-07-01 10:00:06", "2024-07-01 10:00:59", "1969-12-31 23:59:59", None]
+    events = spark.createDataFrame([(t, p) for t in times for p in ("PC", "APP", "PC")], "t string, platform string")
+    events = events.select(F.col("t").cast("timestamp").alias("event_time"), "platform")
+    plain = events.where("event_time IS NOT NULL").groupBy(F.window("event_time", "1 minute", "6 seconds").alias("w"), "platform").count()
+    assert rows(R.registration_window(events)) == rows(plain.select("w.start", "w.end", "platform", "count"))
+    plan = R.registration_window(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("count(1)")  # windows are made from counts, not from events

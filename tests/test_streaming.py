@@ -7,7 +7,7 @@ from learnlytics.plans.archive import compact_archive, read_archive
 from learnlytics.session import fresh_dir
 from learnlytics.sources.topics import TOPIC_SCHEMA, file_stream
 from learnlytics.streaming import jobs
-from learnlytics.streaming.sinks import VersionedTable
+from learnlytics.streaming.sinks import KeyedTable, VersionedTable
 
 NOW = {"availableNow": True}
 
@@ -43,8 +43,8 @@ def test_mastery_stream_equals_batch_after_restart(spark):
     whole, chunks = _batches(spark, "qz_log", values + values[:5], 9)
     serving = fresh_dir(spark, "serving")
     _run(spark, chunks, lambda s, c: jobs.start_point_mastery(s, serving, c, trigger=NOW))
-    detail = VersionedTable(spark, f"{serving}/qz_point_detail", R.POINT_KEYS).read()
-    history = VersionedTable(spark, f"{serving}/qz_point_history", R.POINT_KEYS).read()
+    detail = KeyedTable(spark, f"{serving}/qz_point_detail", R.POINT_KEYS).read()
+    history = KeyedTable(spark, f"{serving}/qz_point_history", R.POINT_KEYS).read()
     events = R.answer_events(whole)
     assert rows(detail) == rows(R.point_mastery(events))
     assert rows(history) == rows(R.point_question_history(events))
@@ -82,7 +82,7 @@ def test_sliding_windows_stream_equals_batch(spark):
     whole, chunks = _batches(spark, "register_topic", values, 6)
     serving = fresh_dir(spark, "serving")
     _run(spark, chunks, lambda s, c: jobs.start_registration_window(s, serving, c, 3, NOW))
-    got = VersionedTable(spark, f"{serving}/registration_window", ["window_start", "platform"]).read()
+    got = KeyedTable(spark, f"{serving}/registration_window", ["window_start", "platform"]).read()
     assert rows(got) == rows(R.registration_window(R.registration_events(whole)))
 
 
@@ -144,3 +144,27 @@ def test_a_new_checkpoint_on_existing_tables_counts_nothing_twice(spark):
         _run(spark, chunks, lambda s, c: jobs.start_page_metrics(s, ranges, serving, c, NOW))
     prov = R.province_totals(R.ip_province_join(R.page_events(whole), ranges))
     assert rows(VersionedTable(spark, f"{serving}/tmp_city_num_detail", ["province"]).read()) == rows(prov)
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_keys(spark):
+    schema = "k long, num long, createtime string"
+    table = KeyedTable(spark, fresh_dir(spark, "serving") + "/t", ["k"], parts=400)
+    assert table.read() is None and table.lookup(spark.range(3).toDF("k")) is None
+    table.upsert(spark.range(5000).selectExpr("id AS k", "id AS num", "'t1' AS createtime"))
+    before = table.part_paths()
+    batch = spark.range(4990, 5090).selectExpr("id AS k", "-id AS num", "'t0' AS createtime")
+    for _ in range(2):  # the second time, as after a failure
+        table.upsert(batch, ("createtime",))
+        after = table.part_paths()
+        moved = [part for part in after if after[part] != before.get(part)]
+        assert len(moved) <= 100 and len(after) - len(moved) >= 300
+        got = {k: (num, created) for k, num, created in table.read().collect()}
+        assert got == {k: (-k, "t0") if k >= 4990 else (k, "t1") for k in range(5090)}
+    assert rows(table.lookup(batch.limit(2))) == [(4990, -4990, "t0"), (4991, -4991, "t0")]
+    table.upsert(batch.limit(0))
+    assert table.part_paths() == after and len(table.versions()) == 3
+    table.replace(spark.createDataFrame([(None, 1, "t2")], schema))  # one key, NULL, in one part
+    table.upsert(spark.createDataFrame([(None, 2, "t3")], schema))
+    assert rows(table.read()) == [(None, 2, "t3")]
+    table.replace(batch.limit(0))
+    assert table.read().columns == ["k", "num", "createtime"] and table.read().count() == 0

@@ -8,6 +8,7 @@ overwrite), and the payment history is replaced by a new version, never appended
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +115,15 @@ def sales_detail_load(spark: SparkSession, source_dir: str, warehouse: str | Non
 
 # ------------------------------------------------------------------ summaries
 
+def _iso(day: str) -> str:
+    return f"{day[:4]}-{day[4:6]}-{day[6:8]}"
+
+
+def _closed_rows(history: DataFrame) -> DataFrame:
+    """The rows of a history that have ended, with the day they did."""
+    return history.where(F.col("end_time") != F.lit(M.OPEN_END)).withColumn("closed_day", F.regexp_replace("end_time", "-", ""))
+
+
 class PaymentHistoryTable:
     """The payment history as stored: closed rows, partitioned by the day they were closed and
     never rewritten afterwards, plus the open rows, one version per day.
@@ -122,19 +132,26 @@ class PaymentHistoryTable:
     and the new open rows, so the daily cost follows the open rows and the day's payments, not
     the length of the history. The history as of a day is its closed rows up to that day plus
     that day's open rows.
+
+    An earlier day may be run late or again. What it changes is passed on to the later rows of the
+    members concerned: their running totals grow or shrink by the difference, and the row that spans
+    the day is cut there. Partitions without such a row stay as they are.
     """
 
     KEYS = ["uid", "dn", "start_time"]
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.open = VersionedTable(spark, f"{self.root}/open", self.KEYS)
+        self.open = VersionedTable(spark, f"{self.root}/open", self.KEYS, keep_versions=None)
         self.closed_path = f"{self.root}/closed"
 
     def advance(self, pays: DataFrame, vips: DataFrame, day: str) -> None:
-        """Make the history as of ``day`` (merge into the previous day's open rows, or rebuild)."""
-        from datetime import date, timedelta
-
+        """Make the history as of ``day``: merge into the previous day's open rows, or rebuild. When
+        later days are stored, correct those too."""
+        later = [version for version in self.open.versions() if version > int(day)]
+        if later:
+            self._pass_on(M.member_daily_payment(pays, vips, day), day, later)
+            return
         previous = int((date(int(day[:4]), int(day[4:6]), int(day[6:8])) - timedelta(days=1)).strftime("%Y%m%d"))
         if previous in self.open.versions():
             base = self.spark.read.parquet(self.open.path(previous))
@@ -143,20 +160,57 @@ class PaymentHistoryTable:
             history = M.payment_history(pays, vips, day)
         history = history.select(*M.HISTORY_COLUMNS).persist()
         try:
-            closed = history.where(F.col("end_time") != F.lit(M.OPEN_END)).withColumn(
-                "closed_day", F.regexp_replace("end_time", "-", ""))
-            overwrite_partitions(closed, self.closed_path, ("closed_day",))
+            overwrite_partitions(_closed_rows(history), self.closed_path, ("closed_day",))
             self.open.replace(history.where(F.col("end_time") == F.lit(M.OPEN_END)), int(day))
         finally:
             history.unpersist()
 
-    def read(self, day: str) -> DataFrame:
-        """The history as of ``day``."""
+    def _pass_on(self, daily: DataFrame, day: str, later: list[int]) -> None:
+        """Replace what the table holds of ``day`` by ``daily`` and correct the days ``later``."""
+        iso = _iso(day)
+        closed, latest = self._closed(), self._open(later[-1])
+        rows = closed.where(F.col("closed_day") >= F.lit(day)).select(*M.HISTORY_COLUMNS).unionByName(latest)
+        changed = daily.select("uid", "dn").union(rows.where(F.col("start_time") == F.lit(iso)).select("uid", "dn")).distinct()
+        changed = self._scratch(changed.toDF("_uid", "_dn"))
+        same = F.col("uid").eqNullSafe(F.col("_uid")) & F.col("dn").eqNullSafe(F.col("_dn"))
+        before = self._scratch(rows.join(changed, same, "left_semi"))
+        after = self._scratch(M.rerun_day(before, daily, day))
+
+        now_closed = _closed_rows(after)
+        days = {d for (d,) in _closed_rows(before).union(now_closed).select("closed_day").distinct().collect()}
+        kept = closed.where(F.col("closed_day").isin(days)).join(changed, same, "left_anti")
+        parts = self._scratch(kept.unionByName(now_closed))
+        overwrite_partitions(parts, self.closed_path, ("closed_day",))
+        for empty in days - {d for (d,) in parts.select("closed_day").distinct().collect()}:
+            parts.limit(0).drop("closed_day").write.mode("overwrite").parquet(f"{self.closed_path}/closed_day={empty}")
+
+        earlier = [version for version in self.open.versions() if version <= int(day)]
+        for version in [int(day), *later]:
+            source = version if version in later else earlier[-1] if earlier else None
+            at = F.lit(_iso(str(version)))
+            opened = after.where((F.col("start_time") <= at) & (F.col("end_time") > at)).withColumn("end_time", F.lit(M.OPEN_END))
+            if source is not None:
+                opened = self._open(source).join(changed, same, "left_anti").unionByName(opened)
+            self.open.replace(self._scratch(opened), version)
+
+    def _scratch(self, df: DataFrame) -> DataFrame:
+        """``df`` written aside, so that it outlives the files it is made from."""
+        path = fresh_dir(self.spark, "history")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _open(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.open.path(version)).select(*M.HISTORY_COLUMNS)
+
+    def _closed(self) -> DataFrame:
         schema = HISTORY_SCHEMA + ", closed_day string"
-        opened = self.spark.read.parquet(self.open.path(int(day))).select(*M.HISTORY_COLUMNS)
         if not self._exists(self.closed_path):
-            return opened
-        closed = self.spark.read.schema(schema).parquet(self.closed_path)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.closed_path)
+
+    def read(self, day: str) -> DataFrame:
+        """The history as of ``day``."""
+        opened, closed = self._open(int(day)), self._closed()
         return closed.where(F.col("closed_day") <= F.lit(day)).select(*M.HISTORY_COLUMNS).unionByName(opened)
 
     def _exists(self, path: str) -> bool:
@@ -169,8 +223,8 @@ HISTORY_SCHEMA = "uid int, paymoney decimal(18,4), vip_level string, start_time
 
 
 def update_history(spark: SparkSession, inputs, warehouse: str, day: str) -> DataFrame:
-    """Advance the payment history to ``day`` and return it as of ``day``; rerunning a day gives
-    the same table, since a day is always derived from the previous day or rebuilt."""
+    """Advance the payment history to ``day`` and return it as of ``day``. Rerunning a day gives the
+    same table, and an earlier day corrects all later ones."""
     table = PaymentHistoryTable(spark, f"{warehouse}/{HISTORY_TABLE}")
     table.advance(inputs.clean("clean_member_payment"), inputs.clean("clean_vip_level"), day)
     return table.read(day)

@@ -32,9 +32,10 @@ def _fs(spark: SparkSession, path: str):
 
 
 class VersionedTable:
-    """A keyed table whose every state is an immutable Parquet version."""
+    """A keyed table whose every state is an immutable Parquet version. With ``keep_versions`` None,
+    no version is dropped."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], keep_versions: int = 2):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], keep_versions: int | None = 2):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
         self.keep_versions = keep_versions
         self._written: list[int] = []  # versions written by this object, oldest first
@@ -69,7 +70,7 @@ class VersionedTable:
 
     def _expire(self) -> None:
         """Drop versions this object wrote itself, beyond the newest ``keep_versions``."""
-        while len(self._written) > self.keep_versions:
+        while self.keep_versions is not None and len(self._written) > self.keep_versions:
             old = self._written.pop(0)
             p, fs = _fs(self.spark, self.path(old))
             fs.delete(p, True)

@@ -1,10 +1,12 @@
 import glob
 import json
 import os
+from decimal import Decimal
 
 from helpers import data_dir, rows
 from pyspark.sql import functions as F
 
+from learnlytics.operators import members as M
 from learnlytics.plans import ingest, loads, members, sales
 from learnlytics.plans.common import Sources
 from learnlytics.session import fresh_dir
@@ -80,6 +82,29 @@ def test_history_advanced_day_by_day_equals_a_rebuild(spark):
     assert rows(again) == rows(members.member_payment_history(spark, data_dir(), days[-1]))
 
 
+def test_a_late_day_corrects_the_later_ones(spark):
+    pay = "uid int, dn string, dt string, paymoney decimal(18,4), vip_id int, siteid int"
+    days = [f"202407{d:02d}" for d in range(1, 6)]
+    # made-up payments: member 1 pays daily, 2 on odd days, 3 only on the late day, 4 before it
+    paid = [(1, d) for d in days] + [(2, d) for d in days[::2]] + [(3, days[2]), (4, days[0])]
+    pays = spark.createDataFrame([(u, "webA", d, Decimal(u * 10 + int(d[-1])), u, 1) for u, d in paid], pay)
+    vips = spark.createDataFrame([(u, "webA", f"level {u}") for u in (1, 2)], "vip_id int, dn string, vip_level string")
+    for name in ("start_time", "end_time", "last_modify_time", "max_free", "min_free", "next_level", "operator"):
+        vips = vips.withColumn(name, F.lit("x"))
+    table = loads.PaymentHistoryTable(spark, fresh_dir(spark, "history"))
+    without = pays.where(F.col("dt") != days[2])
+    for day in days[:2] + days[3:]:
+        table.advance(without, vips, day)
+    closed = lambda day: sorted(glob.glob(f"{table.closed_path}/closed_day={day}/part-*"))
+    untouched = closed(days[1])
+    changed = pays.where((F.col("dt") != days[2]) | (F.col("uid") == 1))
+    for given in (pays, pays, changed, without, pays):  # late, again, with fewer payments, with none
+        table.advance(given, vips, days[2])
+        for day in days:
+            assert rows(table.read(day)) == rows(M.payment_history(given, vips, day)), day
+    assert closed(days[1]) == untouched
+
+
 def test_text_logs_read_like_parquet_logs(spark):
     root = fresh_dir(spark, "text-logs")
     parquet = Sources(spark, data_dir())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def row_key(prefix: str = "") -> Column:
+    """A hash that tells rows of documents apart, also where ids are null or repeat."""
+    return F.xxhash64(*[F.col(prefix + name) for name in ("doc_id", "source", "text")])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` below the shared folder and read it back: later steps reuse the rows, and a lost
     executor costs no more than the tasks it was running."""

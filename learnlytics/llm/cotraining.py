@@ -2,12 +2,12 @@
 
 One classifier sees the text's content (hashed runs of three bytes in lower case), the other what is
 known about the page: language, source, length and layout. Both start from the same labelled
-documents. In each round each view labels the unlabelled documents it is surest of, and the other
-view learns from them. At last both are calibrated on labelled documents kept aside and combined.
+documents. In each round each view scores all unlabelled documents and labels those it is surest of,
+of every kind of source and of both classes alike; the other view learns from them. At last both are
+calibrated on labelled documents kept aside and combined.
 
-Fitting takes a sample of bounded size (LABELLED and UNLABELLED documents, those whose hashed id is
-lowest) in one task, so that only the weights reach the driver. Scoring covers every document and its
-whole text.
+At most LABELLED labelled documents are fitted on, those whose hashed id is lowest. Fitting runs in one
+task, so that only the weights reach the driver.
 """
 
 from __future__ import annotations
@@ -19,15 +19,16 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.llm.common import map_rows
+from learnlytics.llm.common import map_rows, stored
 
-LABELLED, UNLABELLED = 3000, 3000
+LABELLED = 3000
 ROUNDS = 3
-#: Calibrated probability from which a view hands on its label, and the most it hands on per round.
-SURE, HANDED_ON = 0.98, 300
+#: Calibrated probability from which a view hands on a label, and how many of its surest documents of
+#: each class and kind of source it hands on in a round.
+SURE, SUREST = 0.98, 10
 CONTENT = 4096
 KINDS = 16
 #: Bytes of a text that are looked at in one go.
@@ -112,77 +113,103 @@ def _calibrate(scores: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> tuple[list[View], np.ndarray]:
-    """Two calibrated views and the weights that combine their scores.
+@dataclass
+class Model:
+    """Both views, the weights that combine their scores, and the share of good labels."""
 
-    `views` and `pool` hold both views' features of labelled and unlabelled documents. Every fourth
-    labelled document is kept aside for calibration.
-    """
-    aside = np.arange(len(y)) % 4 == 3
-    if len(set(y[aside])) < 2 or len(set(y[~aside])) < 2:
-        aside = np.zeros(len(y), bool)
-    check = aside if aside.any() else ~aside
-    taught = [(x[~aside], y[~aside]) for x in views]
-    free = np.ones(len(pool[0]), bool)
-    fitted: list[View] = []
-    for step in range(ROUNDS + 1):
-        fitted = [fit_view(x, labels) for x, labels in taught]
-        for view, x in zip(fitted, views, strict=True):
-            view.scale, view.shift = _calibrate(view.score(x[check])[:, None], y[check])
-        if step == ROUNDS or not free.any():
-            break
-        for i, view in enumerate(fitted):
-            odds = _probability(view.score(pool[i]))
-            surest = np.argsort(-np.abs(odds - 0.5), kind="stable")
-            chosen = surest[free[surest] & (np.maximum(odds, 1 - odds)[surest] >= SURE)][:HANDED_ON]
-            x, labels = taught[1 - i]
-            taught[1 - i] = np.vstack([x, pool[1 - i][chosen]]), np.append(labels, (odds[chosen] > 0.5).astype(float))
-            free[chosen] = False
-    scores = np.column_stack([view.score(x[check]) for view, x in zip(fitted, views, strict=True)])
-    return fitted, _calibrate(scores, y[check])
-
-
-def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Features of the documents to learn from, with their label or null."""
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().join(marked, "doc_id", "left")
-    known = ids.where("quality IS NOT NULL").orderBy(*order).limit(LABELLED)
-    chosen = known.union(ids.where("quality IS NULL").orderBy(*order).limit(UNLABELLED))
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text", "lang", "source")
-
-    def features(ids: list, quality: list, texts: list, langs: list, sources: list) -> Iterator[tuple]:
-        for doc_id, label, text, lang, source in zip(ids, quality, texts, langs, sources, strict=True):
-            yield doc_id, label, content_features(text or "").tobytes(), page_features(text or "", lang, source).tobytes()
-
-    return map_rows(rows, features, f"doc_id bigint, quality int, {FEATURES}")
+    content: View
+    page: View
+    combined: np.ndarray
+
+    def probabilities(self, text: str | None, lang: str | None, source: str | None) -> tuple[float, float, float]:
+        """Of good quality: by content, by page, and by both together."""
+        one = self.content.score(content_features(text or ""))
+        other = self.page.score(page_features(text or "", lang, source))
+        both = np.clip(self.combined @ [one, other, 1.0], -20, 20)
+        return float(_probability(one)), float(_probability(other)), float(_probability(both))
+
+
+def _taught(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Features of the documents `chosen` (doc_id, quality, teacher) to learn from; `teacher` is the view
+    that labelled them, or null. There are at most as many as the constants above allow."""
+
+    def features(ids: list, quality: list, teacher: list, texts: list, langs: list, sources: list) -> Iterator[tuple]:
+        for doc_id, label, view, text, lang, source in zip(ids, quality, teacher, texts, langs, sources, strict=True):
+            yield doc_id, label, view, content_features(text or "").tobytes(), page_features(text or "", lang, source).tobytes()
+
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "teacher", "text", "lang", "source")
+    return stored(map_rows(rows, features, f"doc_id bigint, quality int, teacher string, {FEATURES}"), "taught")
+
+
+def _surest(docs: DataFrame, model: Model, known: DataFrame) -> DataFrame:
+    """`doc_id, quality, teacher`: what each view is surest of among all documents but `known`."""
+
+    def rows(ids: list, texts: list, langs: list, sources: list) -> Iterator[tuple]:
+        for doc_id, text, lang, source in zip(ids, texts, langs, sources, strict=True):
+            for teacher, p in zip(("content", "page"), model.probabilities(text, lang, source), strict=False):
+                if max(p, 1 - p) >= SURE:
+                    yield doc_id, int(p > 0.5), teacher, abs(p - 0.5), crc32((source or "").encode()) % KINDS
+
+    sure = map_rows(docs, rows, "doc_id bigint, quality int, teacher string, certainty double, kind int").join(known, "doc_id", "left_anti")
+    alike = Window.partitionBy("teacher", "quality", "kind").orderBy(F.desc("certainty"), F.xxhash64("doc_id"), "doc_id")
+    return sure.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= SUREST).select("doc_id", "quality", "teacher")
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The MODEL of a sample; without weights if its labels don't show both classes."""
+    """The MODEL of the `_taught` documents; without weights if the labels don't show both classes. Every
+    fourth labelled document is kept aside for calibration."""
     held = list(batches)
     if not held:
         return
     rows = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in ("doc_id", "content", "page")])
     del held
-    known = rows.filter(pc.is_valid(rows["quality"]))
+    known = rows.filter(pc.is_null(rows["teacher"]))
     y = known["quality"].to_numpy().astype(float)
     model = {"share": float(y.mean()) if len(y) else 1.0, "content": None, "page": None, "combined": None}
     if len(set(y)) == 2:
-
-        def matrix(some: pa.Table, view: str, width: int) -> np.ndarray:
-            return np.frombuffer(b"".join(some[view].to_pylist()), np.float32).reshape(some.num_rows, width)
-
-        free = rows.filter(pc.is_null(rows["quality"]))
-        views, pool = [(matrix(some, "content", CONTENT), matrix(some, "page", PAGE)) for some in (known, free)]
-        fitted, combined = co_train(views, y, pool)
-        content, page = [[*view.weights, view.bias, view.scale, view.shift] for view in fitted]
-        model |= {"content": content, "page": page, "combined": combined}
+        aside = np.arange(len(y)) % 4 == 3
+        if len(set(y[aside])) < 2 or len(set(y[~aside])) < 2:
+            aside = np.zeros(len(y), bool)
+        check = aside if aside.any() else ~aside
+        scores = []
+        for view, other, width in (("content", "page", CONTENT), ("page", "content", PAGE)):
+
+            def matrix(some: pa.Table) -> np.ndarray:
+                return np.frombuffer(b"".join(some[view].to_pylist()), np.float32).reshape(some.num_rows, width)
+
+            handed = rows.filter(pc.fill_null(pc.equal(rows["teacher"], other), False))
+            x = matrix(known)
+            fitted = fit_view(np.vstack([x[~aside], matrix(handed)]), np.append(y[~aside], handed["quality"].to_numpy().astype(float)))
+            fitted.scale, fitted.shift = _calibrate(fitted.score(x[check])[:, None], y[check])
+            scores.append(fitted.score(x[check]))
+            model[view] = [*fitted.weights, fitted.bias, fitted.scale, fitted.shift]
+        model["combined"] = _calibrate(np.column_stack(scores), y[check])
     numbers = pa.list_(pa.float64())
     schema = pa.schema([("share", pa.float64()), ("content", numbers), ("page", numbers), ("combined", numbers)])
     yield pa.RecordBatch.from_pylist([model], schema=schema)
 
 
+def co_train(docs: DataFrame, labels: DataFrame) -> tuple[Model | None, float]:
+    """The model of `docs` (doc_id, text, lang, source), of which `labels` (doc_id, quality 0 or 1) covers
+    some, and the share of good labels. No model when the labels don't show both classes."""
+    docs = docs.select("doc_id", "text", "lang", "source").where("doc_id IS NOT NULL")
+    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    held = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    taught, known = _taught(docs, held.withColumn("teacher", F.lit(None).cast("string"))), known.select("doc_id")
+    for step in range(ROUNDS + 1):
+        found = taught.repartition(1).mapInArrow(_learn, MODEL).first()
+        if found is None or found.combined is None:
+            return None, found.share if found else 1.0
+        content, page = [View(np.array(view[:-3]), *view[-3:]) for view in (found.content, found.page)]
+        model = Model(content, page, np.array(found.combined))
+        if step < ROUNDS:
+            more = stored(_surest(docs, model, known), "surest")
+            if more.isEmpty():
+                break
+            taught, known = taught.union(_taught(docs, more)), known.union(more.select("doc_id"))
+    return model, found.share
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`doc_id, text_score, page_score, score, kept` for every row of `docs` (doc_id, text, lang,
     source): the views' and the combined probability of good quality; kept from one half on.
@@ -191,26 +218,30 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     is nothing to learn: every score is the share of good labels (1 without any) and all are kept.
     A null text is empty; null languages and sources are a class of their own.
     """
-    model = _sample(docs, labels).repartition(1).mapInArrow(_learn, MODEL).first()
-    if model is None or model.combined is None:
-        share = F.lit(model.share if model else 1.0)
+    model, share = co_train(docs, labels)
+    if model is None:
+        share = F.lit(share)
         return docs.select("doc_id", share.alias("text_score"), share.alias("page_score"), share.alias("score"), F.lit(True).alias("kept"))
 
-    content, layout = [View(np.array(view[:-3]), *view[-3:]) for view in (model.content, model.page)]
-    combined = np.array(model.combined)
-
     def score(ids: list, texts: list, langs: list, sources: list) -> Iterator[tuple]:
-        for doc_id, text, lang, source in zip(ids, texts, langs, sources, strict=True):
-            one = content.score(content_features(text or ""))
-            other = layout.score(page_features(text or "", lang, source))
-            both = float(_probability(np.clip(combined @ [one, other, 1.0], -20, 20)))
-            yield doc_id, float(_probability(one)), float(_probability(other)), both, both >= 0.5
+        for doc_id, *known in zip(ids, texts, langs, sources, strict=True):
+            found = model.probabilities(*known)
+            yield doc_id, *found, found[-1] >= 0.5
 
     scored = docs.select("doc_id", "text", "lang", "source")
     return map_rows(scored, score, "doc_id bigint, text_score double, page_score double, score double, kept boolean")
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` that the classifier keeps, with the columns of `docs`."""
-    rejected = quality_scores(docs, labels).where("NOT kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` that the classifier keeps, with the columns of `docs`. Each row is judged by
+    itself, whether or not it has an id."""
+    model, _ = co_train(docs, labels)
+    if model is None:
+        return docs
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            views = zip(*(batch.column(name).to_pylist() for name in ("text", "lang", "source")), strict=True)
+            yield batch.filter(pa.array([model.probabilities(*view)[-1] >= 0.5 for view in views], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

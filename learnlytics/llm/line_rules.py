@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlytics.llm.common import WHITE_SPACE, WORD, stored
+from learnlytics.llm.common import WHITE_SPACE, WORD, row_key, stored
 
 #: A line in more than this many distinct documents of a host is boilerplate.
 MAX_DOCUMENTS = 10
@@ -161,6 +161,8 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that the rules keep, with the columns of `docs`."""
-    rejected = judge_documents(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` that the rules keep, with the columns of `docs`. Rows are known by their id,
+    source and text together, so ids may be null or repeat."""
+    judged = judge_documents(docs.select(row_key().alias("doc_id"), "source", "text"))
+    rejected = judged.where("NOT kept").select("doc_id").distinct().alias("rejected")
+    return docs.alias("row").join(rejected, row_key("row.") == F.col("rejected.doc_id"), "left_anti")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.llm.common import WORD, stored
+from learnlytics.llm.common import WORD, row_key, stored
 
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
@@ -131,7 +131,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of `docs` as often as the mix takes it, with the columns of `docs`.
-    Expects each doc_id once; rows whose doc_id is null stay out."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(docs.columns)
+
+    Rows are known by their id, source and text together, so ids may be null or repeat. Rows equal in
+    all three share what the mix takes of them: each gets its even part, and some get one more.
+    """
+    taken = mix_sources(docs.select(row_key().alias("doc_id"), "source", "text"))
+    taken = taken.groupBy("doc_id").agg(F.sum("copies").alias("total"), F.count("*").alias("rows")).where("total > 0")
+    one_more = (F.monotonically_increasing_id() % F.col("taken.rows")) < F.col("taken.total") % F.col("taken.rows")
+    times = F.floor(F.col("taken.total") / F.col("taken.rows")) + one_more.cast("int")
+    both = docs.alias("row").join(taken.alias("taken"), row_key("row.") == F.col("taken.doc_id"))
+    whole = F.struct(*[F.col(f"row.`{name}`") for name in docs.columns])
+    return both.select(whole.alias("row"), F.explode(F.array_repeat(F.lit(1), times.cast("int")))).select("row.*")

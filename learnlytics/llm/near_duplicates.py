@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
+from learnlytics.functions.sizing import broadcast_if_bounded
 from learnlytics.llm.common import map_rows, stored
 from learnlytics.llm.components import connected_components
 
@@ -274,6 +275,15 @@ def _verified(pairs: DataFrame, members: DataFrame, similarity: int) -> DataFram
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """`docs` without near-duplicates: of every group the document with the smallest doc_id stays,
-    once. Keeps the columns of `docs`; rows whose doc_id is null stay."""
-    dropped = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    once. Keeps the columns of `docs`. Rows whose doc_id is null are compared with each other only for
+    equal texts."""
+    dropped = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").alias("dropped")
+    kept = docs.alias("row").join(dropped, F.col("row.doc_id") == F.col("dropped.doc_id"), "left_anti")
+    # ids that several rows have are few, so that only these rows are shuffled
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_bounded(repeated).alias("repeated")
+    same = F.col("row.doc_id").eqNullSafe(F.col("repeated.doc_id"))
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").union(once)

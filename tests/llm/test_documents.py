@@ -8,6 +8,7 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
@@ -204,3 +205,46 @@ def test_classifier_holds_on_documents_it_has_not_seen(spark, docs):
     kept = cotraining.accepted_documents(some, labels)
     assert kept.columns == some.columns and kept.count() == sum(found.values())
     assert all(r.kept for r in cotraining.quality_scores(some, labels.limit(0)).collect())
+
+
+def test_views_teach_each_other_about_a_source_without_labels(spark, docs, monkeypatch):
+    def plain(i):
+        return " ".join(words(50, i))
+
+    def bad(i):  # made-up junk that only its letters give away
+        return plain(i).replace("w", "v")
+
+    # what is known of a page tells little: one source has mostly good documents, one mostly bad ones
+    quality = [int((i % 5 > 0) == (i < 400)) for i in range(800)]
+    texts = [plain(i) if good else bad(i) for i, good in enumerate(quality)]
+    labels = spark.createDataFrame(list(enumerate(quality)), "doc_id bigint, quality int")
+    rare = docs([bad(1000 + i) for i in range(41)], "rare", 1000)
+    some = docs(texts[:400], "mostly good").union(docs(texts[400:], "mostly bad", 400)).union(rare)
+    found = {}
+    for rounds in (0, 3):
+        monkeypatch.setattr(cotraining, "ROUNDS", rounds)
+        found[rounds] = {r.doc_id: r.page_score for r in cotraining.quality_scores(some, labels).collect()}[1040]
+    assert found[3] < found[0] - 0.1  # the content view has seen that this source is bad
+
+
+def test_filters_of_a_corpus_keep_rows_whole(spark, docs):
+    """Missing and repeated ids, repeated rows, a very long text and columns with the operators' names."""
+    texts = [letters(60, i) for i in range(80)]
+    some = docs([*texts, letters(200_000, 99), "", None], "a").union(docs(texts[:3], "b"))
+    unnamed = some.limit(5).withColumn("doc_id", F.lit(None).cast("bigint"))
+    some = some.union(unnamed).union(some.where("doc_id = 7")).withColumns({"copies": F.lit(1), "quality": F.lit("q"), "row": F.lit(2), "total": F.lit(3)})
+    labels = spark.createDataFrame([(i, 1) for i in range(9)], "doc_id bigint, quality int")
+    whole = Counter(map(str, some.collect()))
+    both = labels.union(spark.createDataFrame([(81, 0)], labels.schema))
+    for kept in (cotraining.accepted_documents(some, labels), cotraining.accepted_documents(some, both), line_rules.good_documents(some), mixing.mixed_documents(some)):
+        assert kept.columns == some.columns and set(map(str, kept.collect())) <= set(whole)
+    assert Counter(map(str, cotraining.accepted_documents(some, labels).collect())) == whole
+    good = line_rules.good_documents(some).collect()
+    assert all(row.text for row in good) and sum(row.doc_id is None for row in good) == 5
+    once = near_duplicates.one_of_each_group(some)
+    assert once.columns == some.columns and once.where("doc_id = 7").count() == 1
+    copies = Counter(map(str, mixing.mixed_documents(some).collect()))
+    assert any("doc_id=None" in row for row in copies) and all(n <= 3 * whole[row] for row, n in copies.items())
+    empty = some.limit(0)
+    for stage in (line_rules.good_documents, mixing.mixed_documents, near_duplicates.one_of_each_group):
+        assert stage(empty).count() == 0

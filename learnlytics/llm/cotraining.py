@@ -175,7 +175,11 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for view, other, width in (("content", "page", CONTENT), ("page", "content", PAGE)):
 
             def matrix(some: pa.Table) -> np.ndarray:
-                return np.frombuffer(b"".join(some[view].to_pylist()), np.float32).reshape(some.num_rows, width)
+                column = some[view].combine_chunks()
+                if not len(column):
+                    return np.empty((0, width), np.float32)
+                starts = np.frombuffer(column.buffers()[1], np.int32)[column.offset :]
+                return np.frombuffer(column.buffers()[2], np.float32, len(column) * width, starts[0]).reshape(-1, width)
 
             handed = rows.filter(pc.fill_null(pc.equal(rows["teacher"], other), False))
             x = matrix(known)
@@ -187,6 +191,8 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = pa.list_(pa.float64())
     schema = pa.schema([("share", pa.float64()), ("content", numbers), ("page", numbers), ("combined", numbers)])
     yield pa.RecordBatch.from_pylist([model], schema=schema)
+    del rows, known
+    pa.default_memory_pool().release_unused()  # this process goes on to other tasks
 
 
 def co_train(docs: DataFrame, labels: DataFrame) -> tuple[Model | None, float]:
@@ -241,7 +247,9 @@ def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            views = zip(*(batch.column(name).to_pylist() for name in ("text", "lang", "source")), strict=True)
-            yield batch.filter(pa.array([model.probabilities(*view)[-1] >= 0.5 for view in views], pa.bool_()))
+            for at in range(0, batch.num_rows, 64):  # few whole texts at a time
+                part = batch.slice(at, 64)
+                views = zip(*(part.column(name).to_pylist() for name in ("text", "lang", "source")), strict=True)
+                yield part.filter(pa.array([model.probabilities(*view)[-1] >= 0.5 for view in views], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

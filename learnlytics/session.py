@@ -13,19 +13,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting (as in tests) gets a fresh folder, recorded in the
-    setting so every later call agrees on it. On a cluster the setting is required: a folder on
-    one machine would not be seen by the executors, nor survive the loss of that machine.
+    A local-mode session without the setting (as in tests) gets a fresh folder, kept as the context's
+    checkpoint folder so that every later call agrees on it. On a cluster the setting is required: a
+    folder on one machine would not be seen by the executors, nor survive the loss of that machine.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="learnlytics-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    if not root and not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="learnlytics-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

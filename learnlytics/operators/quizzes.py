@@ -15,6 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnlytics.functions.json_rules import as_timestamp
 from learnlytics.functions.numbers import half_up_ratio, tenths
 from learnlytics.functions.sizing import bounded, broadcast_if_bounded
 
@@ -211,11 +212,30 @@ def answer_detail(answers: DataFrame, chapters: DataFrame, courses: DataFrame, m
 PAPER_KEYS = ["paperviewid", "paperviewname", "dt", "dn"]
 
 
-def paper_averages(detail: DataFrame) -> DataFrame:
+def score_histogram(detail: DataFrame) -> DataFrame:
+    """Answer rows per paper view and score: their number ``n``, their seconds spent and how many of
+    them state a time. A NULL score has a bin of its own.
+
+    Exam scores take few values, so a paper has few bins however many answers it has. All reports on
+    scores are read from the bins, and those of several days or loads add up by :func:`add_histograms`.
+    """
+    return detail.groupBy(*PAPER_KEYS, "score").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("spendtime").cast("long")).alias("seconds"),
+        F.count("spendtime").alias("timed"),
+    )
+
+
+def add_histograms(histograms: DataFrame) -> DataFrame:
+    """One histogram from the rows of several."""
+    return histograms.groupBy(*PAPER_KEYS, "score").agg(*[F.sum(c).alias(c) for c in ("n", "seconds", "timed")])
+
+
+def paper_averages(histogram: DataFrame) -> DataFrame:
     """Mean score (decimal(4,1)) and mean time spent (decimal(10,2)) per paper view, half-up."""
-    return detail.groupBy(*PAPER_KEYS).agg(
-        F.sum(tenths(F.col("score"))).alias("_s"), F.count("score").alias("_n"),
-        F.sum(F.col("spendtime").cast("long")).alias("_t"), F.count("spendtime").alias("_m"),
+    score, n = F.col("score"), F.col("n")
+    return histogram.groupBy(*PAPER_KEYS).agg(
+        F.sum(tenths(score) * n).alias("_s"), F.sum(F.when(score.isNull(), 0).otherwise(n)).alias("_n"),
+        F.sum("seconds").alias("_t"), F.sum("timed").alias("_m"),
     ).select(
         "paperviewid", "paperviewname",
         half_up_ratio(F.col("_s"), F.col("_n") * 10, 1, "decimal(10,1)").try_cast("decimal(4,1)").alias("score"),
@@ -224,9 +244,9 @@ def paper_averages(detail: DataFrame) -> DataFrame:
     )
 
 
-def paper_score_range(detail: DataFrame) -> DataFrame:
+def paper_score_range(histogram: DataFrame) -> DataFrame:
     """Highest and lowest score per paper view, as decimal(4,1)."""
-    return detail.groupBy(*PAPER_KEYS).agg(
+    return histogram.groupBy(*PAPER_KEYS).agg(
         F.max("score").try_cast("decimal(4,1)").alias("maxscore"),
         F.min("score").try_cast("decimal(4,1)").alias("minscore"),
     ).select("paperviewid", "paperviewname", "maxscore", "minscore", "dt", "dn")
@@ -258,14 +278,14 @@ def paper_score_segments(detail: DataFrame) -> DataFrame:
     ).select("paperviewid", "paperviewname", "score_segment", "userids", "dt", "dn")
 
 
-def paper_pass_rate(detail: DataFrame, pass_mark: int = 60) -> DataFrame:
+def paper_pass_rate(histogram: DataFrame, pass_mark: int = 60) -> DataFrame:
     """Rows scoring 0..pass_mark (fail) and above it (pass), and the pass rate, per paper view."""
-    s = F.col("score")
+    s, n = F.col("score"), F.col("n")
     return (
-        detail.groupBy(*PAPER_KEYS)
+        histogram.groupBy(*PAPER_KEYS)
         .agg(
-            F.count_if((s >= 0) & (s <= pass_mark)).alias("countdetail"),
-            F.count_if(s > pass_mark).alias("passcount"),
+            F.sum(F.when((s >= 0) & (s <= pass_mark), n).otherwise(0)).alias("countdetail"),
+            F.sum(F.when(s > pass_mark, n).otherwise(0)).alias("passcount"),
         )
         .where((F.col("countdetail") > 0) & (F.col("passcount") > 0))
         .select(
@@ -276,6 +296,66 @@ def paper_pass_rate(detail: DataFrame, pass_mark: int = 60) -> DataFrame:
     )
 
 
+def paper_percentiles(answers: DataFrame) -> DataFrame:
+    """How each member's best score on a paper view compares with everyone else's, per site.
+
+    ``position`` is 1 plus the members with a higher best score; ``percentile`` is the share, in
+    percent, of the other members with a lower one (NULL for the only member). Answers without a
+    site, member, paper view or score don't count. Positions come from a histogram of the best
+    scores, so a paper's members are never gathered and sorted in one task; the join back to them
+    is one that adaptive execution broadcasts when the histogram is small and splits when a paper is hot.
+    """
+    key = ["dn", "paperviewid"]
+    best = answers.dropna(subset=[*key, "userid", "score"]).groupBy(*key, "userid").agg(F.max("score").alias("best_score"))
+    bins = best.groupBy(*key, "best_score").agg(F.count(F.lit(1)).alias("n"))
+    paper = Window.partitionBy(*key)
+    up_to = F.sum("n").over(paper.orderBy("best_score").rowsBetween(Window.unboundedPreceding, 0))
+    bins = bins.select(*key, "best_score", "n", F.sum("n").over(paper).alias("members"), up_to.alias("up_to"))
+    return best.join(bins, [*key, "best_score"]).select(
+        *key, "userid", "best_score", "members", (F.col("members") - F.col("up_to") + 1).alias("position"),
+        F.try_divide((F.col("up_to") - F.col("n")) * 100.0, F.col("members") - 1).alias("percentile"),
+    )
+
+
+DAY_SECONDS = 86_400
+
+
+def exam_peak_load(answers: DataFrame) -> DataFrame:
+    """The highest number of members at work on exams at one moment, per site and UTC day, and the
+    first moment with it.
+
+    An answer means work for its ``spendtime`` seconds before ``lasttime``. The work is cut at
+    midnight, then swept twice over its beginnings and ends: per member and day, so that overlapping
+    answers count once, and per site and day, adding one where a member begins and taking one where
+    one ends. Both sweeps run over sums per second: at most 86,400 rows reach one window, however
+    many answers a member or site has. Answers without a site, member, real time or positive duration
+    don't count.
+    """
+    written = F.regexp_like(F.col("lasttime"), F.lit(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"))
+    until = F.unix_timestamp(F.when(written, as_timestamp(F.col("lasttime"))))
+    work = answers.where("dn IS NOT NULL AND userid IS NOT NULL AND spendtime > 0").select(
+        "dn", "userid", (until - F.col("spendtime")).alias("since"), until.alias("until")).where("until IS NOT NULL")
+    first, last = F.floor(F.col("since") / DAY_SECONDS), F.floor((F.col("until") - 1) / DAY_SECONDS)
+    work = work.withColumn("day", F.explode(F.sequence(first, last)))
+    midnight = F.col("day") * DAY_SECONDS
+    work = work.groupBy("dn", "day", "userid", F.greatest("since", midnight).alias("since")).agg(
+        F.max(F.least(F.col("until"), midnight + DAY_SECONDS)).alias("until"))
+
+    member = Window.partitionBy("dn", "day", "userid").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    busy_until = F.coalesce(F.max("until").over(member), F.col("since"))
+    new = work.withColumn("since", F.greatest("since", busy_until)).where("since < until")
+    changes = new.select("dn", "day", F.explode(F.array(
+        F.struct(F.col("since").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("c"))
+    changes = changes.groupBy("dn", "day", "c.at").agg(F.sum("c.change").alias("change"))
+    site = Window.partitionBy("dn", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max(F.struct(F.col("members"), -F.col("at")))
+    return changes.withColumn("members", F.sum("change").over(site)).groupBy("dn", "day").agg(peak.alias("peak")).select(
+        "dn", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("peak.members").alias("peak_members"),
+        F.timestamp_seconds(-F.col("peak.col2")).alias("peak_time"),
+    )
+
+
 def question_error_rate(detail: DataFrame) -> DataFrame:
     """Wrong and right answer rows and the error rate per question; both counts above zero."""
     flag = F.col("user_question_answer")
@@ -297,17 +377,19 @@ SCORER_COLUMNS = [
 ]
 
 
-def _scorers(detail: DataFrame, descending: bool, top: int, broadcast_ranked: bool | None = None) -> DataFrame:
+def _scorers(detail: DataFrame, descending: bool, top: int, broadcast_ranked: bool | None,
+             histogram: DataFrame | None) -> DataFrame:
     """Rows holding one of the ``top`` best (or worst) distinct scores of each paper view.
 
     Distinct (paper, score) pairs are ranked first: a paper has few distinct scores however
     many answers it has, so the ranking never gathers a hot paper's rows in one task. The ranked
     pairs, at most ``top`` per paper view, are joined back to the rows by broadcast, so the rows
     are never shuffled onto a hot (paper, score) key. Callers that know the number of paper views
-    is bounded pass ``broadcast_ranked``; otherwise the ranked pairs are counted first.
+    is bounded pass ``broadcast_ranked``; otherwise the ranked pairs are counted first. With a stored
+    ``histogram`` of the same rows, the pairs are read from it and the rows only once.
     """
     order = F.col("score").desc_nulls_last() if descending else F.col("score").asc_nulls_first()
-    pairs = detail.select("paperviewid", "score").distinct()
+    pairs = (detail if histogram is None else histogram).select("paperviewid", "score").distinct()
     ranked = (
         pairs.withColumn("rk", F.dense_rank().over(Window.partitionBy("paperviewid").orderBy(order)))
         .where(F.col("rk") <= top)
@@ -321,14 +403,16 @@ def _scorers(detail: DataFrame, descending: bool, top: int, broadcast_ranked: bo
     return detail.join(ranked, cond).select(*SCORER_COLUMNS)
 
 
-def paper_top_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool | None = None) -> DataFrame:
+def paper_top_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool | None = None,
+                      histogram: DataFrame | None = None) -> DataFrame:
     """Rows with one of the ``top`` highest distinct scores per paper view (NULL lowest)."""
-    return _scorers(detail, True, top, broadcast_ranked)
+    return _scorers(detail, True, top, broadcast_ranked, histogram)
 
 
-def paper_bottom_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool | None = None) -> DataFrame:
+def paper_bottom_scorers(detail: DataFrame, top: int = 3, broadcast_ranked: bool | None = None,
+                      histogram: DataFrame | None = None) -> DataFrame:
     """Rows with one of the ``top`` lowest distinct scores per paper view (NULL lowest)."""
-    return _scorers(detail, False, top, broadcast_ranked)
+    return _scorers(detail, False, top, broadcast_ranked, histogram)
 
 
 DIM_KEYS = {"course": "sitecourseid", "chapter": "chapterid", "major": "majorid", "paper": "paperviewid", "question": "questionid"}

@@ -47,6 +47,7 @@ QUIZ_REPORT_TABLES = {
     "paper_top_scorers": "ads_top3_userdetail",
     "paper_bottom_scorers": "ads_low3_userdetail",
 }
+HISTOGRAM_REPORTS = {"paper_averages", "paper_score_range", "paper_pass_rate"}
 QUIZ_SUMMARY_TABLES = {
     "chapter": "dws_qz_chapter", "course": "dws_qz_course", "major": "dws_qz_major",
     "paper": "dws_qz_paper", "question": "dws_qz_question", "answer_detail": "dws_user_paper_detail",
@@ -342,13 +343,22 @@ def _profile_schema(inputs):
 def quiz_reports(spark: SparkSession, warehouse: str, inputs, day: str) -> DataFrame:
     """The seven exam reports of ``day``.
 
-    Six read the written answer detail of the day and overwrite its partitions. The top-scorer report
+    Six read the written answer detail of the day and overwrite its partitions; what they need of its
+    scores comes from one histogram, stored first. The top-scorer report
     ranks the answers of every day in the input, whichever days were loaded before, so its table is
     replaced whole.
     """
     q = QuizInputs(spark, "", inputs)
     stored = read_table(spark, f"{warehouse}/{QUIZ_SUMMARY_TABLES['answer_detail']}", q.detail_schema())
     detail = stored.where(F.col("dt") == F.lit(day))
+    path = fresh_dir(spark, "score-histogram")
+    Q.score_histogram(detail).write.parquet(path)
+    histogram = spark.read.parquet(path)
+
+    def report(name):
+        if name == "paper_bottom_scorers":
+            return Q.paper_bottom_scorers(detail, histogram=histogram)
+        return getattr(Q, name)(histogram if name in HISTOGRAM_REPORTS else detail)
 
     def task(name, table):
         path = f"{warehouse}/{table}"
@@ -358,7 +368,7 @@ def quiz_reports(spark: SparkSession, warehouse: str, inputs, day: str) -> DataF
                 df.write.mode("overwrite").partitionBy("dt", "dn").parquet(path)
                 return partition_counts(spark, path, df.schema, table)
             return replace_whole
-        df = getattr(Q, name)(detail)
+        df = report(name)
         return lambda: _only(_write_and_count(spark, df, path, table), day)
 
     return _by_dn(_union(run_concurrently(task(n, t) for n, t in QUIZ_REPORT_TABLES.items())))

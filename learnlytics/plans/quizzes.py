@@ -96,14 +96,18 @@ def _report(spark: SparkSession, source_dir: str, day: str | None, fn) -> DataFr
     return fn(q.answer_detail(q.default_day(day)))
 
 
+def _score_report(spark: SparkSession, source_dir: str, day: str | None, fn) -> DataFrame:
+    return _report(spark, source_dir, day, lambda detail: fn(Q.score_histogram(detail)))
+
+
 def paper_averages(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
     """Average score and time spent per paper view on ``day``."""
-    return _report(spark, source_dir, day, Q.paper_averages)
+    return _score_report(spark, source_dir, day, Q.paper_averages)
 
 
 def paper_score_range(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
     """Highest and lowest score per paper view on ``day``."""
-    return _report(spark, source_dir, day, Q.paper_score_range)
+    return _score_report(spark, source_dir, day, Q.paper_score_range)
 
 
 def paper_score_segments(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
@@ -124,7 +128,7 @@ def answer_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def paper_pass_rate(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
     """Fail and pass counts and pass rate per paper view on ``day``."""
-    return _report(spark, source_dir, day, Q.paper_pass_rate)
+    return _score_report(spark, source_dir, day, Q.paper_pass_rate)
 
 
 def question_error_rate(spark: SparkSession, source_dir: str, day: str | None = None) -> DataFrame:
@@ -147,7 +151,17 @@ def paper_top_scorers(spark: SparkSession, source_dir: str, day: str | None = No
 def quiz_report_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pass-rate report of every day of the history, computed in one pass."""
     q = QuizInputs(spark, source_dir)
-    return Q.paper_pass_rate(q.answer_detail(None))
+    return Q.paper_pass_rate(Q.score_histogram(q.answer_detail(None)))
+
+
+def paper_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each member's best score on each paper view beside everyone else's, over all days."""
+    return Q.paper_percentiles(Sources(spark, source_dir).clean("clean_answer"))
+
+
+def exam_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many members work on exams at once at most, per site and day."""
+    return Q.exam_peak_load(Sources(spark, source_dir).clean("clean_answer"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
@@ -308,3 +322,28 @@ JOIN dim_chapter c ON an.chapterid = c.chapterid AND an.dt = c.dt AND an.dn = c.
 JOIN dim_major m ON an.majorid = m.majorid AND an.dt = m.dt AND an.dn = m.dn
 JOIN dim_paper p ON an.paperviewid = p.paperviewid AND an.dt = p.dt AND an.dn = p.dn
 JOIN dim_question q ON an.questionid = q.questionid AND an.dt = q.dt AND an.dn = q.dn"""
+
+PAPER_PERCENTILES_SQL = f"""
+WITH best AS (
+  SELECT dn, paperviewid, userid, max(score) AS best_score FROM ({_sql.cleaned("clean_answer")})
+  WHERE dn IS NOT NULL AND paperviewid IS NOT NULL AND userid IS NOT NULL AND score IS NOT NULL GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY dn, paperviewid) AS members,
+  rank() OVER (PARTITION BY dn, paperviewid ORDER BY best_score DESC) AS position,
+  CASE WHEN count(*) OVER (PARTITION BY dn, paperviewid) > 1
+    THEN 100 * percent_rank() OVER (PARTITION BY dn, paperviewid ORDER BY best_score) END AS percentile
+FROM best"""
+# Counts the members at work at every moment when one begins, straight from the definition.
+EXAM_PEAK_LOAD_SQL = f"""
+WITH work AS (
+  SELECT DISTINCT dn, userid, moment - to_seconds(spendtime) AS since, moment AS until
+  FROM (SELECT *, CASE WHEN regexp_full_match(lasttime, '[0-9]{{4}}(-[0-9]{{2}}){{2}} [0-9]{{2}}(:[0-9]{{2}}){{2}}')
+          THEN try_strptime(lasttime, '%Y-%m-%d %H:%M:%S') END AS moment FROM ({_sql.cleaned("clean_answer")}))
+  WHERE dn IS NOT NULL AND userid IS NOT NULL AND moment IS NOT NULL AND spendtime > 0),
+moments AS (
+  SELECT dn, since AS moment FROM work
+  UNION SELECT dn, unnest(range(date_trunc('day', since) + INTERVAL 1 DAY, until, INTERVAL 1 DAY)) FROM work),
+counts AS (
+  SELECT m.dn, m.moment, count(DISTINCT userid) AS n FROM moments m
+  JOIN work w ON w.dn = m.dn AND w.since <= m.moment AND m.moment < w.until GROUP BY ALL)
+SELECT dn, CAST(moment AS DATE) AS day, max(n) AS peak_members, arg_min(moment, (-n, moment)) AS peak_time
+FROM counts GROUP BY ALL"""

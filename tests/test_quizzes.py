@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 from builders import logs
+from helpers import rows
 
 from learnlytics.operators import quizzes as Q
 
@@ -21,6 +22,7 @@ def _detail(spark, scores=SCORES, day=DAY):
 
 def test_paper_averages_range_and_pass_rate(spark):
     d = _detail(spark)
+    d = Q.score_histogram(d)
     avg = Q.paper_averages(d).first()
     assert avg.score == Decimal("60.0") and avg.spendtime == Decimal("104.00")
     rng = Q.paper_score_range(d).first()
@@ -31,9 +33,39 @@ def test_paper_averages_range_and_pass_rate(spark):
 
 def test_half_up_means_are_exact(spark):
     d = _detail(spark, {1: "0.1", 2: "0.0"})  # mean 0.05 rounds up
-    assert Q.paper_averages(d).first().score == Decimal("0.1")
+    assert Q.paper_averages(Q.score_histogram(d)).first().score == Decimal("0.1")
     d = _detail(spark, {1: "-0.1", 2: "0.0"})  # made-up negative score: half rounds away from zero
-    assert Q.paper_averages(d).first().score == Decimal("-0.1")
+    assert Q.paper_averages(Q.score_histogram(d)).first().score == Decimal("-0.1")
+
+
+def test_histograms_of_parts_add_up(spark):
+    one, two = _detail(spark), _detail(spark, {1: "60", 8: None, 9: "33.3"})
+    parts = Q.add_histograms(Q.score_histogram(one).union(Q.score_histogram(two)))
+    assert rows(parts) == rows(Q.score_histogram(one.union(two)))
+    stored = Q.paper_top_scorers(one, histogram=Q.score_histogram(one))
+    assert rows(stored) == rows(Q.paper_top_scorers(one))
+
+
+def test_percentiles_share_positions(spark):
+    scores = [(1, "90"), (2, "80"), (2, "10"), (3, "80"), (4, "50"), (4, "50"), (5, None), (None, "99")]
+    data = [("webA", 1, u, s) for u, s in scores] + [("webA", 2, 1, "5"), (None, 1, 1, "5")]
+    answers = spark.createDataFrame(data, "dn string, paperviewid int, userid int, s string")
+    answers = answers.withColumn("score", answers.s.cast("decimal(10,1)"))
+    got = [(r.paperviewid, r.userid, r.members, r.position, r.percentile and round(r.percentile, 2))
+           for r in Q.paper_percentiles(answers).orderBy("paperviewid", "userid").collect()]
+    assert got == [(1, 1, 4, 1, 100.0), (1, 2, 4, 2, 33.33), (1, 3, 4, 2, 33.33), (1, 4, 4, 4, 0.0), (2, 1, 1, 1, None)]
+
+
+def test_peak_load_counts_members_once_and_cuts_at_midnight(spark):
+    data = [
+        (1, "2024-07-01 10:05:00", 300), (2, "2024-07-01 10:06:00", 120), (3, "2024-07-01 10:07:00", 120),
+        (1, "2024-07-01 10:05:00", 300), (1, "2024-07-01 10:04:30", 200),  # repeated and overlapping
+        (4, "2024-07-04 00:00:00", 86400 + 60),  # from the 2nd to the end of the 3rd
+        (5, "2024-02-30 10:00:00", 9), (5, "soon", 9), (5, None, 9), (5, "2024-07-09 10:00:00", 0), (None, "2024-07-09 10:00:00", 5),
+    ]
+    answers = spark.createDataFrame([("webA", *r) for r in data], "dn string, userid int, lasttime string, spendtime int")
+    got = [(str(r.day), r.peak_members, str(r.t)) for r in Q.exam_peak_load(answers).selectExpr("*", "cast(peak_time AS string) t").orderBy("day").collect()]
+    assert got == [("2024-07-01", 2, "2024-07-01 10:04:00"), ("2024-07-02", 1, "2024-07-02 23:59:00"), ("2024-07-03", 1, "2024-07-03 00:00:00")]
 
 
 def test_score_segments(spark):

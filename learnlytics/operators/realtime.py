@@ -7,13 +7,18 @@ over a micro-batch, over a stream with Spark's state store, or over the whole hi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from heapq import heappop, heappush
+from itertools import pairwise
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions import json_rules as J
 from learnlytics.functions.ipv4 import ipv4_to_long
 from learnlytics.functions.numbers import percent_text
 from learnlytics.functions.sizing import BROADCAST_MAX_BYTES, bounded
+from learnlytics.session import fresh_dir
 
 REGISTER_TOPIC = "register_topic"
 ANSWER_TOPIC = "qz_log"
@@ -299,10 +304,51 @@ def page_conversion(totals: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ IP ranges to provinces
 
+def _narrowest_ranges(block: pd.DataFrame) -> pd.DataFrame:
+    """The ranges of one block cut into disjoint ones: a sweep over their ends, with the ranges that hold
+    the current address in a heap, narrowest first."""
+    rows = sorted(zip(block["width"], block["ip_start"], block["province"], block["lo"], block["hi"], strict=True), key=lambda r: r[3])
+    ends = sorted({*block["lo"], *(block["hi"] + 1)})
+    waiting, held, cut = iter(rows), [], []
+    row = next(waiting, None)
+    for at, upto in pairwise(ends):
+        while row is not None and row[3] <= at:
+            heappush(held, row)
+            row = next(waiting, None)
+        while held and held[0][4] < at:
+            heappop(held)
+        if held:
+            cut.append((at, upto - 1, held[0][2]))
+    return pd.DataFrame(cut, columns=["ip_start", "ip_end", "province"])
+
+
+def disjoint_ranges(ranges: DataFrame) -> DataFrame:
+    """``ranges`` such that no address is in two of them: the narrowest range that holds it wins, then the
+    one that starts first, then the first province. Ranges without an end, or that end before they
+    start, hold nothing.
+
+    Overlaps are looked for within /16 blocks. Without any, the ranges are returned as they are;
+    otherwise they are cut block by block and stored, so that a stream does not cut them again for
+    each batch.
+    """
+    first = F.col("block") * 65536
+    blocks = range_blocks(ranges.where("ip_start <= ip_end")).select(
+        "block", "ip_start", F.coalesce("province", F.lit(UNKNOWN_PROVINCE)).alias("province"),
+        (F.col("ip_end") - F.col("ip_start")).alias("width"),
+        F.greatest("ip_start", first).alias("lo"), F.least("ip_end", first + 65535).alias("hi"))
+    before = Window.partitionBy("block").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    if blocks.select((F.max("hi").over(before) >= F.col("lo")).alias("shared")).where("shared").isEmpty():
+        return ranges
+    path = fresh_dir(ranges.sparkSession, "ip-ranges")
+    schema = "ip_start long, ip_end long, province string"
+    blocks.distinct().groupBy("block").applyInPandas(_narrowest_ranges, schema).write.parquet(path)
+    return ranges.sparkSession.read.schema(schema).parquet(path)
+
+
 def range_blocks(ranges: DataFrame) -> DataFrame:
     """Each inclusive IP range once per /16 block it touches: ``block, ip_start, ip_end, province``.
 
-    Ranges do not overlap, so the table has at most ``ranges + 65,536`` rows whatever the
+    When ranges do not overlap (see :func:`disjoint_ranges`), the table has at most ``ranges + 65,536`` rows whatever the
     number of events; it is joined on the block and then filtered by the exact bounds.
     """
     return ranges.select(
@@ -317,7 +363,8 @@ def ranges_broadcastable(ranges: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES
 
 
 def ip_province_join(events: DataFrame, ranges: DataFrame, broadcast_ranges: bool = False) -> DataFrame:
-    """Each event with the province of the range holding its IPv4 address, else ``unknown``.
+    """Each event with the province of the range holding its IPv4 address, else ``unknown``. An event
+    in several ranges repeats; :func:`disjoint_ranges` prevents that.
 
     An equi-join on the /16 block followed by the exact ``between`` test replaces a nested-loop
     range join. The block table is bounded (see :func:`range_blocks`) and broadcast when

@@ -16,20 +16,45 @@ def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).text(archive_root).select("topic", "dt", from_line("value").alias("value"))
 
 
+def plan_files(sizes: dict[str, int], target_bytes: int, files_per_topic: int | None = None) -> tuple[dict[str, tuple[int, int]], int]:
+    """Which tasks write each topic, as (first task, number of tasks), and the number of all tasks.
+
+    A topic gets as many files as it has whole or begun ``target_bytes``, or ``files_per_topic``, each
+    from a task of its own. Topics of one file are packed, largest first, into the first task with room.
+    """
+    plan, room, tasks = {}, {}, 0
+    for topic, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        files = files_per_topic or max(1, -(-size // target_bytes))
+        task = next((t for t, free in room.items() if free >= size), None) if files == 1 else None
+        if task is None:
+            task, tasks = tasks, tasks + files
+            if files == 1:
+                room[task] = target_bytes
+        if files == 1:
+            room[task] -= size
+        plan[topic] = (task, files)
+    return plan, tasks
+
+
 def compact_archive(spark: SparkSession, archive_root: str, day: str, out_root: str,
-                    files_per_topic: int = 1) -> DataFrame:
-    """Rewrite day ``day`` of the archive under ``out_root`` in at most ``files_per_topic`` files
-    per topic; the original archive is only read, and other days under ``out_root`` stay as they
-    are. Returns the day's compacted copy read back.
+                    files_per_topic: int | None = None, target_bytes: int = 256 << 20) -> DataFrame:
+    """Rewrite day ``day`` of the archive under ``out_root`` in files of about ``target_bytes`` of text, or in
+    at most ``files_per_topic`` files per topic; the original archive is only read, and other days under
+    ``out_root`` stay as they are. Returns the day's compacted copy read back.
 
-    Rows are spread over ``files_per_topic`` groups per topic by a hash of the value, and each
-    group is written by one task, so no topic gets more files than asked for.
+    The messages of a topic are dealt out in turn to its files, so these are of about equal size even
+    when one message makes up much of the topic. The turn follows the place of a message in the
+    archive, which a repeated task finds again.
     """
-    arc = read_archive(spark, archive_root).where(F.col("dt") == F.lit(day))
-    spread = F.pmod(F.xxhash64("value"), F.lit(files_per_topic))
+    day_rows = read_archive(spark, archive_root).where(F.col("dt") == F.lit(day))
+    sizes = day_rows.groupBy("topic").agg(F.sum(F.octet_length("value")))  # one row per topic
+    plan, tasks = plan_files(dict(map(tuple, sizes.collect())), target_bytes, files_per_topic)
+    if plan:
+        places = spark.createDataFrame([(t, first, n) for t, (first, n) in plan.items()], "topic string, first int, files int")
+        turn = F.pmod(F.monotonically_increasing_id(), F.col("files")).cast("int")
+        day_rows = day_rows.join(F.broadcast(places), "topic").repartitionById(tasks, F.col("first") + turn)
     (
-        arc.repartition(F.col("topic"), spread)
-        .select(as_line("value").alias("value"), "topic", "dt")
+        day_rows.select(as_line("value").alias("value"), "topic", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "dt")

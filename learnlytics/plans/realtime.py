@@ -128,7 +128,8 @@ def page_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def locate(events: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Range join, broadcasting the block table only when its size is within bounds."""
+    """Range join, one province per event, broadcasting the block table only when its size is within bounds."""
+    ranges = R.disjoint_ranges(ranges)
     return R.ip_province_join(events, ranges, broadcast_ranges=R.ranges_broadcastable(ranges))
 
 

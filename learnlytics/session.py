@@ -23,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
         raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root or tempfile.mkdtemp(prefix="learnlytics-"))
-    return (root or context.getCheckpointDir()).rstrip("/")
+    return (root or context.getCheckpointDir().removeprefix("file:")).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

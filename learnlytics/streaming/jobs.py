@@ -119,6 +119,7 @@ def start_page_metrics(records: DataFrame, ranges: DataFrame, serving_root: str,
     jump_rate = VersionedTable(spark, f"{serving_root}/page_jump_rate", ["page_id"])
     provinces = VersionedTable(spark, f"{serving_root}/tmp_city_num_detail", ["province"])
     top = VersionedTable(spark, f"{serving_root}/top_city_num", ["province"])
+    ranges = R.disjoint_ranges(ranges)
     located = R.ip_province_join(R.page_events(records), ranges, R.ranges_broadcastable(ranges))
     state = R.page_view_state(located, "page_id", "province")
 

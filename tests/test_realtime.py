@@ -1,4 +1,5 @@
 import datetime as dt
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -81,6 +82,22 @@ def test_range_join_matches_both_ends_and_unknown(spark):
     assert "NestedLoop" not in plan
 
 
+def test_the_narrowest_of_overlapping_ranges_wins(spark):
+    schema = "ip_start long, ip_end long, province string"
+    apart = spark.createDataFrame([(0, 9, "a"), (10, 70000, "b")], schema)
+    assert R.disjoint_ranges(apart) is apart
+    random = Random(5)
+    found = [(0, 200000, "all"), (65000, 66000, "x"), (65000, 66000, "x"), (65000, 66000, "w"), (9, 3, "none"), (None, 7, "none")]
+    for i in range(60):
+        start = random.randrange(64000, 67000)
+        found.append((start, start + random.randrange(600), f"p{i}"))
+    cut = R.disjoint_ranges(spark.createDataFrame(found, schema)).collect()
+    held = [r for r in found if r[0] is not None and r[0] <= r[1]]
+    for at in [0, 9, 63999, *range(64000, 67700, 7), 65535, 65536, 200000, 200001]:
+        best = min(((hi - lo, lo, p) for lo, hi, p in held if lo <= at <= hi), default=None)
+        assert [r.province for r in cut if r.ip_start <= at <= r.ip_end] == ([best[2]] if best else []), at
+
+
 def test_merge_running_totals_and_top(spark):
     stored = spark.createDataFrame([("a", 1), ("b", 2)], "province string, num long")
     new = spark.createDataFrame([("b", 5), ("c", 1)], "province string, num long")

@@ -1,9 +1,10 @@
 import datetime as dt
 
 from helpers import rows
+from pyspark.sql import functions as F
 
 from learnlytics.operators import realtime as R
-from learnlytics.plans.archive import compact_archive, read_archive
+from learnlytics.plans.archive import compact_archive, plan_files, read_archive
 from learnlytics.session import fresh_dir
 from learnlytics.sources.topics import TOPIC_SCHEMA, file_stream
 from learnlytics.streaming import jobs
@@ -114,6 +115,25 @@ def test_compaction_writes_at_most_n_files_per_topic(spark):
     assert 1 <= len(files) <= 2
 
 
+def test_compacted_files_are_planned_by_size(spark):
+    import glob
+    import os
+
+    assert plan_files({"a": 250, "b": 60, "c": 50, "d": 40, "e": 0}, 100) == (
+        {"a": (0, 3), "b": (3, 1), "c": (4, 1), "d": (3, 1), "e": (3, 1)}, 5)
+    assert plan_files({"a": 250, "b": 60}, 100, 2) == ({"a": (0, 2), "b": (2, 2)}, 4)
+    root, out, day = fresh_dir(spark, "archive"), fresh_dir(spark, "compacted"), "20240701"
+    values = [("busy", "the same" if i % 2 else f"{i:08}") for i in range(3000)] + [(f"quiet {i}", "x") for i in range(4)]
+    records = spark.createDataFrame(values, "topic string, value string").withColumn("dt", F.lit(day))
+    records.repartition(6).select("value", "topic", "dt").write.partitionBy("topic", "dt").text(root)
+    assert rows(compact_archive(spark, root, day, out, target_bytes=9000)) == rows(records.select("topic", "dt", "value"))
+    files = glob.glob(os.path.join(out, "topic=busy", f"dt={day}", "part-*"))
+    lengths = [spark.read.text(f).count() for f in files]
+    assert len(files) == 3 and max(lengths) - min(lengths) <= 12
+    assert len(glob.glob(os.path.join(out, "topic=quiet*", "*", "part-*"))) == 4
+    assert compact_archive(spark, root, "20240709", out).count() == 0
+
+
 def test_compacting_a_second_day_keeps_the_first(spark):
     values = [f"v{i}\nend" for i in range(40)]  # one message an hour
     whole, chunks = _batches(spark, "qz_log", values, 20)

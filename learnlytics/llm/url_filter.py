@@ -1,6 +1,7 @@
 """URL filter: rules for hosts and paths, and a model for the URLs that no rule covers.
 
-The model is a set of gradient-boosted trees on measures of the URL's text, fitted on labelled URLs.
+The model is a set of gradient-boosted trees on measures of the URL's text and on the runs of four
+characters in its host, fitted on labelled URLs.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,13 @@ RULES = (
 #: Words that name unwanted sites in a host; they label the URLs the model learns from.
 UNWANTED = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "track", "win")
 #: Labelled URLs the model is fitted on, those with the lowest hash.
-LABELLED = 20_000
-TREES, DEPTH = 10, 4
-FEATURES = ["length", "host_length", "depth", "digits", "entropy", "parameters", "hyphens", "labels", "suffix_blocked", "suffix_urls"]
+LABELLED = 10_000
+TREES, DEPTH = 20, 5
+#: Vowels and consonants, and the same moved on by one: makes new words from given ones.
+OTHER_LETTERS = ("aeioubcdfghjklmnpqrstvwxyz", "eiouacdfghjklmnpqrstvwxyzb")
+#: Features that the character runs of a host are hashed to.
+RUNS = 2048
+FEATURES = ["length", "host_length", "depth", "digits", "entropy", "parameters", "labels", "suffix_blocked", "suffix_urls"]
 
 
 def host_of(url: Column) -> Column:
@@ -53,9 +58,37 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def weak_labels(urls: DataFrame) -> DataFrame:
-    """`url, blocked`: 1 where a part of the host, between dots and hyphens, is an unwanted word."""
-    parts = F.split(host_of(F.col("url")), "[.-]")
-    return urls.select("url", F.arrays_overlap(parts, F.array(*map(F.lit, UNWANTED))).cast("double").alias("blocked"))
+    """`url, blocked`: 1 where a part of the host, between dots and hyphens, is an unwanted word.
+
+    Few hosts hold such a word, and those that do have more in common, hyphens for one. So each URL
+    comes again in two made-up forms that leave the word as the only difference: with an unwanted word
+    beside or in place of a part of its host, and with a harmless one, made from that part with other
+    letters.
+    """
+    url = F.col("url")
+    parts = F.split(host_of(url), "[.-]")
+    labelled = urls.select("url", F.arrays_overlap(parts, F.array(*map(F.lit, UNWANTED))).cast("double").alias("blocked"))
+
+    split = r"(?s)^(.*?://)([^/?#]*)(.*)$"
+    before, host, after = (F.regexp_extract(url, split, i) for i in (1, 2, 3))
+    parts = F.split(F.regexp_replace(host, r"\.[^.]*$", ""), "[.-]")
+    name = F.element_at(parts, (F.pmod(F.xxhash64("url", F.lit("part")), F.size(parts)) + 1).cast("int"))
+    word = F.element_at(F.array(*map(F.lit, UNWANTED)), (F.pmod(F.xxhash64("url"), F.lit(len(UNWANTED))) + 1).cast("int"))
+    clean = labelled.where("blocked = 0").select("url", before.alias("before"), host.alias("host"), after.alias("after"), name.alias("name"), word.alias("word"))
+
+    def forms(word: Column) -> list[Column]:
+        """Short unwanted words occur inside harmless ones, so only longer ones are joined to others; the
+        harmless form of a URL is built like its unwanted one."""
+        glue = F.when(F.length("word") > 4, "").otherwise("-")
+        return [word, F.concat_ws("-", word, "name"), F.concat_ws("-", "name", word), F.concat(word, glue, "name"), F.concat("name", glue, word)]
+
+    def made_up(word: Column, blocked: float) -> Column:
+        every = F.array(*forms(word))
+        form = F.element_at(every, (F.pmod(F.xxhash64("url", F.lit("form")), F.size(every)) + 1).cast("int"))
+        return F.struct(F.concat("before", F.replace("host", "name", form), "after").alias("url"), F.lit(blocked).alias("blocked"))
+
+    pairs = F.array(made_up(F.col("word"), 1.0), made_up(F.translate("name", *OTHER_LETTERS), 0.0))
+    return labelled.union(clean.where("name != ''").select(F.inline(pairs)))
 
 
 def _measures(rows: DataFrame) -> DataFrame:
@@ -72,9 +105,10 @@ def _measures(rows: DataFrame) -> DataFrame:
             "digits": F.regexp_count("url", F.lit("[0-9]")) / F.greatest(F.length("url"), F.lit(1)),
             "entropy": F.aggregate(shares, F.lit(0.0), lambda total, share: total - share * F.log2(share)),
             "parameters": F.regexp_count("url", F.lit("[?&][^=&#]+=")).cast("double"),
-            "hyphens": F.regexp_count(host, F.lit("-")).cast("double"),
             "labels": F.size(F.split("host", r"\.")).cast("double"),
             "suffix": F.substring_index("host", ".", -1),
+            # runs within a part of the host, whose ends count as characters
+            "runs": F.regexp_extract_all(F.concat(F.lit("^"), F.regexp_replace(host, "[.-]", r"\$^"), F.lit("$")), F.lit(r"(?s)(?=([^$][^$^]{2}[^^]))"), 1),
         }
     ).drop("letters")
 
@@ -104,7 +138,8 @@ def fit_url_model(labelled: DataFrame) -> UrlModel | None:
     suffixes = rows.groupBy("suffix").agg(share.alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_urls"))
     suffixes = stored(suffixes.coalesce(1), "url-suffixes")
     weight = F.when(F.col("blocked") == 1, 0.5 / blocked).otherwise(0.5 / (1 - blocked))
-    gather = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    hashed = HashingTF(inputCol="runs", outputCol="run_features", numFeatures=RUNS, binary=True)
+    gather = PipelineModel([hashed, VectorAssembler(inputCols=[*FEATURES, "run_features"], outputCol="features")])
     trees = GBTClassifier(labelCol="blocked", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=1)
     fitted = trees.fit(gather.transform(_with_suffixes(rows, suffixes, blocked).withColumn("weight", weight)))
     return UrlModel(PipelineModel([gather, fitted]), suffixes, blocked)

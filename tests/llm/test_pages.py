@@ -2,6 +2,7 @@
 
 from base64 import b32encode
 from hashlib import sha1
+from random import Random
 
 from learnlytics.llm import page_wrappers, url_filter, warc_archive
 from learnlytics.session import fresh_dir
@@ -76,3 +77,17 @@ def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     assert (found[0].host, found[0].path, found[6].host, found[6].path) == ("example.com", "/en/1", "", "")
     unseen = [(r.verdict, u) for r, u in zip(found, every, strict=True) if u in {*good[1::2], *bad[1::2]}]
     assert sum((v == "block") == ("casino" in u) for v, u in unseen) > 0.95 * len(unseen)
+
+
+def test_words_not_hyphens_condemn_unseen_hosts(spark):
+    # made-up hosts; one of them is unwanted
+    random = Random(3)
+    names = ["".join(random.choices("abcdefghilmnoprstu", k=random.randint(4, 10))) for _ in range(150)]
+    urls = [f"http://{random.choice(['', 'www.', 'm.'])}{name}.example.org/en/{i}" for i, name in enumerate(names * 4)]
+    urls += [f"http://www.spam-farm.example.org/en/{i}" for i in range(20)]
+    labelled = url_filter.weak_labels(pages(spark, [(u, "") for u in [*urls, None, "", "no scheme", "http://", "HTTP://A.b/"]]))
+    good = ["www.new-york", "city-library", "m.health-care", "window-shop", "gardening", "old-town-hall"]
+    bad = ["casino", "porn", "www.spam-farm", "grandcasino", "cheap-pills", "m.adult"]
+    every = [f"https://{name}.example.org/de/7" for name in good + bad] + ["http://" + "ab-" * 50_000 + "/"]
+    found = url_filter.judge_urls(pages(spark, [(u, "") for u in every]), labelled).orderBy("page_id").collect()
+    assert [r.verdict for r in found[:-1]] == ["allow"] * len(good) + ["block"] * len(bad)

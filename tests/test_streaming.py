@@ -166,6 +166,23 @@ def test_a_new_checkpoint_on_existing_tables_counts_nothing_twice(spark):
     assert rows(VersionedTable(spark, f"{serving}/tmp_city_num_detail", ["province"]).read()) == rows(prov)
 
 
+def test_noted_batches_cost_one_write_and_are_merged_later(spark):
+    root, schema = fresh_dir(spark, "serving") + "/t", "k long, num long, createtime string"
+    table, made = KeyedTable(spark, root, ["k"], parts=4), {}
+    table.MERGE_EVERY = 5
+    for i in range(12):
+        batch = [(k, i, f"t{9 - i % 3}") for k in (i % 4, None)]
+        table.note(spark.createDataFrame(batch, schema), ("createtime",))
+        made |= {k: (num, min(created, made.get(k, (0, created))[1])) for k, num, created in batch}
+        now = KeyedTable(spark, root, ["k"], parts=4)  # another reader sees each batch at once
+        assert {k: (num, created) for k, num, created in now.read().collect()} == made
+    assert len(table.versions()) < 12 and table.part_paths()
+    table.note(spark.createDataFrame([], schema), ("createtime",))
+    table.upsert(spark.createDataFrame([(1, 99, "t0")], schema), ("createtime",))
+    made[1] = (99, "t0")
+    assert {k: (num, created) for k, num, created in table.read().collect()} == made
+
+
 def test_a_batch_rewrites_only_the_parts_of_its_keys(spark):
     schema = "k long, num long, createtime string"
     table = KeyedTable(spark, fresh_dir(spark, "serving") + "/t", ["k"], parts=400)

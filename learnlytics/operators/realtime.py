@@ -73,15 +73,19 @@ def registration_totals(events: DataFrame) -> DataFrame:
 WINDOW_SECONDS, SLIDE_SECONDS = 60, 6
 
 
-def registration_panes(events: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Registrations per platform in consecutive panes of one step, by event time, aligned to the epoch.
+def registration_window_state(events: DataFrame, watermark: str) -> DataFrame:
+    """:func:`registration_window` for a stream. Windows stay in the state until the ``watermark``
+    (e.g. ``"3 days"``) has passed them; late events within it still count."""
+    e = events.where(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
+    window = F.window("event_time", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+    return e.groupBy(window.alias("w"), "platform").agg(F.count(F.lit(1)).alias("num")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "platform", "num"
+    )
 
-    On a stream pass ``watermark`` (e.g. ``"3 days"``) to bound the state; late events within it
-    still count. Without it, every pane stays open.
-    """
+
+def registration_panes(events: DataFrame) -> DataFrame:
+    """Registrations per platform in consecutive panes of one step, by event time, aligned to the epoch."""
     e = events.where(F.col("event_time").isNotNull())
-    if watermark is not None:
-        e = e.withWatermark("event_time", watermark)
     return (
         e.groupBy(F.window("event_time", f"{SLIDE_SECONDS} seconds").alias("w"), "platform")
         .agg(F.count(F.lit(1)).alias("num"))
@@ -89,22 +93,11 @@ def registration_panes(events: DataFrame, watermark: str | None = None) -> DataF
     )
 
 
-def _steps(start: str, forward: bool) -> Column:
-    """The starts of all panes of a window, or of all windows with a pane, one row each."""
-    step = F.make_dt_interval(secs=F.lit(SLIDE_SECONDS))
-    reach = F.make_dt_interval(secs=F.lit(WINDOW_SECONDS - SLIDE_SECONDS))
-    first = F.col(start) if forward else F.col(start) - reach
-    return F.explode(F.sequence(first, first + reach, step))
-
-
-def panes_of_windows(windows: DataFrame) -> DataFrame:
-    """The keys of every pane in ``windows`` (window_start, platform)."""
-    return windows.select(_steps("window_start", True).alias("pane_start"), "platform").distinct()
-
-
 def registration_windows(panes: DataFrame) -> DataFrame:
     """Sliding windows from the counts of their panes."""
-    each = panes.select(_steps("pane_start", False).alias("window_start"), "platform", "num")
+    reach = F.make_dt_interval(secs=F.lit(WINDOW_SECONDS - SLIDE_SECONDS))
+    starts = F.sequence(F.col("pane_start") - reach, F.col("pane_start"), F.make_dt_interval(secs=F.lit(SLIDE_SECONDS)))
+    each = panes.select(F.explode(starts).alias("window_start"), "platform", "num")
     end = F.col("window_start") + F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))
     return each.groupBy("window_start", "platform").agg(F.sum("num").alias("num")).select(
         "window_start", end.alias("window_end"), "platform", "num"

@@ -183,6 +183,15 @@ def test_noted_batches_cost_one_write_and_are_merged_later(spark):
     assert {k: (num, created) for k, num, created in table.read().collect()} == made
 
 
+def test_batches_of_a_stream_write_only_what_they_changed(spark):
+    _, chunks = _batches(spark, "register_topic", [f"{i}\t1\t2024-07-01 10:0{i}:00" for i in range(6)], 2)
+    serving = fresh_dir(spark, "serving")
+    _run(spark, chunks, lambda s, c: jobs.start_registration_window(s, serving, c, 3, NOW))
+    table = KeyedTable(spark, f"{serving}/registration_window", ["window_start", "platform"])
+    assert table.part_paths() == {}  # nothing was read and written again
+    assert spark.read.parquet(table.path(table.versions()[0])).count() == 20
+
+
 def test_a_batch_rewrites_only_the_parts_of_its_keys(spark):
     schema = "k long, num long, createtime string"
     table = KeyedTable(spark, fresh_dir(spark, "serving") + "/t", ["k"], parts=400)

@@ -174,7 +174,7 @@ def add_to_point_state(state: DataFrame, more: DataFrame) -> DataFrame:
     """``more``, a point state of later events, with what ``state`` holds for its keys added.
     ``previous`` is the state before as a struct, NULL for a new key."""
     values = ["qz_sum", "qz_istrue", "questions", "createtime", "updatetime"]
-    old = state.select(*POINT_KEYS, F.struct(*values).alias("previous"))
+    old = state.select(*POINT_KEYS, F.struct(*values).alias("previous")).hint("merge")  # grows with the users: never broadcast
     none = F.array().cast("array<int>")
     return more.join(old, POINT_KEYS, "left").select(
         *POINT_KEYS,

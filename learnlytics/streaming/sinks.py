@@ -169,7 +169,8 @@ class KeyedTable(VersionedTable):
         """The stored rows whose keys are in ``keys``; only parts that can hold them are read."""
         old = self._read(self._touched(keys))
         wanted = keys.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
-        return None if old is None else old.join(wanted, self._same("_new_"), "left_semi")
+        # such tables grow: a broadcast of the keys would pass through the driver for every batch
+        return None if old is None else old.join(wanted.hint("merge"), self._same("_new_"), "left_semi")
 
     def replace(self, df: DataFrame, version: int | None = None) -> None:
         """Make ``df`` the whole table."""

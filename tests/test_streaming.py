@@ -207,6 +207,7 @@ def test_a_batch_rewrites_only_the_parts_of_its_keys(spark):
         got = {k: (num, created) for k, num, created in table.read().collect()}
         assert got == {k: (-k, "t0") if k >= 4990 else (k, "t1") for k in range(5090)}
     assert rows(table.lookup(batch.limit(2))) == [(4990, -4990, "t0"), (4991, -4991, "t0")]
+    assert "Broadcast" not in table.lookup(batch)._jdf.queryExecution().executedPlan().toString()
     table.upsert(batch.limit(0))
     assert table.part_paths() == after and len(table.versions()) == 3
     table.replace(spark.createDataFrame([(None, 1, "t2")], schema))  # one key, NULL, in one part

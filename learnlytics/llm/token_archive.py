@@ -16,9 +16,14 @@ frames       zstd frames of little-endian ids, two or four bytes each
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from codecs import charmap_decode
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -34,6 +39,15 @@ from learnlytics.llm.common import map_rows
 #: Short documents whose ids train the dictionary, the longest of them, and the dictionary's size.
 SAMPLE, SHORT, DICTIONARY_BYTES = 2000, 4000, 65_536
 PACK_BYTES = 1 << 20
+#: Texts in which letters, numbers and marks are told apart by LETTERS and digits alone, and their parts.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+SIMPLE = re.compile(f"[\\t\\n\\r -~{LETTERS}‐-‧]*")
+PARTS = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[^\\s0-9{LETTERS}]+|\\s+(?!\\S)|\\s+")
+#: A part always begins at a space before another character.
+WORD_START = re.compile(r"(?= \S)")
+#: How byte-level vocabularies write each byte: those that are not printable as the characters from 256 on.
+HIDDEN = {byte: chr(256 + i) for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+WRITTEN = "".join(HIDDEN.get(byte, chr(byte)) for byte in range(256))
 PACKS = "part int, pack int, dictionary string, doc_ids array<bigint>, offsets array<bigint>, starts array<bigint>, frames binary"
 
 
@@ -44,26 +58,88 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+class KnownParts(dict):
+    """The ids, as bytes, of parts of texts that a byte-level tokenizer encodes by themselves. The library
+    encodes a part when it is first met. Long ones, which seldom recur, are not kept. When MOST are held,
+    those not met again before there are as many new ones are dropped."""
+
+    MOST, LONGEST = 1 << 18, 32
+
+    def __init__(self, tokenizer: Tokenizer, size: int):
+        self.tokenizer, self.merge, self.size, self.older = tokenizer, tokenizer.model.tokenize, size, {}
+
+    def encode(self, text: str) -> bytes:
+        return self.pack(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def pack(self, ids: Iterable[int]) -> bytes:
+        return b"".join([i.to_bytes(self.size, "little") for i in ids])
+
+    def __missing__(self, part: str) -> bytes:
+        found = self.older.get(part)
+        if found is None:
+            if SIMPLE.fullmatch(part):
+                found = self.pack([token.id for token in self.merge(charmap_decode(part.encode(), "strict", WRITTEN)[0])])
+            else:
+                found = self.encode(part)
+        if len(part) <= self.LONGEST:
+            if len(self) >= self.MOST:
+                self.older = dict(self)
+                self.clear()
+            self[part] = found
+        return found
+
+
 class Encoder:
     """Ids of texts under a tokenizer given as JSON, as little-endian integers of the size that its
-    vocabulary needs. Strings that look like special tokens are ordinary text."""
+    vocabulary needs. Strings that look like special tokens are ordinary text.
+
+    Byte-level tokenizers cut texts into words, numbers, marks and white space before they merge bytes,
+    which takes the library far longer than merging. So texts of Latin letters and common marks are cut
+    here, others only at spaces, and a part that recurs is encoded once. Other tokenizers get whole texts."""
+
+    BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        library = Tokenizer.from_str(tokenizer)
+        library.encode_special_tokens = True
+        size = 2 if library.get_vocab_size() <= 1 << 16 else 4
+        self.kind = f"<u{size}"
+        self.known = KnownParts(library, size)
+        content = json.loads(tokenizer)
+        self.in_parts = (
+            content["model"]["type"] == "BPE"
+            and not content["model"].get("dropout")
+            and self.BYTE_LEVEL.items() <= (content["pre_tokenizer"] or {}).items()
+            and not (content["normalizer"] or content["truncation"] or content["padding"])
+            and all(token["special"] for token in content["added_tokens"])
+        )
 
     def ids(self, text: str | None, *more: int) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids
-        return np.array([*found, *more], self.kind)
+        if not self.in_parts:
+            found = [self.known.encode(text or "")]
+        elif SIMPLE.fullmatch(text or ""):
+            found = map(self.known.__getitem__, PARTS.findall(text or ""))
+        else:
+            words = (PARTS.findall(word) if SIMPLE.fullmatch(word) else [word] for word in WORD_START.split(text))
+            found = map(self.known.__getitem__, chain.from_iterable(words))
+        return np.frombuffer(b"".join([*found, self.known.pack(more)]), self.kind)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a Python process, with the words it has met."""
+    return Encoder(tokenizer)
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary from the SAMPLE documents of up to SHORT characters whose hashed ids are lowest.
     Empty when they are too few or too alike to train on; frames then need none."""
-    short = docs.where(F.length("text").between(1, SHORT)).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE)
-    encoder = Encoder(tokenizer)
-    samples = [encoder.ids(row.text).tobytes() for row in short.select("text").collect()]
+    short = docs.where(F.length("text").between(1, SHORT)).withColumn("place", F.xxhash64("doc_id"))
+    # The places alone first: every task sends its SAMPLE lowest, which would be many whole texts.
+    last = short.select("place").orderBy("place").limit(SAMPLE).agg(F.max("place")).first()[0]
+    lowest = short.where(F.col("place") <= F.lit(last)).orderBy("place", "doc_id", "text").limit(SAMPLE)
+    encoder = shared_encoder(tokenizer)
+    samples = [encoder.ids(row.text).tobytes() for row in lowest.select("text").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -79,7 +155,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     docs.sparkSession.createDataFrame([(name, bytearray(dictionary))], "name string, bytes binary").write.parquet(f"{path}/dictionary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compress = zstandard.ZstdCompressor(level=3, dict_data=shared).compress
         part, pack, start = TaskContext.get().partitionId(), 0, 0

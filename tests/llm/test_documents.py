@@ -171,6 +171,24 @@ def test_token_archive_returns_what_was_written(spark, docs):
     assert token_archive.token_checksums(spark, empty).count() == 0
 
 
+def test_recurring_parts_are_encoded_once_and_as_the_library_does(monkeypatch):
+    json = token_archive.read_tokenizer()
+    encoder, plain = token_archive.Encoder(json), Tokenizer.from_str(json)
+    plain.encode_special_tokens = True
+    marks = ["a", "the", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'", "’", "12", "²", "é", "×", "ɐ", "文", "😀", ".", "!?", "<|endoftext|>"]
+    draw = random.Random(5)
+    for text in [*ODD, *("".join(draw.choices(marks, k=12)) for _ in range(3000))]:
+        assert encoder.ids(text, 2).tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 2]
+    merged = []
+    merge = encoder.known.merge
+    monkeypatch.setattr(encoder.known, "merge", lambda part: merged.append(part) or merge(part))
+    monkeypatch.setattr(encoder.known, "MOST", 4)
+    encoder.known.clear()
+    for _ in range(2):
+        encoder.ids("so long and so long " * 50)
+    assert sorted(merged) == ["so", "Ġ", "Ġand", "Ġlong", "Ġso"]
+
+
 def test_pieces_equal_the_library(spark, docs):
     model = piece_spans.read_model()
     library = SentencePieceProcessor(model_proto=model)

@@ -10,6 +10,7 @@ from learnlytics.operators import members as M
 from learnlytics.plans import ingest, loads, members, sales
 from learnlytics.plans.common import Sources
 from learnlytics.session import fresh_dir
+from learnlytics.sources.tables import overwrite_partitions
 
 
 def test_detail_load_rerun_replaces_partitions(spark):
@@ -168,3 +169,18 @@ def test_bucketed_summary_leaves_the_session_as_it_was(spark):
     before = spark.conf.get(name)
     bucketed = rows(loads.sales_summary_load(spark, data_dir(), strategy="bucketed"))
     assert spark.conf.get(name) == before and bucketed == rows(loads.sales_summary_load(spark, data_dir()))
+
+
+def test_a_day_from_one_task_is_written_by_several(spark, tmp_path):
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("sha2(string(id), 256) AS text", "'20240714' AS dt", "'a' AS dn")
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        overwrite_partitions(rows, str(tmp_path / "day"), few=True)
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    assert len(list(tmp_path.glob("day/dt=20240714/dn=a/*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "day")).select("text").distinct().count() == 20_000

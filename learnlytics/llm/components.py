@@ -11,23 +11,28 @@ from learnlytics.llm.common import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """`links` (a, b) to `node, component`, the smallest node reachable from each linked node.
 
-    Alternates two steps until the links no longer change: every node hands its larger neighbours,
-    then its smaller ones, to the smallest node it knows. The links turn into stars in a number of
+    Alternates two steps until only stars are left: every node hands its larger neighbours, then its
+    smaller ones, to the smallest node it knows. The links turn into stars in a number of
     rounds that grows with the logarithm of the graph, long chains included, and their number never
     grows. Self links and repeated links do no harm; without links the result is empty.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
     while True:
         links = stored(_to_smallest(_to_smallest(links, larger=True), larger=False), "components")
-        after = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if after == before:
+        if _only_stars(links):
             break
-        before = after
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(links.select("b", "b").distinct())
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every linked node is either a centre or has one link, to its centre."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1").agg(F.count("*")).first()[0] == 0
+
+
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """One round over links with a > b."""
     if larger:

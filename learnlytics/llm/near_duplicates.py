@@ -171,8 +171,8 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1), 7 - cell.bitwiseAND(7))
     marks = wanted.groupBy(F.shiftright(cell, 3).alias("at")).agg(F.bit_or(bit).alias("bits"))
     sieve = np.zeros(SIEVE // 8, np.uint8)
-    for at, bits in marks.toLocalIterator():
-        sieve[at] = bits
+    found = marks.toArrow()  # at most one small row per byte of the sieve
+    sieve[found["at"].to_numpy()] = found["bits"].to_numpy()
 
     def rows(ids: list, cells: list, texts: list) -> Iterator[tuple]:
         for doc_id, at, text in zip(ids, cells, texts, strict=True):

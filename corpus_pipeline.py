@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.llm import cotraining, line_rules, mixing, near_duplicates, piece_spans
 from learnlytics.llm.common import read_table, stored
+from learnlytics.session import use_small_python_batches
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the co-trained classifier accepts."""
+    use_small_python_batches(spark)
     return cotraining.accepted_documents(docs, read_table(spark, folder, "labels"))
 
 
@@ -25,6 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    use_small_python_batches(spark)
     return near_duplicates.one_of_each_group(docs)
 
 
@@ -35,6 +38,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document's token ids and the bytes of its text that each stands for."""
+    use_small_python_batches(spark)
     return piece_spans.encode_documents(docs, piece_spans.read_model())
 
 

@@ -64,6 +64,22 @@ def page_features(text: str, lang: str | None, source: str | None) -> np.ndarray
     return np.array([*layout, *kinds], np.float32)
 
 
+def packed(features: np.ndarray) -> bytes:
+    """Features without their zeros, which most are in `content_features`: a bit for each tells whether
+    it is among the numbers that follow."""
+    some = features != 0
+    return np.packbits(some).tobytes() + features[some].tobytes()
+
+
+def unpacked(rows: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The `packed` features of each row."""
+    found, bits = np.zeros((len(rows), width), np.float32), -(-width // 8)
+    for row, value in zip(found, rows, strict=True):
+        data = np.frombuffer(value.as_buffer(), np.uint8)
+        row[np.unpackbits(data[:bits], count=width).view(bool)] = np.frombuffer(data[bits:].tobytes(), np.float32)
+    return found
+
+
 @dataclass
 class View:
     """A logistic regression on standardised features, with a calibrated score."""
@@ -83,9 +99,11 @@ def _probability(score: np.ndarray) -> np.ndarray:
 
 
 def fit_view(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int = 200) -> View:
-    """Accelerated gradient descent on the penalised log loss; both classes weigh the same."""
-    mean, deviation = x.mean(0), x.std(0) + 1e-3
-    z = x - mean
+    """Accelerated gradient descent on the penalised log loss; both classes weigh the same. The features
+    `x` are standardised in place, so memory holds them once."""
+    mean, z = x.mean(0), x
+    z -= mean
+    deviation = np.sqrt(np.einsum("ij,ij->j", z, z) / len(z)) + 1e-3
     z /= deviation * x.shape[1] ** 0.5
     weight = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
     w, b = np.zeros(x.shape[1], np.float32), 0.0  # all in single precision: no second copy of the features
@@ -135,7 +153,7 @@ def _taught(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     def features(ids: list, quality: list, teacher: list, texts: list, langs: list, sources: list) -> Iterator[tuple]:
         for doc_id, label, view, text, lang, source in zip(ids, quality, teacher, texts, langs, sources, strict=True):
-            yield doc_id, label, view, content_features(text or "").tobytes(), page_features(text or "", lang, source).tobytes()
+            yield doc_id, label, view, packed(content_features(text or "")), packed(page_features(text or "", lang, source))
 
     rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "teacher", "text", "lang", "source")
     return stored(map_rows(rows, features, f"doc_id bigint, quality int, teacher string, {FEATURES}"), "taught")
@@ -155,6 +173,11 @@ def _surest(docs: DataFrame, model: Model, known: DataFrame) -> DataFrame:
     return sure.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= SUREST).select("doc_id", "quality", "teacher")
 
 
+def _scores(view: View, rows: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Scores of `packed` features, of which a few are unpacked at a time."""
+    return np.concatenate([view.score(unpacked(rows.slice(at, 256), width)) for at in range(0, len(rows), 256)])
+
+
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The MODEL of the `_taught` documents; without weights if the labels don't show both classes. Every
     fourth labelled document is kept aside for calibration."""
@@ -173,19 +196,12 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         check = aside if aside.any() else ~aside
         scores = []
         for view, other, width in (("content", "page", CONTENT), ("page", "content", PAGE)):
-
-            def matrix(some: pa.Table) -> np.ndarray:
-                column = some[view].combine_chunks()
-                if not len(column):
-                    return np.empty((0, width), np.float32)
-                starts = np.frombuffer(column.buffers()[1], np.int32)[column.offset :]
-                return np.frombuffer(column.buffers()[2], np.float32, len(column) * width, starts[0]).reshape(-1, width)
-
             handed = rows.filter(pc.fill_null(pc.equal(rows["teacher"], other), False))
-            x = matrix(known)
-            fitted = fit_view(np.vstack([x[~aside], matrix(handed)]), np.append(y[~aside], handed["quality"].to_numpy().astype(float)))
-            fitted.scale, fitted.shift = _calibrate(fitted.score(x[check])[:, None], y[check])
-            scores.append(fitted.score(x[check]))
+            learnt = pa.concat_tables([known.filter(pa.array(~aside)), handed])
+            fitted = fit_view(unpacked(learnt[view], width), learnt["quality"].to_numpy().astype(float))
+            checked = known.filter(pa.array(check))[view]
+            fitted.scale, fitted.shift = _calibrate(_scores(fitted, checked, width)[:, None], y[check])
+            scores.append(_scores(fitted, checked, width))
             model[view] = [*fitted.weights, fitted.bias, fitted.scale, fitted.shift]
         model["combined"] = _calibrate(np.column_stack(scores), y[check])
     numbers = pa.list_(pa.float64())

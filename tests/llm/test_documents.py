@@ -3,17 +3,20 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from learnlytics.llm import cotraining, line_rules, mixing, near_duplicates, piece_spans, prefix_fingerprints, token_archive
-from learnlytics.session import fresh_dir
+from learnlytics.session import BATCH_CONF, fresh_dir
 
 ODD = [None, "", " ", "\n\n", "a", "a\r\nb\tc", "é 日本 \U0001f600  x ", "same text here", "same text here", "  lead\n \n  tail  ", "x▁y <s> </s>"]
 
@@ -225,6 +228,39 @@ def test_classifier_holds_on_documents_it_has_not_seen(spark, docs):
     assert all(r.kept for r in cotraining.quality_scores(some, labels.limit(0)).collect())
 
 
+def test_packed_features_come_back_unchanged():
+    for features in (cotraining.content_features, lambda text: cotraining.page_features(text, "en", None)):
+        rows = [features(text or "") for text in [*ODD, "", " ".join(words(3000, 5))]]
+        column = pa.chunked_array([pa.array([cotraining.packed(row) for row in rows], pa.binary())])
+        assert np.array_equal(cotraining.unpacked(column, len(rows[0])), rows)
+
+
+def test_fitting_holds_the_features_once():
+    rng = np.random.default_rng(1)
+    rows = rng.random((1000, cotraining.CONTENT), np.float32)
+    y = rng.integers(0, 2, len(rows)).astype(float)
+    tracemalloc.start()
+    cotraining.fit_view(rows, y, steps=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < rows.nbytes / 4
+
+
+def test_stages_send_texts_to_python_in_small_batches(spark, docs):
+    some = docs(["x" * 10_000]).select(F.explode(F.array_repeat("text", 3000)).alias("text")).coalesce(1)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    try:
+        corpus_pipeline.token_ids(spark, docs([]), "")
+        found = [row.size for row in some.mapInArrow(sizes, "size bigint").collect()]
+    finally:
+        spark.conf.unset(BATCH_CONF)
+    assert sum(found) >= 30_000_000 and max(found) < 6_000_000
+
+
 def test_views_teach_each_other_about_a_source_without_labels(spark, docs, monkeypatch):
     def plain(i):
         return " ".join(words(50, i))
